@@ -3,8 +3,8 @@
 Each pass is one distributed aggregation of cross-products (sums of x_i*x_j),
 so the executors do all row work and only a k x k matrix (k = number of
 columns, small) reaches the driver, where numpy solves it. Logistic regression
-runs Newton / IRLS: one aggregation of the gradient and Hessian per iteration
-over a persisted design frame.
+uses Spark ML's IRLS solver over a persisted design frame, then one
+aggregation pass for the information matrix.
 """
 
 from __future__ import annotations
@@ -197,41 +197,42 @@ class LogitFit:
     iterations: int
 
 
-def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_iter: int = 60, tol: float = 1e-10) -> LogitFit:
-    """Unpenalised maximum-likelihood logistic regression by Newton / IRLS.
+def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_iter: int = 40, tol: float = 1e-10) -> LogitFit:
+    """Unpenalised maximum-likelihood logistic regression.
 
-    Each iteration is one aggregation of X'WX and X'(y - p) over a persisted
-    design frame; standard errors come from the inverse observed information.
+    The fit is Spark ML's iteratively reweighted least squares
+    (`GeneralizedLinearRegression`, binomial family, logit link), which runs the
+    iterations as JVM aggregations; standard errors come from one more
+    aggregation of the observed information X'WX at the fitted coefficients.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
     d = df.select(*[F.col(c).cast("double").alias(c) for c in list(xs) + [y]]).dropna()
-    names = (["_one"] if intercept else []) + list(xs)
-    if intercept:
-        d = with_intercept(d)
     d = d.persist(StorageLevel.MEMORY_AND_DISK)
-    k = len(names)
-    beta = np.zeros(k)
-    info = np.eye(k)
-    n = 0.0
-    it = 0
     try:
-        for it in range(1, max_iter + 1):
-            eta = linear_predictor(names, beta)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-            w = p * (F.lit(1.0) - p)
-            aggs = [F.count(F.lit(1)).alias("_n")]
-            aggs += [F.sum((F.col(y) - p) * F.col(names[i])).alias(f"_g{i}") for i in range(k)]
-            aggs += [F.sum(w * F.col(names[i]) * F.col(names[j])).alias(f"_h{i}_{j}") for i in range(k) for j in range(i, k)]
-            r = d.agg(*aggs).first()
-            n = float(r["_n"])
-            g = np.array([float(r[f"_g{i}"] or 0.0) for i in range(k)])
-            info = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    info[i, j] = info[j, i] = float(r[f"_h{i}_{j}"] or 0.0)
-            step = _solve(info, g)
-            beta = beta + step
-            if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
-                break
+        feats = VectorAssembler(inputCols=list(xs), outputCol="_features").transform(d)
+        glr = GeneralizedLinearRegression(
+            family="binomial", link="logit", featuresCol="_features", labelCol=y, fitIntercept=intercept,
+            maxIter=max_iter, tol=tol, regParam=0.0,
+        )
+        model = glr.fit(feats)
+        beta = np.array(([float(model.intercept)] if intercept else []) + [float(v) for v in model.coefficients])
+        names = (["_one"] if intercept else []) + list(xs)
+        x = with_intercept(d) if intercept else d
+        p = logistic_of(names, beta)
+        w = p * (F.lit(1.0) - p)
+        k = len(names)
+        r = x.agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(w * F.col(names[i]) * F.col(names[j])).alias(f"_h{i}_{j}") for i in range(k) for j in range(i, k)],
+        ).first()
+        info = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                info[i, j] = info[j, i] = float(r[f"_h{i}_{j}"] or 0.0)
+        n = int(r["_n"])
+        iterations = int(model.summary.numIterations) if model.hasSummary else 0
     finally:
         d.unpersist()
     cov = _inv(info)
@@ -239,7 +240,7 @@ def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_
     with np.errstate(divide="ignore", invalid="ignore"):
         z = beta / se
     pv = np.array([normal_two_sided_p(float(v)) if math.isfinite(v) else float("nan") for v in z])
-    return LogitFit(["intercept" if t == "_one" else t for t in names], beta, se, z, pv, int(n), it)
+    return LogitFit(["intercept" if t == "_one" else t for t in names], beta, se, z, pv, n, iterations)
 
 
 def logistic_of(names: Sequence[str], coefs: Sequence[float]) -> Column:
