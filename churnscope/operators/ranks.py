@@ -123,16 +123,33 @@ def collapsed_scores(df: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def exact_auc(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row (n_pos, n_neg, auc): exact Mann-Whitney ROC AUC with ties counted half; null auc if a class is empty."""
-    ranked = running_totals(collapsed_scores(df, score, label), ["_s"], ["_neg_n"])
-    below = F.col("cum__neg_n") - F.col("_neg_n")
-    agg = ranked.agg(
+def exact_auc(df: DataFrame, score: str, label: str, by: str | None = None) -> DataFrame:
+    """Exact Mann-Whitney ROC AUC with ties counted half: one row (n_pos, n_neg, auc), or one per `by` group.
+
+    The AUC is null when a class is empty. With `by`, all groups share one
+    range-partitioned ranking ordered by (group, score); each group's count of
+    negatives below a score is its running count minus the group's start.
+    """
+    keys = [by] if by else []
+    y = F.col(label).cast("int")
+    collapsed = (
+        df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
+        .groupBy(*keys, F.col(score).cast("double").alias("_s"))
+        .agg(F.sum(y).cast("bigint").alias("_pos_n"), F.sum(1 - y).cast("bigint").alias("_neg_n"))
+    )
+    ranked = running_totals(collapsed, keys + ["_s"], ["_neg_n"])
+    before = F.col("cum__neg_n") - F.col("_neg_n")
+    if by:
+        start = ranked.groupBy(by).agg(F.min(before).alias("_start"))
+        ranked = ranked.join(start, by)
+        before = before - F.col("_start")
+    agg = (ranked.groupBy(by) if by else ranked).agg(
         F.sum("_pos_n").cast("bigint").alias("n_pos"),
         F.sum("_neg_n").cast("bigint").alias("n_neg"),
-        F.sum(F.col("_pos_n").cast("double") * (below.cast("double") + F.col("_neg_n") / 2.0)).alias("_w"),
+        F.sum(F.col("_pos_n").cast("double") * (before.cast("double") + F.col("_neg_n") / 2.0)).alias("_w"),
     )
     return agg.select(
+        *keys,
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_w") / (F.col("n_pos") * F.col("n_neg"))).alias(
