@@ -78,13 +78,21 @@ class MarketTables:
     plain DataFrame, so joins and filters built on it stay declarative.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        """The table `name`, or the DataFrame given in its place (for example an accumulated purchase store)."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def replacing(self, **frames: DataFrame) -> "MarketTables":
+        """The same tables with some of them replaced by other DataFrames of the same schema."""
+        return MarketTables(self.spark, self.data_dir, {**self.overrides, **frames})
+
     @cached_property
     def shoppers(self) -> DataFrame:
         return self.table("shoppers")
