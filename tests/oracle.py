@@ -21,6 +21,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
