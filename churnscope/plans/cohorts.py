@@ -4,7 +4,9 @@ Work per person is kept bounded where the semantics allow it: the months a
 person is active in are bounded by the calendar, so cohort and buyer-mix steps
 group by (person, month) with partial aggregation first. First and second
 purchases come from two per-person minima (partial aggregation plus a
-skew-handled join), not from sorting each person's history.
+skew-handled join), not from sorting each person's history; consecutive-gap
+reports number each history with the global ranking operator instead of a
+per-person window.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnscope.functions.columns import calendar_days, month_start, months_between_starts, pct
+from churnscope.operators.sequence import with_next_in_group
 from churnscope.plans import base
 from churnscope.plans.base import DORMANCY_WINDOW, REFERENCE_DATE
 from churnscope.sources.tables import MarketTables, load_tables
@@ -166,23 +169,15 @@ def buyer_mix_health(spark: SparkSession, data_dir: str, bands=MIX_BANDS) -> Dat
 
 def gaps_frame(t: MarketTables) -> DataFrame:
     """Every gap between consecutive delivered purchases of a person, with 1-based stage indices."""
-    p = base.person_purchases(t)
-    w = Window.partitionBy("customer_unique_id").orderBy("ts", "order_id")
-    idx = p.select(
-        "customer_unique_id",
-        "order_id",
-        "ts",
-        F.row_number().over(w).alias("idx"),
-        F.lead("order_id").over(w).alias("_next_id"),
-        F.lead("ts").over(w).alias("_next_ts"),
-    )
-    gap = calendar_days("ts", "_next_ts").cast("int")
-    return idx.filter(F.col("_next_id").isNotNull()).select(
+    p = base.person_purchases(t).select("customer_unique_id", "order_id", "ts")
+    seq = with_next_in_group(p, "customer_unique_id", ["ts", "order_id"], ["order_id", "ts"])
+    gap = calendar_days("ts", "next_ts").cast("int")
+    return seq.filter(F.col("next_order_id").isNotNull()).select(
         "customer_unique_id",
-        F.col("idx").cast("int").alias("from_idx"),
+        F.col("idx").alias("from_idx"),
         (F.col("idx") + 1).cast("int").alias("to_idx"),
         F.col("order_id").alias("from_order_id"),
-        F.col("_next_id").alias("to_order_id"),
+        F.col("next_order_id").alias("to_order_id"),
         gap.alias("gap_days"),
         (gap == 0).alias("same_day"),
         F.concat(F.col("idx").cast("string"), F.lit("->"), (F.col("idx") + 1).cast("string")).alias("stage"),

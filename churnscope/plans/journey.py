@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from churnscope.functions.columns import delivery_status, hours_as_days, pct, strip_bom, whole_hours
+from churnscope.operators.sequence import with_next_in_group
 from churnscope.plans.base import order_reviews, purchases_with_person
 from churnscope.sources.storage import write_and_read
 from churnscope.sources.tables import MarketTables, load_tables
@@ -194,10 +194,12 @@ def funnel_fanout_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     p = purchases_with_person(t)
     r = t.reviews.select("order_id", "review_id", "review_score")
-    j = p.join(r, "order_id", "left")
-    w = Window.partitionBy("customer_unique_id").orderBy(
-        "order_purchase_timestamp", "order_id", "review_id", "review_score"
+    j = p.join(r, "order_id", "left").select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_carrier_date", "order_delivered_customer_date", "review_id", "review_score",
     )
+    # The next joined row of the same person, found without a per-person window.
+    j = with_next_in_group(j, "customer_unique_id", ["order_purchase_timestamp", "order_id", "review_id", "review_score"], ["order_id"])
     node = [
         F.lit(1),
         F.col("order_approved_at").isNotNull().cast("int"),
@@ -205,7 +207,7 @@ def funnel_fanout_variant(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("order_delivered_customer_date").isNotNull().cast("int"),
         (F.col("order_delivered_customer_date").isNotNull() & F.col("review_id").isNotNull()).cast("int"),
         F.coalesce(F.col("review_score") >= 4, F.lit(False)).cast("int"),
-        F.lead("order_id").over(w).isNotNull().cast("int"),
+        F.col("next_order_id").isNotNull().cast("int"),
     ]
     reach, cols = None, []
     for k, n in enumerate(node, start=1):
