@@ -47,7 +47,9 @@ TIERS = (
     ("high", 3, 0.7, 0.9, "targeted coupon"),
     ("critical", 4, 0.9, 1.0, "service call and recovery offer"),
 )
-GBT_PARAMS = dict(maxIter=60, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="all", seed=42)
+GBT_PARAMS = dict(
+    maxIter=80, maxDepth=2, stepSize=0.05, subsamplingRate=0.7, minInstancesPerNode=100, featureSubsetStrategy="all", seed=42
+)
 
 
 # ------------------------------------------------------------------ features
