@@ -15,6 +15,7 @@ import math
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnscope.operators.linear import (
     _solve,
@@ -36,16 +37,26 @@ OUTCOMES = ("Y_churn", "repeat", "high_satisfaction")
 TOP_STATES = 10
 
 
-def top_states(cf: DataFrame, k: int = TOP_STATES) -> list[str]:
-    """The k states with most persons (ties by name); k rows reach the driver."""
-    rows = cf.groupBy("customer_state").count().orderBy(F.col("count").desc(), F.col("customer_state")).limit(k).collect()
-    return [r[0] for r in rows]
+def top_state_ranks(cf: DataFrame, k: int = TOP_STATES) -> DataFrame:
+    """The k states with most persons (ties by name) with their rank 0..k-1: a k-row frame, joined by broadcast."""
+    counts = cf.groupBy("customer_state").agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc(), F.col("customer_state")).limit(k)
+    return top.select("customer_state", F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("customer_state"))).alias("_rank"))
+
+
+def with_state_group(cf: DataFrame, name: str = "state_top10", k: int = TOP_STATES) -> DataFrame:
+    """Add the state group (the state when among the k largest, else OTHER) and 0/1 indicators `_st_0.._st_{k-1}`."""
+    ranks = top_state_ranks(cf, k)
+    j = cf.join(F.broadcast(ranks), "customer_state", "left")
+    j = j.withColumn(name, F.when(F.col("_rank").isNotNull(), F.col("customer_state")).otherwise(F.lit("OTHER")))
+    for i in range(k):
+        j = j.withColumn(f"_st_{i}", F.coalesce(F.col("_rank") == i + 1, F.lit(False)).cast("double"))
+    return j.drop("_rank")
 
 
 def causal_frame(t: MarketTables) -> tuple[DataFrame, list[str]]:
     """Causal base plus 0/1 indicator columns `_st_i` for the top-10 states (OTHER is the base level)."""
-    cf = base.customer_features(t)
-    states = top_states(cf)
+    cf = with_state_group(base.customer_features(t))
     df = cf.select(
         ID,
         "customer_state",
@@ -58,17 +69,10 @@ def causal_frame(t: MarketTables) -> tuple[DataFrame, list[str]]:
         F.col("churn_label").cast("int").alias("Y_churn"),
         (F.col("order_count") >= 2).cast("int").alias("repeat"),
         (F.col("avg_review") >= 4).cast("int").alias("high_satisfaction"),
-        F.when(F.col("customer_state").isin(*states), F.col("customer_state")).otherwise(F.lit("OTHER")).alias("state_top10")
-        if states
-        else F.lit("OTHER").alias("state_top10"),
+        "state_top10",
+        *[f"_st_{i}" for i in range(TOP_STATES)],
     )
-    for i, s in enumerate(states):
-        df = df.withColumn(f"_st_{i}", (F.col("state_top10") == s).cast("double"))
-    return df, [f"_st_{i}" for i in range(len(states))]
-
-
-def _dummy_terms(states_cols: list[str], states: list[str]) -> dict[str, str]:
-    return {c: f"state_top10={s}" for c, s in zip(states_cols, states)}
+    return df, [f"_st_{i}" for i in range(TOP_STATES)]
 
 
 BASE_COLUMNS = [

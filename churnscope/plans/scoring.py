@@ -22,12 +22,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from churnscope.functions.columns import pct, ratio
 from churnscope.operators.ranks import exact_auc, exact_quantiles, roc_curve, running_totals
 from churnscope.plans import base
-from churnscope.plans.causal import top_states
+from churnscope.plans.causal import with_state_group
 from churnscope.plans.customers import payment_seller_frame, rfm_frame
 from churnscope.sources.storage import run_dir
 from churnscope.sources.tables import MarketTables, load_tables
@@ -55,12 +56,20 @@ GBT_PARAMS = dict(
 # ------------------------------------------------------------------ features
 
 
+def nan_to_null(c: str) -> F.Column:
+    return F.when(~F.isnan(F.col(c)), F.col(c))
+
+
+def present(c: str) -> F.Column:
+    """Not null and not NaN."""
+    return F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+
+
 def raw_feature_frame(t: MarketTables) -> DataFrame:
     """Feature rows before imputation: customer features joined with RFM breadth and payment/seller features."""
-    cf = base.customer_features(t)
+    cf = with_state_group(base.customer_features(t), "state_group")
     rfm = rfm_frame(t).select(ID, "unique_categories")
     pay = payment_seller_frame(t)
-    states = top_states(cf)
     return (
         cf.join(rfm, ID, "left")
         .join(pay, ID, "left")
@@ -77,7 +86,7 @@ def raw_feature_frame(t: MarketTables) -> DataFrame:
             "credit_card_rate",
             "n_sellers",
             "avg_freight",
-            F.when(F.col("customer_state").isin(*states), F.col("customer_state")).otherwise("OTHER").alias("state_group"),
+            "state_group",
             F.col("churn_label").cast("int").alias(LABEL),
             "days_since_last",
             "first_purchase",
@@ -92,7 +101,6 @@ def feature_frame(t: MarketTables) -> DataFrame:
     med = exact_quantiles(raw, "avg_installments", [0.5], ["_m_inst"]).crossJoin(
         exact_quantiles(raw, "avg_freight", [0.5], ["_m_frt"])
     )
-    nan_to_null = lambda c: F.when(~F.isnan(F.col(c)), F.col(c))
     return raw.crossJoin(F.broadcast(med)).select(
         ID,
         "order_count",
@@ -123,7 +131,6 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of non-null (and non-NaN) values per feature column before imputation (one aggregation)."""
     raw = raw_feature_frame(load_tables(spark, data_dir))
-    present = lambda c: F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     one = raw.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(present(c)).alias(f"_c_{c}") for c in FEATURES])
     rows = [
         F.struct(
@@ -229,10 +236,20 @@ def fit_or_load(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]
 
 
 def scored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person with label, split, features and churn probability."""
-    model, _ = fit_or_load(spark, data_dir)
+    """Every person with label, split, features and churn probability.
+
+    Written once per run as a stage table beside the model and read back by
+    every report, so the feature pipeline and the scoring pass run once.
+    """
+    model, path = fit_or_load(spark, data_dir)
+    scores = path + "-scores"
+    try:
+        return spark.read.parquet(scores)
+    except AnalysisException:
+        pass
     split = assign_split(feature_frame(load_tables(spark, data_dir)))
-    return probability(model, with_weights(split, {}))
+    probability(model, with_weights(split, {})).drop("_w").write.mode("overwrite").parquet(scores)
+    return spark.read.parquet(scores)
 
 
 def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
