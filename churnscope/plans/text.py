@@ -145,10 +145,10 @@ def numbered_reviews(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE)
     )
 
 
-def batches_frame(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
-    n = numbered_reviews(spark, data_dir, size)
-    # A batch holds at most `size` rows, so each collected list is bounded.
-    g = n.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("position", "review_id", "text"))).alias("_rows"))
+def batches_of(numbered: DataFrame) -> DataFrame:
+    """One prompt row per batch of numbered reviews."""
+    # A batch holds at most BATCH_SIZE rows, so each collected list is bounded.
+    g = numbered.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("position", "review_id", "text"))).alias("_rows"))
     lines = F.transform("_rows", lambda x: F.concat(x["position"].cast("string"), F.lit(". "), x["text"]))
     return g.select(
         "batch_id",
@@ -158,6 +158,10 @@ def batches_frame(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) ->
     )
 
 
+def batches_frame(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
+    return batches_of(numbered_reviews(spark, data_dir, size))
+
+
 def review_prompt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of ten selected reviews with their ids in order and one numbered prompt text per batch."""
     return batches_frame(spark, data_dir)
@@ -205,14 +209,18 @@ def lexicon_answers(numbered: DataFrame) -> DataFrame:
     return g.select("batch_id", F.to_json(F.transform("_rows", lambda x: x["_a"])).alias("answer"), F.lit(1).alias("attempts"))
 
 
-def model_annotator(client: Callable[[str, str], str], concurrency: int = 5, retries: int = 3, backoff: float = 1.0):
+def model_annotator(
+    client: Callable[[str, str], str], concurrency: int = 5, retries: int = 3, backoff: float = 1.0, wave: int = 500
+):
     """Build an annotator that calls `client(instruction, prompt) -> answer text` for every batch.
 
     Calls run inside executor tasks (`mapInPandas`), at most `concurrency` at a
     time per task, each retried up to `retries` times with exponential back-off;
     a batch whose calls all fail gets an empty answer and turns into ERROR rows
     when parsed. Spark re-runs a lost task, and finished batches are never
-    called again because they are already in the answer table.
+    called again because they are already in the answer table. Answers are
+    appended every `wave` batches, so a stopped run loses at most one wave of
+    (paid, slow) calls.
     """
 
     def call(prompt: str) -> tuple[str, int]:
@@ -236,6 +244,7 @@ def model_annotator(client: Callable[[str, str], str], concurrency: int = 5, ret
     def annotate(batches: DataFrame, numbered: DataFrame) -> DataFrame:
         return batches.select("batch_id", "prompt").mapInPandas(run, "batch_id int, answer string, attempts int")
 
+    annotate.wave = wave
     return annotate
 
 
@@ -248,34 +257,39 @@ def annotate_batches(
     data_dir: str,
     answers_dir: str | None = None,
     annotator=default_annotator,
-    wave: int = 50,
+    wave: int | None = None,
     max_waves: int | None = None,
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """Annotate every batch not yet in the answer table, `wave` batches per append; returns the answer table.
 
     A re-run (or a run after a crash) reads the finished batch ids and sends
-    only the others, so each batch is annotated once.
+    only the others, so each batch is annotated once. The wave size defaults
+    to the annotator's own (`annotator.wave`); an annotator without one, such
+    as the lexicon, is cheap and deterministic and annotates all remaining
+    batches in one append, so the job count does not grow with the data.
     """
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     path = answers_dir or f"{run_dir(spark)}/stages/review_answers-{key}"
-    numbered = numbered_reviews(spark, data_dir).persist()
-    try:
-        batches = batches_frame(spark, data_dir)
-        done_waves = 0
-        while max_waves is None or done_waves < max_waves:
-            try:
-                finished = spark.read.parquet(path).select("batch_id")
-            except AnalysisException:
-                finished = spark.createDataFrame([], "batch_id int")
-            todo = batches.join(finished, "batch_id", "left_anti")
+    wave = wave or getattr(annotator, "wave", None)
+    numbered = numbered if numbered is not None else numbered_reviews(spark, data_dir)
+    batches = batches_of(numbered)
+    done_waves = 0
+    while max_waves is None or done_waves < max_waves:
+        try:
+            finished = spark.read.parquet(path).select("batch_id")
+        except AnalysisException:
+            finished = spark.createDataFrame([], "batch_id int")
+        todo = batches.join(finished, "batch_id", "left_anti")
+        if wave:
             nxt = todo.select("batch_id").orderBy("batch_id").limit(wave)
-            chunk = todo.join(nxt, "batch_id", "left_semi")
-            if chunk.isEmpty():
-                break
-            annotator(chunk, numbered).select("batch_id", "answer", "attempts").write.mode("append").parquet(path)
-            done_waves += 1
-    finally:
-        numbered.unpersist()
+            todo = todo.join(nxt, "batch_id", "left_semi")
+        if todo.isEmpty():
+            break
+        annotator(todo, numbered).select("batch_id", "answer", "attempts").write.mode("append").parquet(path)
+        done_waves += 1
+        if not wave:
+            break
     return spark.read.parquet(path)
 
 
@@ -322,8 +336,9 @@ def parse_answers(numbered: DataFrame, answers: DataFrame) -> DataFrame:
 
 def parse_annotation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotation rows per selected review from the batch answers; short or broken answers give ERROR rows."""
-    answers = annotate_batches(spark, data_dir)
-    return parse_answers(numbered_reviews(spark, data_dir), answers)
+    numbered = numbered_reviews(spark, data_dir)
+    answers = annotate_batches(spark, data_dir, numbered=numbered)
+    return parse_answers(numbered, answers)
 
 
 def pain_point_distribution(spark: SparkSession, data_dir: str, intense: float = 0.7) -> DataFrame:
