@@ -5,7 +5,10 @@ one with the smallest key, since all rows at one score are equally near).
 Left and right rows are then range-partitioned together on (score, side, key),
 so even a score shared by a third of all rows is split across partitions, and
 materialised so partition ids are stable. Inside a partition the nearest right
-row below and above each left row come from running `last`/`first` windows;
+row below and above each left row come from running `last` windows, one in
+ascending and one in descending order (both are growing frames, linear in the
+partition size; a frame reaching to the partition end would be recomputed for
+every row);
 for rows near a partition edge the neighbour comes from the closest
 partition that holds a right row, found over one small row per partition.
 Equal distances go to the right row with the smaller key.
@@ -67,14 +70,16 @@ def nearest_match(
     )
     # One row per partition: carry the closest right row in from neighbouring partitions.
     over_parts = Window.orderBy(PART)
+    under_parts = Window.orderBy(F.col(PART).desc())
     carries = edges.select(
         PART,
         F.last("_last_r", ignorenulls=True).over(over_parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_prev"),
-        F.first("_first_r", ignorenulls=True).over(over_parts.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+        F.last("_first_r", ignorenulls=True).over(under_parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_next"),
     )
-    w = Window.partitionBy(PART).orderBy(*order)
-    prev = F.last(cand, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nxt = F.first(cand, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    up = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(PART).orderBy(*[c.desc() for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.last(cand, ignorenulls=True).over(up)
+    nxt = F.last(cand, ignorenulls=True).over(down)
     scanned = both.withColumn("_prev", prev).withColumn("_next", nxt).filter(F.col("_side") == 0)
     j = scanned.join(F.broadcast(carries), PART, "inner")
     p = F.coalesce(F.col("_prev"), F.col("_carry_prev"))

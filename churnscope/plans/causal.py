@@ -24,12 +24,12 @@ from churnscope.operators.linear import (
     logistic_of,
     logit,
     ols,
-    t_two_sided_p,
     normal_two_sided_p,
 )
 from churnscope.operators.matching import nearest_match
 from churnscope.operators.ranks import exact_quantiles, running_totals
 from churnscope.plans import base
+from churnscope.sources.storage import staged
 from churnscope.sources.tables import MarketTables, load_tables
 
 ID = "customer_unique_id"
@@ -75,6 +75,12 @@ def causal_frame(t: MarketTables) -> tuple[DataFrame, list[str]]:
     return df, [f"_st_{i}" for i in range(TOP_STATES)]
 
 
+def staged_causal_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The causal base with state indicators, written once per run and read by every estimator."""
+    frame = staged(spark, "causal_base", data_dir, lambda: causal_frame(load_tables(spark, data_dir))[0])
+    return frame, [f"_st_{i}" for i in range(TOP_STATES)]
+
+
 BASE_COLUMNS = [
     ID, "customer_state", "order_count", "total_spent", "late_rate", "avg_delay_days", "avg_review",
     "T_late", "Y_churn", "repeat", "high_satisfaction", "state_top10",
@@ -89,7 +95,7 @@ def causal_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_arm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treated (mostly late) vs control persons on covariates and outcomes."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     cols = ["order_count", "total_spent", "avg_delay_days", "avg_review", "Y_churn", "repeat", "high_satisfaction"]
     return df.groupBy("T_late").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_customers"),
@@ -97,20 +103,29 @@ def treatment_arm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def propensity_frame(t: MarketTables) -> DataFrame:
-    """Causal base with the fitted propensity of T_late (logit on spend, review and state indicators)."""
-    df, dummies = causal_frame(t)
-    covs = ["total_spent", "avg_review"] + dummies
-    fit = logit(df, "T_late", covs)
-    names = ["_one"] + covs
-    return df.withColumn("_one", F.lit(1.0)).withColumn(
-        "propensity", logistic_of(names, fit.coef)
-    ).drop("_one")
+def propensity_covariates(dummies: list[str]) -> list[str]:
+    return ["total_spent", "avg_review"] + dummies
+
+
+def propensity_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causal base with the fitted propensity of T_late (logit on spend, review and state indicators).
+
+    Fitted and written once per run, so matching, the doubly robust estimate
+    and the score report all use one fit.
+    """
+
+    def build() -> DataFrame:
+        df, dummies = staged_causal_frame(spark, data_dir)
+        covs = propensity_covariates(dummies)
+        fit = logit(df, "T_late", covs)
+        return df.withColumn("_one", F.lit(1.0)).withColumn("propensity", logistic_of(["_one"] + covs, fit.coef)).drop("_one")
+
+    return staged(spark, "propensity", data_dir, build)
 
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person: treatment flag and logistic propensity of late delivery."""
-    return propensity_frame(load_tables(spark, data_dir)).select(ID, "T_late", "propensity")
+    return propensity_frame(spark, data_dir).select(ID, "T_late", "propensity")
 
 
 def _matched(pf: DataFrame, treated_left: bool, outcomes=OUTCOMES) -> DataFrame:
@@ -122,7 +137,7 @@ def _matched(pf: DataFrame, treated_left: bool, outcomes=OUTCOMES) -> DataFrame:
 
 def psm_att(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propensity-matched effect on the treated of late delivery, per outcome, beside the raw gap."""
-    pf = propensity_frame(load_tables(spark, data_dir))
+    pf = propensity_frame(spark, data_dir)
     m = _matched(pf, treated_left=True)
     att = m.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_treated"),
@@ -145,17 +160,14 @@ def psm_att(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psm_ate(spark: SparkSession, data_dir: str, outcome: str = "Y_churn") -> DataFrame:
     """Propensity-matched average effect on churn, matching treated to controls and controls to treated."""
-    pf = propensity_frame(load_tables(spark, data_dir)).persist()
-    try:
-        t_side = _matched(pf, True, [outcome]).agg(
-            F.count(F.lit(1)).alias("n_t"), F.avg((F.col(outcome) - F.col(f"m_{outcome}")).cast("double")).alias("att")
-        )
-        c_side = _matched(pf, False, [outcome]).agg(
-            F.count(F.lit(1)).alias("n_c"), F.avg((F.col(f"m_{outcome}") - F.col(outcome)).cast("double")).alias("atc")
-        )
-        r = t_side.crossJoin(c_side).first()
-    finally:
-        pf.unpersist()
+    pf = propensity_frame(spark, data_dir)
+    t_side = _matched(pf, True, [outcome]).agg(
+        F.count(F.lit(1)).alias("n_t"), F.avg((F.col(outcome) - F.col(f"m_{outcome}")).cast("double")).alias("att")
+    )
+    c_side = _matched(pf, False, [outcome]).agg(
+        F.count(F.lit(1)).alias("n_c"), F.avg((F.col(f"m_{outcome}") - F.col(outcome)).cast("double")).alias("atc")
+    )
+    r = t_side.crossJoin(c_side).first()
     n_t, n_c = int(r["n_t"]), int(r["n_c"])
     att, atc = r["att"], r["atc"]
     ate = (n_t * att + n_c * atc) / (n_t + n_c) if att is not None and atc is not None and n_t + n_c else None
@@ -166,7 +178,7 @@ def psm_ate(spark: SparkSession, data_dir: str, outcome: str = "Y_churn") -> Dat
 
 def iv_2sls(spark: SparkSession, data_dir: str) -> DataFrame:
     """2SLS effect of late delivery on repeat, instrumented by average delay, with robust errors and first-stage F."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     fit = fit_iv(df, "repeat", ["order_count", "total_spent"], "T_late", "avg_delay_days")
     i = fit.terms.index("T_late")
     coef, se = float(fit.coef[i]), float(fit.robust_se[i])
@@ -185,7 +197,7 @@ def _term_rows(spark: SparkSession, terms, cols, schema: str) -> DataFrame:
 
 def logit_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of repeat on high satisfaction, spend and delay: coefficients, errors, p and odds ratios."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     fit = logit(df, "repeat", ["high_satisfaction", "total_spent", "avg_delay_days"])
     odds = [math.exp(c) if c < 700 else float("inf") for c in fit.coef]
     return _term_rows(
@@ -198,7 +210,7 @@ def logit_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of spend on standardised review, delay and order count for persons above the median spend."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     med = exact_quantiles(df, "total_spent", [0.5], ["_med"])
     top = df.crossJoin(F.broadcast(med)).filter(F.col("total_spent").cast("double") > F.col("_med"))
     xs = ["avg_review", "avg_delay_days", "order_count"]
@@ -223,7 +235,7 @@ def ols_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_value_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of ln(1 + spend) on review, delay and order count."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     d = df.select(F.log1p(F.col("total_spent").cast("double")).alias("log_spend"), "avg_review", "avg_delay_days", "order_count")
     fit = ols(d, "log_spend", ["avg_review", "avg_delay_days", "order_count"])
     n = len(fit.terms)
@@ -237,7 +249,7 @@ def log_value_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadratic_dose_marginal(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
     """Quadratic logistic dose response of repeat on average delay over a grid between its 1st and 99th percentiles."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     d = df.select(
         F.col("repeat"), F.col("avg_delay_days").alias("d"), (F.col("avg_delay_days") * F.col("avg_delay_days")).alias("d2")
     )
@@ -266,7 +278,7 @@ def backdoor_fit(df: DataFrame, dummies: list[str]):
 
 def backdoor_linear_ate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-door adjusted OLS effect of late delivery on churn (coefficient of T_late)."""
-    df, dummies = causal_frame(load_tables(spark, data_dir))
+    df, dummies = staged_causal_frame(spark, data_dir)
     fit = backdoor_fit(df, dummies)
     i = fit.terms.index("T_late")
     return spark.createDataFrame(
@@ -277,11 +289,15 @@ def backdoor_linear_ate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doubly_robust_ate(spark: SparkSession, data_dir: str, clip: float = 0.01) -> DataFrame:
     """Augmented inverse-propensity (doubly robust) effect of late delivery on churn."""
-    df, dummies = causal_frame(load_tables(spark, data_dir))
-    covs = ["total_spent", "avg_review"] + dummies
-    ps = logit(df, "T_late", covs)
+    pf = propensity_frame(spark, data_dir)
+    covs = propensity_covariates([f"_st_{i}" for i in range(TOP_STATES)])
     names = ["_one"] + covs
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in covs], F.col("T_late").cast("double").alias("T"), F.col("Y_churn").cast("double").alias("Y")).withColumn("_one", F.lit(1.0))
+    d = pf.select(
+        *[F.col(c).cast("double").alias(c) for c in covs],
+        F.col("T_late").cast("double").alias("T"),
+        F.col("Y_churn").cast("double").alias("Y"),
+        "propensity",
+    ).withColumn("_one", F.lit(1.0))
     grams = cross_products(d, names + ["Y"], by="T")
     k = len(names)
     coefs = {}
@@ -291,7 +307,7 @@ def doubly_robust_ate(spark: SparkSession, data_dir: str, clip: float = 0.01) ->
 
     m1 = linear_predictor(names, coefs.get(1, np.zeros(k)))
     m0 = linear_predictor(names, coefs.get(0, np.zeros(k)))
-    e = F.least(F.greatest(logistic_of(names, ps.coef), F.lit(clip)), F.lit(1.0 - clip))
+    e = F.least(F.greatest(F.col("propensity"), F.lit(clip)), F.lit(1.0 - clip))
     t, y = F.col("T"), F.col("Y")
     psi = m1 - m0 + t * (y - m1) / e - (F.lit(1.0) - t) * (y - m0) / (F.lit(1.0) - e)
     return d.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg(psi).alias("ate"))
@@ -329,7 +345,7 @@ def _prepared(df: DataFrame, dummies: list[str]) -> DataFrame:
 
 def refute_placebo(spark: SparkSession, data_dir: str, n_sims: int = 20, seed: int = 7) -> DataFrame:
     """Re-estimate the back-door effect with the treatment replaced by seeded permutations of itself."""
-    df, dummies = causal_frame(load_tables(spark, data_dir))
+    df, dummies = staged_causal_frame(spark, data_dir)
     d = _prepared(df, dummies).persist()
     try:
         orig = backdoor_fit(d, dummies)
@@ -353,7 +369,7 @@ def refute_placebo(spark: SparkSession, data_dir: str, n_sims: int = 20, seed: i
 
 def refute_subset(spark: SparkSession, data_dir: str, n_sims: int = 20, fraction: float = 0.5, seed: int = 11) -> DataFrame:
     """Re-estimate the back-door effect on seeded uniform random halves of the persons."""
-    df, dummies = causal_frame(load_tables(spark, data_dir))
+    df, dummies = staged_causal_frame(spark, data_dir)
     d = _prepared(df, dummies).persist()
     try:
         orig = backdoor_fit(d, dummies)
@@ -372,7 +388,7 @@ def refute_subset(spark: SparkSession, data_dir: str, n_sims: int = 20, fraction
 
 def refute_random_common_cause(spark: SparkSession, data_dir: str, n_sims: int = 20, seed: int = 13) -> DataFrame:
     """Re-estimate the back-door effect after adding an independent seeded standard normal covariate."""
-    df, dummies = causal_frame(load_tables(spark, data_dir))
+    df, dummies = staged_causal_frame(spark, data_dir)
     d = _prepared(df, dummies).persist()
     try:
         orig = backdoor_fit(d, dummies)

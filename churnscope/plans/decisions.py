@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import pct
 from churnscope.plans import causal, cohorts, customers, journey
-from churnscope.plans.causal import causal_frame
-from churnscope.sources.tables import load_tables
+from churnscope.plans.causal import staged_causal_frame
 
 # Counterfactual scenarios: (name, satisfaction lift in review points, one-off cost per active person).
 SCENARIOS = (
@@ -47,7 +46,7 @@ CHURN_BENCHMARKS = (("ecommerce_avg", 25.0), ("marketplace_avg", 40.0), ("subscr
 
 def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: persons, repeat and churn rates, GMV, active persons and mean spend of repeat buyers."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     return df.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("repeat").cast("double")).alias("repeat_rate"),
@@ -84,7 +83,7 @@ def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTIC
 
 def strategy_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strategy: target pool from the person table, cost, incremental GMV, net ROI, GMV/cost and new repeat buyers."""
-    df, _ = causal_frame(load_tables(spark, data_dir))
+    df, _ = staged_causal_frame(spark, data_dir)
     aggs = [F.avg(F.when(F.col("repeat") == 1, F.col("total_spent").cast("double"))).alias("_repeat_spend")]
     aggs += [F.count_if(F.expr(rule)).alias(f"_pool{i}") for i, (_, rule, _, _) in enumerate(STRATEGIES)]
     one = df.agg(*aggs)

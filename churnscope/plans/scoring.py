@@ -97,7 +97,11 @@ def raw_feature_frame(t: MarketTables) -> DataFrame:
 
 def feature_frame(t: MarketTables) -> DataFrame:
     """Imputed feature rows (medians exact, from the distributed quantile operator) plus suspect columns."""
-    raw = raw_feature_frame(t)
+    return impute(raw_feature_frame(t))
+
+
+def impute(raw: DataFrame) -> DataFrame:
+    """Fill missing feature values: neutral constants, or the exact median for installments and freight."""
     med = exact_quantiles(raw, "avg_installments", [0.5], ["_m_inst"]).crossJoin(
         exact_quantiles(raw, "avg_freight", [0.5], ["_m_frt"])
     )
@@ -221,6 +225,26 @@ def model_path(spark: SparkSession, data_dir: str, tag: str = "churn_gbt") -> st
     return f"{run_dir(spark)}/models/{tag}-{key}"
 
 
+def staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed feature rows with the stratified split, written once per run and read back.
+
+    The person features are written before the medians and the split are
+    computed, so the feature pipeline over the purchase tables runs once; the
+    model fit, model card, scoring pass, folds and leakage audit all read the
+    written table.
+    """
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    path = f"{run_dir(spark)}/stages/churn_features-{key}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    raw_path = path + "-raw"
+    raw_feature_frame(load_tables(spark, data_dir)).write.mode("overwrite").parquet(raw_path)
+    assign_split(impute(spark.read.parquet(raw_path))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fit_or_load(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     """The run's churn model for `data_dir`: loaded when this run already saved it, else fitted on the train split and saved."""
     path = model_path(spark, data_dir)
@@ -228,7 +252,7 @@ def fit_or_load(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]
         return PipelineModel.load(path), path
     except Exception:
         pass
-    split = assign_split(feature_frame(load_tables(spark, data_dir)))
+    split = staged_features(spark, data_dir)
     model = fit_model(split.filter(F.col("split") == "train"))
     model.write().overwrite().save(path)
     write_model_card(spark, model, split, path)
@@ -247,7 +271,7 @@ def scored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.parquet(scores)
     except AnalysisException:
         pass
-    split = assign_split(feature_frame(load_tables(spark, data_dir)))
+    split = staged_features(spark, data_dir)
     probability(model, with_weights(split, {})).drop("_w").write.mode("overwrite").parquet(scores)
     return spark.read.parquet(scores)
 
@@ -395,7 +419,7 @@ def watchlist_summary(spark: SparkSession, data_dir: str, k: int = 100, sample:
 
 def churn_cv_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Stratified k-fold cross-validated exact AUC of the churn classifier: one row per fold plus a summary row."""
-    f = class_positions(feature_frame(load_tables(spark, data_dir)), seed)
+    f = class_positions(staged_features(spark, data_dir).drop("split"), seed)
     f = f.withColumn("fold", (F.pmod(F.col("_cpos"), F.lit(k)) + 1).cast("int")).drop("_h", "_pos", "_part", "_first", "_cn", "_cpos")
     f = f.persist()
     parts = []
@@ -417,23 +441,19 @@ def churn_cv_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7)
 
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-column AUC (mirrored) of every feature and suspect column, plus test AUC with and without suspects."""
-    f = feature_frame(load_tables(spark, data_dir))
+    split = staged_features(spark, data_dir)
     cols = FEATURES + SUSPECTS
-    long = f.select(
+    long = split.select(
         LABEL, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("_r")
     ).select(LABEL, "_r.*")
     single = exact_auc(long, "v", LABEL, by="column_name").select(
         "column_name", F.greatest(F.col("auc"), F.lit(1.0) - F.col("auc")).alias("single_auc")
     )
-    split = assign_split(f).persist()
-    try:
-        out = []
-        for name, feats in (("model_with_suspects", FEATURES + SUSPECTS), ("model_without_suspects", FEATURES)):
-            model = fit_model(split.filter(F.col("split") == "train"), feats)
-            held = probability(model, with_weights(split.filter(F.col("split") == "test"), {}))
-            out.append((name, exact_auc(held, "churn_prob", LABEL).first()["auc"]))
-    finally:
-        split.unpersist()
+    out = []
+    for name, feats in (("model_with_suspects", FEATURES + SUSPECTS), ("model_without_suspects", FEATURES)):
+        model = fit_model(split.filter(F.col("split") == "train"), feats)
+        held = probability(model, with_weights(split.filter(F.col("split") == "test"), {}))
+        out.append((name, exact_auc(held, "churn_prob", LABEL).first()["auc"]))
     models = spark.createDataFrame(out, "column_name string, single_auc double")
     return single.unionByName(models).withColumn("alarm", F.col("single_auc") >= 0.99)
 

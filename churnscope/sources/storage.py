@@ -9,9 +9,12 @@ table only ever replaces something written by the same run.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 OUTPUT_SETTING = "churnscope.output.dir"
 
@@ -76,3 +79,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage table `name` derived from the tables in `data_dir`: built and written once per run, then read back.
+
+    Several jobs of one run that start from the same derived relation (for
+    example every causal estimator from the per-person causal base) then scan
+    the written table instead of re-running the joins and aggregations that
+    produce it, and each of them sees exactly the same rows.
+    """
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    path = f"{run_dir(spark)}/stages/{name}-{key}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

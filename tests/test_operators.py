@@ -92,6 +92,19 @@ def test_nearest_match_equals_brute_force(spark):
         assert got[lid] == (best[0], best[2])
 
 
+def test_nearest_match_hot_score_and_outer_rows(spark):
+    rng = random.Random(9)
+    # A third of the left rows share one score; others fall below and above every right row.
+    left = [(f"l{i:04d}", 0.4 if i % 3 == 0 else rng.uniform(-0.5, 1.5)) for i in range(600)]
+    right = [(f"r{i:03d}", round(rng.uniform(0.0, 1.0), 3), i) for i in range(25)]
+    ldf = spark.createDataFrame(left, "lid string, s double")
+    rdf = spark.createDataFrame(right, "rid string, s double, y int")
+    got = {r["lid"]: r["m_rid"] for r in nearest_match(ldf, rdf, "s", "lid", "rid", ["y"], partitions=13).collect()}
+    assert len(got) == len(left)
+    for lid, s in left:
+        assert got[lid] == min(right, key=lambda r: (abs(r[1] - s), r[0]))[0]
+
+
 def test_ols_matches_numpy(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(200, 2))
