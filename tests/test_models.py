@@ -67,3 +67,40 @@ def test_linear_dml_mean_close_to_residual_on_residual(spark, sf001):
     r = res.agg(F.sum(F.col("t_res") * F.col("y_res")).alias("a"), F.sum(F.col("t_res") * F.col("t_res")).alias("b")).first()
     mean = uplift.linear_dml_cate(spark, sf001).agg(F.avg("cate")).first()[0]
     assert mean == pytest.approx(r["a"] / r["b"], abs=0.02)
+
+
+def test_qini_deciles_and_extremes_equal_a_pandas_recount(spark, sf001):
+    import math
+
+    import numpy as np
+
+    s = uplift.t_learner_cate(spark, sf001).toPandas()
+    s = s.sort_values(["uplift", "customer_unique_id"], ascending=[False, True]).reset_index(drop=True)
+    n = len(s)
+    t, y = s["T"].to_numpy(), s["Y"].to_numpy()
+    nt, nc, yt, yc = np.cumsum(t), np.cumsum(1 - t), np.cumsum(t * y), np.cumsum((1 - t) * y)
+    q = uplift.uplift_qini_curve(spark, sf001).orderBy("q").collect()
+    expected = [0.0]
+    for i in range(1, 101):
+        k = math.ceil(i * n / 100) - 1
+        expected.append(float(yt[k] - yc[k] * nt[k] / nc[k]) if nc[k] > 0 else 0.0)
+    assert [r["qini"] for r in q] == pytest.approx(expected, abs=1e-9)
+    fr = [r["frac"] for r in q]
+    area = sum((fr[i] - fr[i - 1]) * (expected[i] + expected[i - 1]) / 2 for i in range(1, len(fr)))
+    assert q[-1]["auuc"] == pytest.approx(area, abs=1e-9)
+
+    # decile 10 holds the highest uplift; earlier (lower-uplift) tiles take the remainder
+    asc = np.arange(n)[::-1]
+    base, extra = divmod(n, 10)
+    edges = np.cumsum([base + 1 if i < extra else base for i in range(10)])
+    s["decile"] = np.searchsorted(edges, asc, side="right") + 1
+    d = {r["decile"]: r for r in uplift.uplift_deciles(spark, sf001).collect()}
+    for dec, g in s.groupby("decile"):
+        assert d[dec]["n"] == len(g)
+        assert d[dec]["mean_uplift"] == pytest.approx(g["uplift"].mean(), abs=1e-12)
+
+    tenth = math.ceil(n / 10)
+    e = uplift.uplift_extremes(spark, sf001).orderBy("rank").collect()
+    assert e[0]["top10_mean"] == pytest.approx(s["uplift"][:tenth].mean(), abs=1e-12)
+    assert e[0]["bottom10_mean"] == pytest.approx(s["uplift"][n - tenth:].mean(), abs=1e-12)
+    assert [r["customer_unique_id"] for r in e[1:]] == list(s["customer_unique_id"][:100])
