@@ -7,10 +7,12 @@ scenario parameters and benchmark ranges below. ROI is always net,
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import pct
+from churnscope.operators.linear import logit
 from churnscope.plans import causal, cohorts, customers, journey
 from churnscope.plans.causal import staged_causal_frame
 
@@ -22,8 +24,11 @@ SCENARIOS = (
     ("Product listing QA", 0.3, 8.0),
     ("Combined programme", 0.6, 25.0),
 )
-# Repeat-rate lift in percentage points per review point of satisfaction lift.
+# Repeat-rate lift in percentage points per review point of satisfaction lift (the planning assumption).
 ELASTICITY_PP = 4.0
+# Satisfaction band (mean review points) in which the interventions move persons; the fitted elasticity
+# is the mean marginal effect of the satisfaction curve over this band.
+ELASTICITY_BAND = (1.0, 2.5)
 
 # Strategies: (name, target pool rule on the person table, repeat lift in points, cost per targeted person).
 STRATEGIES = (
@@ -81,6 +86,72 @@ def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTIC
     return scenario_frame(spark, data_dir, elasticity)
 
 
+def satisfaction_curve(spark: SparkSession, data_dir: str, points: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Grid of mean review 1..5 (`points` values) and repeat probability from a quadratic logit of repeat on it.
+
+    The logit is fitted by aggregation passes over the per-person causal base;
+    only its three coefficients reach the driver.
+    """
+    df, _ = staged_causal_frame(spark, data_dir)
+    d = df.select(
+        F.col("repeat"),
+        F.col("avg_review").cast("double").alias("sat"),
+        (F.col("avg_review") * F.col("avg_review")).cast("double").alias("sat_sq"),
+    )
+    b0, b1, b2 = (float(v) for v in logit(d, "repeat", ["sat", "sat_sq"]).coef)
+    grid = np.linspace(1.0, 5.0, points)
+    return grid, 1.0 / (1.0 + np.exp(-(b0 + b1 * grid + b2 * grid * grid)))
+
+
+def satisfaction_marginal_effects(spark: SparkSession, data_dir: str, points: int = 50, band=ELASTICITY_BAND) -> DataFrame:
+    """Marginal effect of satisfaction on repeat between neighbouring grid points (percentage points per review point).
+
+    One row per grid interval, flagged when it lies inside the elasticity band
+    and at the steepest interval.
+    """
+    grid, prob = satisfaction_curve(spark, data_dir, points)
+    marg = np.diff(prob) / np.diff(grid) * 100.0
+    peak = int(np.argmax(marg))
+    lo, hi = band
+    rows = [
+        (i, float(grid[i]), float(grid[i + 1]), float(prob[i]), float(prob[i + 1]), float(marg[i]),
+         bool(grid[i] >= lo - 1e-9 and grid[i + 1] <= hi + 1e-9), i == peak)
+        for i in range(len(marg))
+    ]
+    return spark.createDataFrame(
+        rows, "interval_idx int, sat_from double, sat_to double, prob_from double, prob_to double, marginal_pp double, "
+        "in_band boolean, is_peak boolean",
+    )
+
+
+def scenario_roi_range(spark: SparkSession, data_dir: str, band=ELASTICITY_BAND, ceiling: float = ELASTICITY_PP) -> DataFrame:
+    """Scenario ROI as a range: the fitted elasticity (mean marginal effect over `band`) against the planning ceiling.
+
+    `ceiling_reconciled` recomputes the upper GMV from the pool and spend and
+    checks it against the scenario table, so the ceiling itself is unchanged.
+    """
+    marg = satisfaction_marginal_effects(spark, data_dir, band=band)
+    low = marg.filter("in_band").agg(F.avg("marginal_pp").alias("e")).first()["e"]
+    low = float(low) if low is not None else 0.0
+    hi = scenario_frame(spark, data_dir, ceiling).alias("h")
+    lo = scenario_frame(spark, data_dir, low).alias("l")
+    b = baseline(spark, data_dir)
+    recomputed = F.col("n_active") * (F.col("h.sat_boost") * F.lit(ceiling) / 100.0) * 12.0 * F.coalesce(F.col("avg_repeat_gmv"), F.lit(0.0))
+    return hi.join(lo, "scenario").crossJoin(F.broadcast(b)).select(
+        "scenario",
+        F.col("h.sat_boost").alias("sat_boost"),
+        F.col("h.cost_per_customer").alias("cost_per_customer"),
+        F.lit(low).alias("elasticity_low_pp"),
+        F.lit(float(ceiling)).alias("elasticity_high_pp"),
+        F.col("l.incremental_gmv_12m").alias("gmv_low"),
+        F.col("h.incremental_gmv_12m").alias("gmv_high"),
+        F.col("h.cost").alias("cost"),
+        F.col("l.net_roi").alias("roi_low"),
+        F.col("h.net_roi").alias("roi_high"),
+        (F.abs(recomputed - F.col("h.incremental_gmv_12m")) < 1.0).alias("ceiling_reconciled"),
+    )
+
+
 def strategy_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strategy: target pool from the person table, cost, incremental GMV, net ROI, GMV/cost and new repeat buyers."""
     df, _ = staged_causal_frame(spark, data_dir)

@@ -361,6 +361,71 @@ def pain_point_distribution(spark: SparkSession, data_dir: str, intense: float =
     return g.withColumn("pct", pct("n", F.sum("n").over(per_view)))
 
 
+def annotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pain points ranked by count with share, cumulative share, mean sentiment and one sample; then a total row.
+
+    The sample of each pain point is its first review in annotation order
+    (batch, position). The total row (pain_point 'ALL', rank 0) counts every
+    selected review, the ERROR rows and the mean sentiment of the valid ones.
+    """
+    a = parse_annotation_answers(spark, data_dir)
+    valid = a.filter(F.col("pain_point") != "ERROR")
+    sample = F.struct("review_id", "en_translation", "key_phrase", "suggestion")
+    g = valid.groupBy("pain_point").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg("sentiment").alias("mean_sentiment"),
+        F.min_by(sample, F.struct("batch_id", "position")).alias("_s"),
+    )
+    # At most one row per pain point, so the ranking windows hold a handful of rows.
+    order = Window.orderBy(F.col("n").desc(), F.col("pain_point"))
+    every = Window.partitionBy()
+    ranked = g.select(
+        "pain_point",
+        F.row_number().over(order).alias("rank"),
+        "n",
+        pct("n", F.sum("n").over(every)).alias("pct"),
+        pct(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.sum("n").over(every)).alias("cum_pct"),
+        "mean_sentiment",
+        F.lit(None).cast("bigint").alias("n_errors"),
+        F.col("_s.review_id").alias("sample_review_id"),
+        F.col("_s.en_translation").alias("sample_translation"),
+        F.col("_s.key_phrase").alias("sample_key_phrase"),
+        F.col("_s.suggestion").alias("sample_suggestion"),
+    )
+    total = a.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if(F.col("pain_point") == "ERROR").cast("bigint").alias("n_errors"),
+        F.avg(F.when(F.col("pain_point") != "ERROR", F.col("sentiment"))).alias("mean_sentiment"),
+    ).select(
+        F.lit("ALL").alias("pain_point"), F.lit(0).alias("rank"), "n",
+        pct(F.col("n") - F.col("n_errors"), "n").alias("pct"), F.lit(None).cast("double").alias("cum_pct"),
+        "mean_sentiment", "n_errors",
+        *[F.lit(None).cast("string").alias(c) for c in ("sample_review_id", "sample_translation", "sample_key_phrase", "sample_suggestion")],
+    )
+    return total.unionByName(ranked)
+
+
+def theme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theme (pain point) x subtype mix of the valid annotations: count, share, mean review score and sentiment."""
+    valid = parse_annotation_answers(spark, data_dir).filter(F.col("pain_point") != "ERROR")
+    g = valid.groupBy("pain_point", "subtype").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg(F.col("review_score").cast("double")).alias("mean_score"),
+        F.avg("sentiment").alias("mean_sentiment"),
+    )
+    # One row per (theme, subtype): a bounded taxonomy, not the reviews.
+    return g.withColumn("pct", pct("n", F.sum("n").over(Window.partitionBy())))
+
+
+def strongest_complaints(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k valid annotations with the highest sentiment intensity (ties by review and purchase id)."""
+    valid = parse_annotation_answers(spark, data_dir).filter(F.col("pain_point") != "ERROR")
+    top = valid.orderBy(F.col("sentiment").desc(), "review_id", "order_id").limit(k)
+    return top.select(
+        "review_id", "order_id", "review_score", "pain_point", "subtype", "sentiment", "en_translation", "key_phrase", "suggestion"
+    )
+
+
 _REV_CTE = """
 WITH r AS (SELECT DISTINCT * FROM purchase_reviews),
 t AS (

@@ -97,3 +97,19 @@ def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], Da
         pass
     build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_summary(df: DataFrame, name: str, out_dir: str | None = None) -> str:
+    """Write a report-sized result (a summary row, a small table, nested structs) as JSON lines; returns the path.
+
+    Partitions are written as they are (no funnel into one task), so the same
+    call stays safe if a summary turns out larger than expected.
+    """
+    path = stage_path(df.sparkSession, name, out_dir)
+    df.write.mode("overwrite").json(path)
+    return path
+
+
+def read_summary(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a JSON summary back: JSON lines by default, or whole-file JSON documents with `multi_line`."""
+    return spark.read.option("multiLine", multi_line).json(path)

@@ -152,3 +152,25 @@ def test_parse_answer_shapes(spark):
         5: (ok, err), 6: (err, err), 7: (err, err), 8: (err, err), 9: (err, ok),
     }
     assert got == {(b, p): v[p - 1] for b, v in expected.items() for p in (1, 2)}
+
+
+def test_summary_theme_mix_and_strongest(spark, scratch):
+    d = review_tables(spark, scratch)
+    rows = text.parse_annotation_answers(spark, d).collect()
+    valid = [r for r in rows if r["pain_point"] != "ERROR"]
+    summary = {r["pain_point"]: r for r in text.annotation_summary(spark, d).collect()}
+    assert summary["ALL"]["n"] == len(rows) and summary["ALL"]["n_errors"] == len(rows) - len(valid)
+    ranked = sorted((r for k, r in summary.items() if k != "ALL"), key=lambda r: r["rank"])
+    assert [r["n"] for r in ranked] == sorted((r["n"] for r in ranked), reverse=True)
+    assert sum(r["n"] for r in ranked) == len(valid)
+    assert ranked[-1]["cum_pct"] == 100.0
+    first = min((r for r in valid if r["pain_point"] == "not_received"), key=lambda r: (r["batch_id"], r["position"]))
+    assert summary["not_received"]["sample_review_id"] == first["review_id"]
+
+    mix = text.theme_mix(spark, d).collect()
+    assert sum(r["n"] for r in mix) == len(valid)
+    assert abs(sum(r["pct"] for r in mix) - 100.0) < 1e-9
+
+    top = text.strongest_complaints(spark, d, k=5).collect()
+    expected = sorted(valid, key=lambda r: (-r["sentiment"], r["review_id"], r["order_id"]))[:5]
+    assert [r["review_id"] for r in top] == [r["review_id"] for r in expected]

@@ -104,3 +104,24 @@ def test_qini_deciles_and_extremes_equal_a_pandas_recount(spark, sf001):
     assert e[0]["top10_mean"] == pytest.approx(s["uplift"][:tenth].mean(), abs=1e-12)
     assert e[0]["bottom10_mean"] == pytest.approx(s["uplift"][n - tenth:].mean(), abs=1e-12)
     assert [r["customer_unique_id"] for r in e[1:]] == list(s["customer_unique_id"][:100])
+
+
+def test_roi_range_uses_the_fitted_band_elasticity(spark, sf001):
+    from churnscope.plans import decisions
+
+    m = decisions.satisfaction_marginal_effects(spark, sf001).orderBy("interval_idx").collect()
+    assert len(m) == 49 and m[0]["sat_from"] == 1.0 and m[-1]["sat_to"] == pytest.approx(5.0)
+    for r in m:
+        assert r["marginal_pp"] == pytest.approx((r["prob_to"] - r["prob_from"]) / (r["sat_to"] - r["sat_from"]) * 100, rel=1e-9)
+    band = [r["marginal_pp"] for r in m if r["in_band"]]
+    assert len(band) == 18 and all(r["sat_to"] <= 2.5 + 1e-9 for r in m if r["in_band"])
+    assert sum(r["is_peak"] for r in m) == 1
+    rng = decisions.scenario_roi_range(spark, sf001).collect()
+    base = {r["scenario"]: r for r in decisions.scenario_roi(spark, sf001).collect()}
+    assert len(rng) == len(base)
+    for r in rng:
+        assert r["ceiling_reconciled"]
+        assert r["elasticity_low_pp"] == pytest.approx(sum(band) / len(band), rel=1e-9)
+        assert r["gmv_high"] == pytest.approx(base[r["scenario"]]["incremental_gmv_12m"], rel=1e-12)
+        if r["sat_boost"] > 0:
+            assert r["gmv_low"] / r["gmv_high"] == pytest.approx(r["elasticity_low_pp"] / r["elasticity_high_pp"], rel=1e-9)
