@@ -64,45 +64,68 @@ def running_totals(
     return out.drop("_off_n", *[f"_off_{c}" for c in sums])
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
-    """One-row DataFrame of exact quantiles of `value` with linear interpolation at position p*(n-1).
-
-    Rows are first collapsed to distinct values with counts (a partial
-    aggregation), so a value repeated by a third of all rows is one row here.
-    Nulls and NaN are ignored. Columns are `names` (default q0, q1, ...).
+def exact_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Exact quantiles of `value` with linear interpolation at position p*(n-1): one row, or one row per `by` group.
+
+    Rows are first collapsed to distinct (group, value) pairs with counts (a
+    partial aggregation), so a value repeated by a third of all rows is one row
+    here. All groups share one range-partitioned ranking ordered by (group,
+    value), so a group holding most distinct values is still split across
+    partitions; each group's positions are its running count minus the group's
+    start. Nulls and NaN are ignored. Columns are `by`, then `names` (default
+    q0, q1, ...).
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
+    keys = list(by)
     v = F.col(value)
     collapsed = (
-        df.select(v.cast("double").alias("_v"))
+        df.select(*keys, v.cast("double").alias("_v"))
         .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy("_v")
+        .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = running_totals(collapsed, ["_v"], ["_c"])
-    n = ranked.agg(F.sum("_c").alias("_n"))
-    j = ranked.crossJoin(F.broadcast(n))
-    start = F.col("cum__c") - F.col("_c")  # 0-based position of the first copy of this value
+    ranked = running_totals(collapsed, keys + ["_v"], ["_c"])
+    before = F.col("cum__c") - F.col("_c")  # global 0-based position of the first copy of this value
+    if keys:
+        per = ranked.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(before).alias("_g0"))
+        # A hot group is one key on the large side of this join; AQE splits it when skewed.
+        j = ranked.join(per, keys)
+        start, end = before - F.col("_g0"), F.col("cum__c") - F.col("_g0")
+    else:
+        j = ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_c").alias("_n"))))
+        start, end = before, F.col("cum__c")
     aggs = []
     for p, name in zip(probs, names):
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
-        covers_lo = (start <= lo) & (lo < F.col("cum__c"))
-        covers_hi = (start <= hi) & (hi < F.col("cum__c"))
         aggs += [
-            F.max(F.when(covers_lo, F.col("_v"))).alias(f"_lo_{name}"),
-            F.max(F.when(covers_hi, F.col("_v"))).alias(f"_hi_{name}"),
+            F.max(F.when((start <= lo) & (lo < end), F.col("_v"))).alias(f"_lo_{name}"),
+            F.max(F.when((start <= hi) & (hi < end), F.col("_v"))).alias(f"_hi_{name}"),
             F.max(h - lo).alias(f"_fr_{name}"),
         ]
-    q = j.agg(*aggs)
+    q = j.groupBy(*keys).agg(*aggs)
     return q.select(
+        *keys,
         *[
             (F.col(f"_lo_{nm}") + F.col(f"_fr_{nm}") * (F.col(f"_hi_{nm}") - F.col(f"_lo_{nm}"))).alias(nm)
             for nm in names
-        ]
+        ],
     )
 
 
+def column_medians(df: DataFrame, columns: Sequence[str], prefix: str = "_med_") -> DataFrame:
+    """One row with the exact median of each column (`<prefix><column>`), from a single grouped ranking."""
+    cols = list(columns)
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_name"), F.col(c).cast("double").alias("_x")) for c in cols])).alias("_r")
+    ).select("_r.*")
+    med = exact_quantiles(long, "_x", [0.5], ["_m"], by=["_name"])
+    wide = med.groupBy().pivot("_name", cols).agg(F.first("_m"))
+    return wide.select(*[F.col(f"`{c}`").cast("double").alias(f"{prefix}{c}") for c in cols])
+
+
 def tile_of_position(pos0: Column, n: Column, tiles: int) -> Column:
     """Tile 1..tiles of a 0-based position among n rows; sizes differ by at most one, earlier tiles larger."""
     q = F.floor(n / tiles)

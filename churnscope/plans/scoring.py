@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from churnscope.functions.columns import pct, ratio
-from churnscope.operators.ranks import exact_auc, exact_quantiles, roc_curve, running_totals
+from churnscope.operators.ranks import column_medians, exact_auc, exact_quantiles, roc_curve, running_totals
 from churnscope.plans import base
 from churnscope.plans.causal import with_state_group
 from churnscope.plans.customers import payment_seller_frame, rfm_frame
@@ -102,8 +102,8 @@ def feature_frame(t: MarketTables) -> DataFrame:
 
 def impute(raw: DataFrame) -> DataFrame:
     """Fill missing feature values: neutral constants, or the exact median for installments and freight."""
-    med = exact_quantiles(raw, "avg_installments", [0.5], ["_m_inst"]).crossJoin(
-        exact_quantiles(raw, "avg_freight", [0.5], ["_m_frt"])
+    med = column_medians(raw, ["avg_installments", "avg_freight"]).select(
+        F.col("_med_avg_installments").alias("_m_inst"), F.col("_med_avg_freight").alias("_m_frt")
     )
     return raw.crossJoin(F.broadcast(med)).select(
         ID,
@@ -127,9 +127,12 @@ def impute(raw: DataFrame) -> DataFrame:
 
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready rows: eleven imputed numeric features, the state group and the churn label."""
-    f = feature_frame(load_tables(spark, data_dir))
-    return f.select(ID, *FEATURES, "state_group", LABEL)
+    """Model-ready rows: eleven imputed numeric features, the state group and the churn label.
+
+    Read from the run's staged feature table, so the model jobs that follow
+    reuse it instead of rebuilding the features.
+    """
+    return staged_features(spark, data_dir).select(ID, *FEATURES, "state_group", LABEL)
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,9 +471,7 @@ def attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model, _ = fit_or_load(spark, data_dir)
     s = scored_frame(spark, data_dir).select(ID, LABEL, "split", "state_group", *FEATURES, "churn_prob")
-    meds = exact_quantiles(s, FEATURES[0], [0.5], [f"_med_{FEATURES[0]}"])
-    for c in FEATURES[1:]:
-        meds = meds.crossJoin(exact_quantiles(s, c, [0.5], [f"_med_{c}"]))
+    meds = column_medians(s, FEATURES)
     base_rows = s.withColumnRenamed("churn_prob", "_p").crossJoin(F.broadcast(meds))
     variants = base_rows.select("*", F.explode(F.array(*[F.lit(c) for c in FEATURES])).alias("feature"))
     for c in FEATURES:

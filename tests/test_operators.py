@@ -10,7 +10,7 @@ import pytest
 
 from churnscope.operators import linear
 from churnscope.operators.matching import nearest_match
-from churnscope.operators.ranks import exact_auc, exact_quantiles, roc_curve, running_totals, tile_of_position
+from churnscope.operators.ranks import column_medians, exact_auc, exact_quantiles, roc_curve, running_totals, tile_of_position
 from pyspark.sql import functions as F
 
 
@@ -73,6 +73,36 @@ def test_exact_quantiles_equal_numpy_linear(spark):
         assert got[f"q{i}"] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
+def test_grouped_quantiles_equal_numpy_per_group(spark):
+    rng = random.Random(6)
+    # Group "hot" holds most rows; "one" a single row; "gone" only nulls.
+    rows = [("hot", rng.choice([0.5, 1.0, 1.0, 7.0]) + rng.random() * (i % 4)) for i in range(700)]
+    rows += [("cold", rng.uniform(-3, 3)) for _ in range(37)] + [("one", 4.25), ("gone", None), ("cold", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    ps = [0.0, 0.1, 0.5, 0.9, 1.0]
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        got = {r["g"]: r for r in exact_quantiles(df, "v", ps, by=["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert set(got) == {"hot", "cold", "one"}
+    for g in ("hot", "cold", "one"):
+        vals = [v for k, v in rows if k == g and v is not None and not math.isnan(v)]
+        for i, p in enumerate(ps):
+            assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+def test_column_medians_in_one_pass(spark):
+    rng = random.Random(8)
+    rows = [(rng.randint(0, 9), rng.random(), None) for _ in range(99)]
+    df = spark.createDataFrame(rows, "a int, b double, c double")
+    got = column_medians(df, ["a", "b", "c"]).collect()
+    assert len(got) == 1
+    assert got[0]["_med_a"] == pytest.approx(float(np.median([r[0] for r in rows])))
+    assert got[0]["_med_b"] == pytest.approx(float(np.median([r[1] for r in rows])))
+    assert got[0]["_med_c"] is None
+
+
 def test_tiles_sizes_differ_by_at_most_one(spark):
     n = 23
     df = spark.range(n).select(tile_of_position(F.col("id"), F.lit(n), 10).alias("t"))
