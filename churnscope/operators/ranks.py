@@ -195,3 +195,22 @@ def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     )
     start = df.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return start.unionByName(points)
+
+
+def roc_trapezoid_area(df: DataFrame, score: str, label: str) -> DataFrame:
+    """Area under the ROC curve by the trapezoid rule over its points: one row (area).
+
+    Each distinct score contributes the segment from the previous (higher
+    threshold) point: the previous point differs by that score's own positive
+    and negative counts, so no neighbour lookup or single-task window is
+    needed. Null when a class is empty.
+    """
+    ranked = running_totals(collapsed_scores(df, score, label), ["_s"], ["_pos_n", "_neg_n"])
+    tot = ranked.agg(F.sum("_pos_n").alias("_P"), F.sum("_neg_n").alias("_N"))
+    j = ranked.crossJoin(F.broadcast(tot))
+    pos_ge = (F.col("_P") - (F.col("cum__pos_n") - F.col("_pos_n"))).cast("double")
+    tpr = F.try_divide(pos_ge, F.col("_P").cast("double"))
+    tpr_prev = F.try_divide(pos_ge - F.col("_pos_n"), F.col("_P").cast("double"))
+    dfpr = F.try_divide(F.col("_neg_n").cast("double"), F.col("_N").cast("double"))
+    area = F.sum(dfpr * (tpr + tpr_prev) / 2.0)
+    return j.agg(F.when((F.max("_P") > 0) & (F.max("_N") > 0), area).alias("area"))

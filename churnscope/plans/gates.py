@@ -11,8 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from churnscope.operators.ranks import roc_trapezoid_area
 from churnscope.plans import base, cohorts, customers, decisions, journey, scoring
 from churnscope.sources.tables import SCHEMAS, TABLE_NAMES, load_tables
 
@@ -104,9 +104,7 @@ def quality_gate_run(spark: SparkSession, data_dir: str, fail: bool = False) ->
     checks.append(("target", "recall_at_best_threshold_at_least_0.80", 0.80, best["recall"] if best else None, 0.0,
                    bool(best and best["recall"] is not None and best["recall"] >= 0.80)))
     checks.append(("target", "feature_coverage_at_least_95pct", 95.0, cov, 0.0, cov is not None and cov >= 95.0))
-    roc = scoring.roc_points(spark, data_dir)
-    w = Window.orderBy(F.col("threshold").desc())  # one row per distinct score of the test split
-    area = roc.select(((F.col("fpr") - F.lag("fpr").over(w)) * (F.col("tpr") + F.lag("tpr").over(w)) / 2).alias("a")).agg(F.sum("a")).first()[0]
+    area = roc_trapezoid_area(scoring.test_scores(spark, data_dir), "churn_prob", scoring.LABEL).first()["area"]
     checks.append(("recompute", "auc_exact_equals_roc_trapezoid", auc, area, 1e-9, auc is not None and area is not None and abs(auc - area) <= 1e-9))
     bad_roi = decisions.scenario_frame(spark, data_dir).filter(
         F.col("net_roi").isNotNull() & (F.abs(F.col("net_roi") - (F.col("gmv_to_cost") - 1.0)) > 1e-9)

@@ -125,3 +125,13 @@ def test_roi_range_uses_the_fitted_band_elasticity(spark, sf001):
         assert r["gmv_high"] == pytest.approx(base[r["scenario"]]["incremental_gmv_12m"], rel=1e-12)
         if r["sat_boost"] > 0:
             assert r["gmv_low"] / r["gmv_high"] == pytest.approx(r["elasticity_low_pp"] / r["elasticity_high_pp"], rel=1e-9)
+
+
+def test_gate_run_recomputations_and_invariants_pass(spark, sf001):
+    rows = {r["check"]: r for r in gates.quality_gate_run(spark, sf001).collect()}
+    for name in ("funnel_never_rises", "dormancy_never_rises", "buyer_class_shares_sum_to_100",
+                 "auc_exact_equals_roc_trapezoid", "net_roi_equals_gmv_to_cost_minus_1"):
+        assert rows[name]["passed"], rows[name]
+    assert all(r["passed"] for r in rows.values() if r["gate"] == "reconcile")
+    with pytest.raises(gates.GateFailure):
+        gates.quality_gate_run(spark, sf001, fail=True)  # the model targets fail on these tables

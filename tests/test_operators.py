@@ -10,7 +10,15 @@ import pytest
 
 from churnscope.operators import linear
 from churnscope.operators.matching import nearest_match
-from churnscope.operators.ranks import column_medians, exact_auc, exact_quantiles, roc_curve, running_totals, tile_of_position
+from churnscope.operators.ranks import (
+    column_medians,
+    exact_auc,
+    exact_quantiles,
+    roc_curve,
+    roc_trapezoid_area,
+    running_totals,
+    tile_of_position,
+)
 from pyspark.sql import functions as F
 
 
@@ -194,3 +202,13 @@ def test_distribution_tails():
     assert linear.f_upper_p(3.0, 2, 20) == pytest.approx(1.3 ** -10, abs=1e-12)  # closed form for d1 = 2
     assert linear.normal_two_sided_p(1.96) == pytest.approx(0.0499957902, abs=1e-9)
     assert math.isclose(linear.betainc(2.0, 3.0, 0.4), 0.5248, abs_tol=1e-12)
+
+
+def test_roc_trapezoid_area_equals_pair_count_auc(spark):
+    rng = random.Random(12)
+    scores = [rng.choice([0.05, 0.2, 0.2, 0.4, 0.6, 0.6, 0.95]) for _ in range(250)]
+    labels = [rng.randint(0, 1) for _ in range(250)]
+    df = spark.createDataFrame(list(zip(scores, labels)), "s double, y int")
+    assert roc_trapezoid_area(df, "s", "y").first()["area"] == pytest.approx(brute_auc(scores, labels), abs=1e-12)
+    one_class = spark.createDataFrame([(0.3, 1), (0.4, 1)], "s double, y int")
+    assert roc_trapezoid_area(one_class, "s", "y").first()["area"] is None
