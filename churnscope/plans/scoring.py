@@ -22,7 +22,6 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from churnscope.functions.columns import pct, ratio
@@ -30,7 +29,7 @@ from churnscope.operators.ranks import column_medians, exact_auc, exact_quantile
 from churnscope.plans import base
 from churnscope.plans.causal import with_state_group
 from churnscope.plans.customers import payment_seller_frame, rfm_frame
-from churnscope.sources.storage import run_dir
+from churnscope.sources.storage import is_complete, read_or_write, run_dir
 from churnscope.sources.tables import MarketTables, load_tables
 
 ID = "customer_unique_id"
@@ -238,23 +237,18 @@ def staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     path = f"{run_dir(spark)}/stages/churn_features-{key}"
-    try:
+    if is_complete(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    raw_path = path + "-raw"
-    raw_feature_frame(load_tables(spark, data_dir)).write.mode("overwrite").parquet(raw_path)
-    assign_split(impute(spark.read.parquet(raw_path))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    raw = read_or_write(spark, path + "-raw", lambda: raw_feature_frame(load_tables(spark, data_dir)))
+    return read_or_write(spark, path, lambda: assign_split(impute(raw)))
 
 
 def fit_or_load(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
-    """The run's churn model for `data_dir`: loaded when this run already saved it, else fitted on the train split and saved."""
+    """The run's churn model for `data_dir`: loaded when this run already finished it, else fitted on the train split and saved."""
     path = model_path(spark, data_dir)
-    try:
+    # The card is written only after the model was saved whole, so it marks a finished model.
+    if is_complete(spark, path + "-card"):
         return PipelineModel.load(path), path
-    except Exception:
-        pass
     split = staged_features(spark, data_dir)
     model = fit_model(split.filter(F.col("split") == "train"))
     model.write().overwrite().save(path)
@@ -269,14 +263,8 @@ def scored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     every report, so the feature pipeline and the scoring pass run once.
     """
     model, path = fit_or_load(spark, data_dir)
-    scores = path + "-scores"
-    try:
-        return spark.read.parquet(scores)
-    except AnalysisException:
-        pass
     split = staged_features(spark, data_dir)
-    probability(model, with_weights(split, {})).drop("_w").write.mode("overwrite").parquet(scores)
-    return spark.read.parquet(scores)
+    return read_or_write(spark, path + "-scores", lambda: probability(model, with_weights(split, {})).drop("_w"))
 
 
 def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

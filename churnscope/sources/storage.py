@@ -14,7 +14,6 @@ import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 OUTPUT_SETTING = "churnscope.output.dir"
 
@@ -81,6 +80,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when `path` holds a finished write.
+
+    Spark's file committer writes the `_SUCCESS` marker only after the whole
+    job committed, so a folder left by a run that died part-way (or by an
+    executor lost during the commit) is never taken for a finished table.
+    """
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def read_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The finished parquet table at `path`, or `build()` written there first (replacing any unfinished attempt)."""
+    if not is_complete(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage table `name` derived from the tables in `data_dir`: built and written once per run, then read back.
 
@@ -90,13 +109,7 @@ def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], Da
     produce it, and each of them sees exactly the same rows.
     """
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    path = f"{run_dir(spark)}/stages/{name}-{key}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_or_write(spark, f"{run_dir(spark)}/stages/{name}-{key}", build)
 
 
 def write_summary(df: DataFrame, name: str, out_dir: str | None = None) -> str:
