@@ -24,7 +24,8 @@ DORMANCY_WINDOWS = (30, 60, 90, 120, 180, 270, 365)
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       ref_date: str = REFERENCE_DATE, window: int = DORMANCY_WINDOW) -> DataFrame:
     """Write the person feature table (one row per person) and return it as read back."""
-    return write_and_read(base.customer_features(load_tables(spark, data_dir), ref_date, window), "customer_features", out_dir)
+    features = base.customer_features(load_tables(spark, data_dir), ref_date, window)
+    return write_and_read(features, "customer_features", out_dir, data_dir)
 
 
 def spend_recency(t: MarketTables, ref_date: str = REFERENCE_DATE) -> DataFrame:

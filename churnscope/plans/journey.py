@@ -263,7 +263,7 @@ def order_wide_frame(t: MarketTables) -> DataFrame:
 
 def order_wide_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the line-grain wide table of delivered purchases and return it as read back."""
-    return write_and_read(order_wide_frame(load_tables(spark, data_dir)), "order_wide", out_dir)
+    return write_and_read(order_wide_frame(load_tables(spark, data_dir)), "order_wide", out_dir, data_dir)
 
 
 _FLAGS_CTE = """

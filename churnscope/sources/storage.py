@@ -64,8 +64,20 @@ def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None,
     return df.select(*columns) if columns else df
 
 
-def write_and_read(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write a stage table and return a DataFrame over the written files (cuts the lineage)."""
+def input_key(data_dir: str) -> str:
+    """Short stable key of an input folder, used to keep one run's outputs per input apart."""
+    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+
+
+def write_and_read(df: DataFrame, name: str, out_dir: str | None = None, data_dir: str | None = None) -> DataFrame:
+    """Write a stage table and return a DataFrame over the written files (cuts the lineage).
+
+    Without `out_dir` the table goes below this run's folder; `data_dir` then
+    keys the name, so tables derived from different inputs in one run never
+    replace each other.
+    """
+    if out_dir is None and data_dir is not None:
+        name = f"{name}-{input_key(data_dir)}"
     path = write_stage(df, name, out_dir)
     return df.sparkSession.read.parquet(path)
 
@@ -108,8 +120,7 @@ def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], Da
     the written table instead of re-running the joins and aggregations that
     produce it, and each of them sees exactly the same rows.
     """
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return read_or_write(spark, f"{run_dir(spark)}/stages/{name}-{key}", build)
+    return read_or_write(spark, f"{run_dir(spark)}/stages/{name}-{input_key(data_dir)}", build)
 
 
 def write_summary(df: DataFrame, name: str, out_dir: str | None = None) -> str:
