@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
-from churnscope.functions.columns import has_text, pct, squash_ws
+from churnscope.functions.columns import has_text, month_start, pct, squash_ws
 from churnscope.operators.ranks import running_totals
 from churnscope.sources.storage import run_dir
 from churnscope.sources.tables import load_tables
@@ -361,6 +361,41 @@ def pain_point_distribution(spark: SparkSession, data_dir: str, intense: float =
     return g.withColumn("pct", pct("n", F.sum("n").over(per_view)))
 
 
+# Script classes of a review text, checked in this order (first match wins), as Java regular expressions.
+SCRIPT_CLASSES = (
+    ("cjk", r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"),
+    ("cyrillic", r"\p{IsCyrillic}"),
+    ("arabic", r"\p{IsArabic}"),
+    ("other_script", r"[^\P{L}\p{IsLatin}]"),
+    ("latin", r"\p{IsLatin}"),
+)
+
+
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review month and script class: distinct review messages with text, their share of the month, emoji share.
+
+    A tracked input-quality figure beside the purity scan: a month whose
+    messages drift away from Latin script (or into symbols only) shows here
+    before it reaches the text models. One partial aggregation by (month,
+    class); texts without any letter are 'no_letters'.
+    """
+    r = distinct_reviews(spark, data_dir).filter(has_text("review_comment_message"))
+    msg = F.col("review_comment_message")
+    cls = None
+    for name, pattern in SCRIPT_CLASSES:
+        cls = F.when(msg.rlike(pattern), name) if cls is None else cls.when(msg.rlike(pattern), name)
+    g = r.select(
+        month_start("review_creation_date").alias("month"),
+        cls.otherwise("no_letters").alias("script"),
+        msg.rlike(r"\p{So}").alias("_emoji"),
+    ).groupBy("month", "script").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_texts"),
+        (F.avg(F.col("_emoji").cast("double")) * 100).alias("emoji_pct"),
+    )
+    # Bounded: at most six script classes per month.
+    return g.withColumn("pct_of_month", pct("n_texts", F.sum("n_texts").over(Window.partitionBy("month"))))
+
+
 def annotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pain points ranked by count with share, cumulative share, mean sentiment and one sample; then a total row.
 
@@ -476,3 +511,20 @@ SELECT review_id, order_id, review_score,
        substr(trim(regexp_replace(review_comment_message, '\\s+', ' ', 'g')), 1, 400) AS text
 FROM one WHERE rn = 1
 """
+
+REVIEW_LANGUAGE_MIX_SQL = _REV_CTE + """
+, c AS (
+  SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS month,
+         CASE WHEN regexp_matches(review_comment_message, '[\\p{Han}\\p{Hiragana}\\p{Katakana}\\p{Hangul}]') THEN 'cjk'
+              WHEN regexp_matches(review_comment_message, '\\p{Cyrillic}') THEN 'cyrillic'
+              WHEN regexp_matches(review_comment_message, '\\p{Arabic}') THEN 'arabic'
+              WHEN regexp_matches(review_comment_message, '[^\\P{L}\\p{Latin}]') THEN 'other_script'
+              WHEN regexp_matches(review_comment_message, '\\p{Latin}') THEN 'latin'
+              ELSE 'no_letters' END AS script,
+         regexp_matches(review_comment_message, '\\p{So}') AS emoji
+  FROM t WHERE has_t
+)
+SELECT month, script, count(*) AS n_texts, 100.0 * avg(CAST(emoji AS DOUBLE)) AS emoji_pct,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY month) AS pct_of_month
+FROM c GROUP BY 1, 2
+"""

@@ -168,3 +168,18 @@ def test_review_score_mean_uses_distinct_rows(spark, scratch):
     d = write_tables(spark, scratch, {"purchase_reviews": [review("r1", "o1", 5), review("r1", "o1", 5), review("r2", "o1", 2)]})
     r = base.order_reviews(load_tables(spark, d)).first()
     assert r["score"] == 3.5 and r["best_score"] == 5 and r["n_reviews"] == 2
+
+
+def test_review_script_classes(spark, scratch):
+    # Made-up messages, one per script class.
+    msgs = {"r1": "produto ótimo", "r2": "很好的产品", "r3": "хороший товар", "r4": "منتج جيد", "r5": "καλό προϊόν",
+            "r6": "👍👍 123", "r7": "bom 😀", "r8": "   "}
+    d = write_tables(spark, scratch, {
+        "purchases": [purchase(f"o{k}", f"c{k}") for k in msgs],
+        "shoppers": [shopper(f"c{k}", f"u{k}") for k in msgs],
+        "purchase_reviews": [review(k, f"o{k}", 3, message=m) for k, m in msgs.items()],
+    })
+    got = {r["script"]: r for r in text.review_language_mix(spark, d).collect()}
+    assert {k: r["n_texts"] for k, r in got.items()} == {"latin": 2, "cjk": 1, "cyrillic": 1, "arabic": 1, "other_script": 1, "no_letters": 1}
+    assert got["latin"]["emoji_pct"] == 50.0 and got["no_letters"]["emoji_pct"] == 100.0
+    assert abs(sum(r["pct_of_month"] for r in got.values()) - 100.0) < 1e-9
