@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -408,18 +409,27 @@ def watchlist_summary(spark: SparkSession, data_dir: str, k: int = 100, sample:
                     F.transform("_s", lambda x: x[ID]).alias("sample_ids"))
 
 
-def churn_cv_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Stratified k-fold cross-validated exact AUC of the churn classifier: one row per fold plus a summary row."""
+def churn_cv_auc(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7, parallelism: int | None = None) -> DataFrame:
+    """Stratified k-fold cross-validated exact AUC of the churn classifier: one row per fold plus a summary row.
+
+    The folds are fitted concurrently (`parallelism` driver threads, default
+    k), each submitting its own Spark jobs, so the cluster runs the small
+    per-round jobs of several boosted-tree fits side by side.
+    """
     f = class_positions(staged_features(spark, data_dir).drop("split"), seed)
     f = f.withColumn("fold", (F.pmod(F.col("_cpos"), F.lit(k)) + 1).cast("int")).drop("_h", "_pos", "_part", "_first", "_cn", "_cpos")
     f = f.persist()
-    parts = []
+
+    def fold_auc(i: int):
+        model = fit_model(f.filter(F.col("fold") != i))
+        held = probability(model, with_weights(f.filter(F.col("fold") == i), {}))
+        return exact_auc(held, "churn_prob", LABEL).select(
+            F.lit(i).alias("fold"), (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), F.col("auc").alias("fold_auc")
+        ).first()
+
     try:
-        for i in range(1, k + 1):
-            model = fit_model(f.filter(F.col("fold") != i))
-            held = probability(model, with_weights(f.filter(F.col("fold") == i), {}))
-            a = exact_auc(held, "churn_prob", LABEL).select(F.lit(i).alias("fold"), (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), F.col("auc").alias("fold_auc"))
-            parts.append(a.first())
+        with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+            parts = list(pool.map(fold_auc, range(1, k + 1)))
     finally:
         f.unpersist()
     aucs = [r["fold_auc"] for r in parts if r["fold_auc"] is not None]
@@ -440,11 +450,16 @@ def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     single = exact_auc(long, "v", LABEL, by="column_name").select(
         "column_name", F.greatest(F.col("auc"), F.lit(1.0) - F.col("auc")).alias("single_auc")
     )
-    out = []
-    for name, feats in (("model_with_suspects", FEATURES + SUSPECTS), ("model_without_suspects", FEATURES)):
+
+    def test_auc(named):
+        name, feats = named
         model = fit_model(split.filter(F.col("split") == "train"), feats)
         held = probability(model, with_weights(split.filter(F.col("split") == "test"), {}))
-        out.append((name, exact_auc(held, "churn_prob", LABEL).first()["auc"]))
+        return name, exact_auc(held, "churn_prob", LABEL).first()["auc"]
+
+    # The two fits are independent: run them side by side from two driver threads.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        out = list(pool.map(test_auc, (("model_with_suspects", FEATURES + SUSPECTS), ("model_without_suspects", FEATURES))))
     models = spark.createDataFrame(out, "column_name string, single_auc double")
     return single.unionByName(models).withColumn("alarm", F.col("single_auc") >= 0.99)
 
