@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from churnscope.plans import causal
+from churnscope.plans import causal, decisions, uplift
 
 OUTCOMES = ["Y_churn", "repeat", "high_satisfaction"]
 
@@ -91,3 +91,45 @@ def test_treatment_arms_and_propensity_range(frame):
     assert ((frame["propensity"] > 0) & (frame["propensity"] < 1)).all()
     # The logistic fit's score equations: mean propensity equals the treated share.
     assert frame["propensity"].mean() == pytest.approx(frame["T_late"].mean(), abs=1e-6)
+
+
+def test_scenario_and_strategy_roi_equal_pandas(spark, sf001, frame):
+    n = len(frame)
+    churn = frame["Y_churn"].astype(float).mean()
+    n_active = n * (1 - churn)
+    repeat_spend = frame.loc[frame["repeat"] == 1, "total_spent"].astype(float).mean()
+    got = {r["scenario"]: r for r in decisions.scenario_roi(spark, sf001).collect()}
+    assert set(got) == {s[0] for s in decisions.SCENARIOS}
+    for name, boost, cpc in decisions.SCENARIOS:
+        gmv = n_active * boost * decisions.ELASTICITY_PP / 100 * 12 * repeat_spend
+        cost = n_active * cpc
+        assert got[name]["incremental_gmv_12m"] == pytest.approx(gmv, rel=1e-9)
+        assert got[name]["cost"] == pytest.approx(cost, rel=1e-9)
+        assert got[name]["net_roi"] == (pytest.approx((gmv - cost) / cost, rel=1e-9) if cost > 0 else None)
+
+    pools = {
+        "late_rate > 0": frame["late_rate"] > 0,
+        "avg_review < 4": frame["avg_review"] < 4,
+        "late_rate > 0 OR avg_review < 4": (frame["late_rate"] > 0) | (frame["avg_review"] < 4),
+        "avg_review <= 2": frame["avg_review"] <= 2,
+    }
+    got = {r["strategy"]: r for r in decisions.strategy_roi(spark, sf001).collect()}
+    for name, rule, lift, cpc in decisions.STRATEGIES:
+        pool = int(pools[rule].sum())
+        gmv = pool * lift / 100 * repeat_spend
+        assert got[name]["target_customers"] == pool
+        assert got[name]["incremental_gmv"] == pytest.approx(gmv, rel=1e-9)
+        assert got[name]["net_roi"] == pytest.approx((gmv - pool * cpc) / (pool * cpc), rel=1e-9)
+
+
+def test_balance_arms_keeps_the_smaller_arm_and_an_exact_sample(spark, sf001):
+    m = uplift.uplift_matrix(spark, sf001).toPandas()
+    counts = m["T"].value_counts().to_dict()
+    small = min(counts, key=lambda a: (counts[a], a))
+    b = uplift.balance_arms(spark, sf001).toPandas()
+    got = b["T"].value_counts().to_dict()
+    assert got[small] == counts[small]
+    assert got[1 - small] == min(counts[1 - small], 3 * counts[small])
+    assert b["customer_unique_id"].is_unique
+    kept_small = set(b.loc[b["T"] == small, "customer_unique_id"])
+    assert kept_small == set(m.loc[m["T"] == small, "customer_unique_id"])
