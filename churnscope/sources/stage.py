@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.columns import pct
-from churnscope.sources.storage import write_stage
+from churnscope.sources.storage import input_key, stage_path, write_stage
 from churnscope.sources.tables import KEYS, SCHEMAS, TABLE_NAMES, read_table
 
 KEY_RULES = ("duplicate_order_id", "orphan_customer", "orphan_order", "orphan_product")
@@ -38,7 +38,10 @@ def _typed(col: str, raw_type: T.DataType, want: T.DataType) -> Column:
 
 def load_base_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every raw table as stored, cast it to the declared types (unparsable values become null) and write
-    one stage table per source; rows with a null or unparsable key go to a quarantine table instead."""
+    one typed table per source in a single pass, partitioned by `load_status`: 'stage' for usable rows and
+    'quarantine' for rows with a null or unparsable key. Counts come from the written files (the raw table is
+    scanned once), so rows_read = rows_written + rows_quarantined."""
+    folder = "typed" if out_dir is not None else f"typed-{input_key(data_dir)}"
     report = []
     for name in TABLE_NAMES:
         raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -53,9 +56,15 @@ def load_base_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
         for k in KEYS[name]:
             c = F.col(k).isNull()
             bad = c if bad is None else bad | c
-        stage = write_stage(typed.filter(~bad), f"stage/{name}", out_dir)
-        quarantine = write_stage(typed.filter(bad), f"quarantine/{name}", out_dir)
-        report.append((name, raw.count(), spark.read.parquet(stage).count(), spark.read.parquet(quarantine).count()))
+        path = stage_path(spark, f"{folder}/{name}", out_dir)
+        typed.withColumn("load_status", F.when(bad, F.lit("quarantine")).otherwise(F.lit("stage"))).write.mode(
+            "overwrite"
+        ).partitionBy("load_status").parquet(path)
+        written_schema = T.StructType(want.fields + [T.StructField("load_status", T.StringType())])
+        back = spark.read.schema(written_schema).parquet(path)  # declared schema: an empty table writes no files
+        counts = {r["load_status"]: int(r["count"]) for r in back.groupBy("load_status").count().collect()}
+        written, quarantined = counts.get("stage", 0), counts.get("quarantine", 0)
+        report.append((name, written + quarantined, written, quarantined))
     return spark.createDataFrame(report, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
 

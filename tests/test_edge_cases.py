@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.plans import base, cohorts, customers, delivery, journey, text
+from churnscope.sources import stage
 from churnscope.sources.tables import load_tables
 from fixtures import line, product, purchase, review, shopper, write_tables
 
@@ -183,3 +184,17 @@ def test_review_script_classes(spark, scratch):
     assert {k: r["n_texts"] for k, r in got.items()} == {"latin": 2, "cjk": 1, "cyrillic": 1, "arabic": 1, "other_script": 1, "no_letters": 1}
     assert got["latin"]["emoji_pct"] == 50.0 and got["no_letters"]["emoji_pct"] == 100.0
     assert abs(sum(r["pct_of_month"] for r in got.values()) - 100.0) < 1e-9
+
+
+def test_null_keys_go_to_quarantine_in_one_typed_table(spark, scratch):
+    d = write_tables(spark, scratch + "/in", {
+        "purchases": [purchase("o1", "c1"), purchase("o2", "c2")],
+        "shoppers": [shopper("c1", "u1"), shopper(None, "u2"), shopper("c3", "u3")],
+    })
+    out = scratch + "/out"
+    report = {r["table"]: r for r in stage.load_base_tables(spark, d, out_dir=out).collect()}
+    assert (report["shoppers"]["rows_read"], report["shoppers"]["rows_written"], report["shoppers"]["rows_quarantined"]) == (3, 2, 1)
+    assert report["purchases"]["rows_quarantined"] == 0
+    typed = spark.read.parquet(out + "/typed/shoppers")
+    assert sorted(r["customer_id"] for r in typed.filter("load_status = 'stage'").collect()) == ["c1", "c3"]
+    assert [r["customer_unique_id"] for r in typed.filter("load_status = 'quarantine'").collect()] == ["u2"]
