@@ -39,7 +39,8 @@ FEATURES = [
     "order_count", "total_spent", "avg_review", "late_rate", "avg_delay_days", "unique_categories",
     "high_satisfaction", "avg_installments", "credit_card_rate", "n_sellers", "avg_freight",
 ]
-SUSPECTS = ["days_since_last", "last_purchase_day"]
+# Columns that encode the label window (recency and the last purchase as epoch days): never features.
+SUSPECTS = ["days_since_last", "last_purchase"]
 THRESHOLDS = [round(0.30 + 0.05 * i, 2) for i in range(9)]
 # Risk tiers by churn probability: (name, order, lower bound exclusive, upper bound inclusive, intervention).
 TIERS = (
@@ -121,7 +122,7 @@ def impute(raw: DataFrame) -> DataFrame:
         "state_group",
         LABEL,
         "days_since_last",
-        F.floor(F.unix_micros(F.col("last_purchase").cast("timestamp")) / 86_400_000_000).cast("double").alias("last_purchase_day"),
+        F.floor(F.unix_micros(F.col("last_purchase").cast("timestamp")) / 86_400_000_000).cast("double").alias("last_purchase"),
         "first_purchase",
     )
 

@@ -317,8 +317,14 @@ def parse_answer(answer: Column) -> Column:
 
 
 def parse_answers(numbered: DataFrame, answers: DataFrame) -> DataFrame:
-    """One annotation row per selected review, joined by batch and position; missing answers give ERROR rows."""
-    items = answers.select("batch_id", F.posexplode_outer(parse_answer(F.col("answer"))).alias("_i", "_a")).select(
+    """One annotation row per selected review, joined by batch and position; missing answers give ERROR rows.
+
+    A batch answered more than once (two runs racing on the answer table) is
+    parsed once: its answer from the fewest attempts, then the smallest text.
+    """
+    attempts = F.coalesce(F.col("attempts"), F.lit(0)) if "attempts" in answers.columns else F.lit(0)
+    once = answers.groupBy("batch_id").agg(F.min_by("answer", F.struct(attempts, F.col("answer"))).alias("answer"))
+    items = once.select("batch_id", F.posexplode_outer(parse_answer(F.col("answer"))).alias("_i", "_a")).select(
         "batch_id", (F.col("_i") + 1).cast("int").alias("position"), "_a"
     )
     j = numbered.join(items, ["batch_id", "position"], "left")

@@ -174,3 +174,12 @@ def test_summary_theme_mix_and_strongest(spark, scratch):
     top = text.strongest_complaints(spark, d, k=5).collect()
     expected = sorted(valid, key=lambda r: (-r["sentiment"], r["review_id"], r["order_id"]))[:5]
     assert [r["review_id"] for r in top] == [r["review_id"] for r in expected]
+
+
+def test_a_batch_answered_twice_is_parsed_once(spark, scratch):
+    d = review_tables(spark, scratch)
+    numbered = text.numbered_reviews(spark, d)
+    answers = text.annotate_batches(spark, d, answers_dir=os.path.join(scratch, "a"), numbered=numbered)
+    doubled = answers.unionByName(answers.filter("batch_id = 1"))
+    rows = text.parse_answers(numbered, doubled).collect()
+    assert len(rows) == len(MESSAGES) and len({r["review_id"] for r in rows}) == len(MESSAGES)

@@ -33,6 +33,7 @@ def test_scores_ranks_and_tiers(spark, sf001):
 def test_leakage_audit_flags_the_label_source(spark, sf001):
     got = {r["column_name"]: r for r in scoring.label_leakage_audit(spark, sf001).collect()}
     assert got["days_since_last"]["alarm"]
+    assert set(scoring.FEATURES + ["last_purchase", "model_with_suspects", "model_without_suspects"]) <= set(got)
     assert got["model_with_suspects"]["single_auc"] > got["model_without_suspects"]["single_auc"]
 
 
