@@ -49,6 +49,10 @@ def test_psm_ate_weights(spark, sf001):
 def test_refuters(spark, sf001):
     assert causal.refute_placebo(spark, sf001, n_sims=8).first()["passed"]
     assert causal.refute_random_common_cause(spark, sf001, n_sims=4).first()["passed"]
+    sub = causal.refute_subset(spark, sf001, n_sims=4).first()
+    assert sub["original_ate"] == pytest.approx(causal.backdoor_linear_ate(spark, sf001).first()["ate"], abs=1e-12)
+    assert sub["relative_change"] == pytest.approx(abs(sub["subset_mean_ate"] - sub["original_ate"]) / abs(sub["original_ate"]))
+    assert sub["passed"] == (sub["relative_change"] < 0.2)
 
 
 def test_uplift_tables(spark, sf001):
