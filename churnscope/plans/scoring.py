@@ -515,19 +515,30 @@ def per_customer_top_drivers(spark: SparkSession, data_dir: str, k: int = 3) ->
     return g.select(ID, "churn_prob", *cols)
 
 
-def psi(ref: DataFrame, cur: DataFrame, col: str, buckets: int = 10) -> DataFrame:
-    """Population stability index of `col` between two frames over reference-decile buckets (one row)."""
-    qs = exact_quantiles(ref, col, [i / buckets for i in range(1, buckets)], [f"_q{i}" for i in range(1, buckets)])
-    edges = F.array(*[F.col(f"_q{i}") for i in range(1, buckets)])
-    bucket = F.size(F.filter(edges, lambda e: e < F.col(col).cast("double")))
-    both = ref.select(col, F.lit("ref").alias("_side")).unionByName(cur.select(col, F.lit("cur").alias("_side")))
-    b = both.crossJoin(F.broadcast(qs)).groupBy(bucket.alias("_b")).agg(
-        F.count_if(F.col("_side") == "ref").alias("_r"), F.count_if(F.col("_side") == "cur").alias("_c")
-    )
-    w = Window.partitionBy()  # at most `buckets` rows
+def psi(ref: DataFrame, cur: DataFrame, cols: list[str], buckets: int = 10) -> DataFrame:
+    """Population stability index of each column between two frames over reference-decile buckets: (feature, psi).
+
+    All columns share one grouped quantile ranking of the reference rows and
+    one aggregation over both frames (rows exploded to (feature, value, side)).
+    """
+
+    def long(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
+        return df.select(F.explode(pairs).alias("_r")).select("_r.*").withColumn("_side", F.lit(side))
+
+    ref_long = long(ref, "ref")
+    names = [f"_q{i}" for i in range(1, buckets)]
+    qs = exact_quantiles(ref_long, "v", [i / buckets for i in range(1, buckets)], names, by=["feature"])
+    edges = F.array(*[F.col(n) for n in names])
+    both = ref_long.unionByName(long(cur, "cur"))
+    # One row of edges per feature: a bounded frame.
+    b = both.join(F.broadcast(qs), "feature").groupBy(
+        "feature", F.size(F.filter(edges, lambda e: e < F.col("v"))).alias("_b")
+    ).agg(F.count_if(F.col("_side") == "ref").alias("_r"), F.count_if(F.col("_side") == "cur").alias("_c"))
+    w = Window.partitionBy("feature")  # at most `buckets` rows per feature
     pr = F.greatest(F.col("_r") / F.sum("_r").over(w), F.lit(1e-6))
     pc = F.greatest(F.col("_c") / F.sum("_c").over(w), F.lit(1e-6))
-    return b.select(((pc - pr) * F.log(pc / pr)).alias("_t")).agg(F.sum("_t").alias("psi"))
+    return b.select("feature", ((pc - pr) * F.log(pc / pr)).alias("_t")).groupBy("feature").agg(F.sum("_t").alias("psi"))
 
 
 def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.5, top_features: int = 3) -> DataFrame:
@@ -556,9 +567,11 @@ def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.
     model, _ = fit_or_load(spark, data_dir)
     imp = model.stages[-1].featureImportances.toArray()
     ranked = sorted(range(len(FEATURES)), key=lambda i: (-imp[i], FEATURES[i]))[:top_features]
-    for i in ranked:
-        v = psi(ref, cur, FEATURES[i]).first()["psi"]
-        rows.append((f"psi_{FEATURES[i]}", 0.0, v, v, bool(v is not None and v > 0.2)))
+    top = [FEATURES[i] for i in ranked]
+    shifts = {r["feature"]: r["psi"] for r in psi(ref, cur, top).collect()}  # one row per top feature
+    for c in top:
+        v = shifts.get(c)
+        rows.append((f"psi_{c}", 0.0, v, v, bool(v is not None and v > 0.2)))
     return spark.createDataFrame(rows, "metric string, reference double, current double, change double, alarm boolean")
 
 

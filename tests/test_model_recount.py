@@ -81,3 +81,18 @@ def test_attributions_equal_rescoring_with_the_median(spark, sf001):
         for r in rescored.collect():
             assert a[(r["customer_unique_id"], feature)] == pytest.approx(base[r["customer_unique_id"]] - r["churn_prob"], abs=1e-12)
     assert np.isfinite(list(a.values())).all()
+
+
+def test_psi_of_several_columns_equals_numpy(spark):
+    rng = np.random.default_rng(21)
+    ref = pd.DataFrame({"a": rng.normal(size=300), "b": rng.integers(0, 5, 300).astype(float)})
+    cur = pd.DataFrame({"a": rng.normal(0.5, 1.2, size=200), "b": rng.integers(0, 7, 200).astype(float)})
+    got = {r["feature"]: r["psi"] for r in scoring.psi(spark.createDataFrame(ref), spark.createDataFrame(cur), ["a", "b"]).collect()}
+    for c in ("a", "b"):
+        edges = np.quantile(ref[c], [i / 10 for i in range(1, 10)])
+        rb = np.array([(edges < v).sum() for v in ref[c]])
+        cb = np.array([(edges < v).sum() for v in cur[c]])
+        keys = sorted(set(rb) | set(cb))
+        pr = np.maximum(np.array([(rb == k).sum() for k in keys]) / len(rb), 1e-6)
+        pc = np.maximum(np.array([(cb == k).sum() for k in keys]) / len(cb), 1e-6)
+        assert got[c] == pytest.approx(float(((pc - pr) * np.log(pc / pr)).sum()), abs=1e-9)
