@@ -544,9 +544,9 @@ def psi(ref: DataFrame, cur: DataFrame, cols: list[str], buckets: int = 10) -> D
 def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.5, top_features: int = 3) -> DataFrame:
     """Reference period (earlier first purchases) vs new period (latest quarter of first purchases).
 
-    Reports recall at `threshold`, the churn base rate and the PSI of the top
-    model features, each with its alarm rule: recall below 0.85, base rate
-    moving more than 5 points, PSI above 0.2.
+    Reports recall at `threshold`, the churn base rate and the PSI of the churn
+    score and of the top model features, each with its alarm rule: recall below
+    0.85, base rate moving more than 5 points, PSI above 0.2.
     """
     s = assign_split(scored_frame(spark, data_dir).drop("split"), temporal=True)
     ref, cur = s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
@@ -568,8 +568,9 @@ def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.
     imp = model.stages[-1].featureImportances.toArray()
     ranked = sorted(range(len(FEATURES)), key=lambda i: (-imp[i], FEATURES[i]))[:top_features]
     top = [FEATURES[i] for i in ranked]
-    shifts = {r["feature"]: r["psi"] for r in psi(ref, cur, top).collect()}  # one row per top feature
-    for c in top:
+    # The score's own shift needs no label, so it still reads when the new period's labels cannot mature yet.
+    shifts = {r["feature"]: r["psi"] for r in psi(ref, cur, ["churn_prob"] + top).collect()}  # one row per column
+    for c in ["churn_prob"] + top:
         v = shifts.get(c)
         rows.append((f"psi_{c}", 0.0, v, v, bool(v is not None and v > 0.2)))
     return spark.createDataFrame(rows, "metric string, reference double, current double, change double, alarm boolean")
