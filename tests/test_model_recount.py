@@ -96,3 +96,14 @@ def test_psi_of_several_columns_equals_numpy(spark):
         pr = np.maximum(np.array([(rb == k).sum() for k in keys]) / len(rb), 1e-6)
         pc = np.maximum(np.array([(cb == k).sum() for k in keys]) / len(cb), 1e-6)
         assert got[c] == pytest.approx(float(((pc - pr) * np.log(pc / pr)).sum()), abs=1e-9)
+
+
+def test_drift_report_rows_and_alarm_rules(spark, sf001):
+    rows = {r["metric"]: r for r in scoring.churn_drift_report(spark, sf001).collect()}
+    assert {"recall", "base_rate_pct", "psi_churn_prob"} <= set(rows)
+    assert sum(k.startswith("psi_") for k in rows) == 4
+    for k, r in rows.items():
+        if k.startswith("psi_"):
+            assert r["current"] >= 0 and r["alarm"] == (r["current"] > 0.2)
+    b = rows["base_rate_pct"]
+    assert b["alarm"] == (abs(b["current"] - b["reference"]) > 5.0)
