@@ -4,10 +4,10 @@ All estimators run on the per-person causal base, written once per run (as is
 the fitted propensity), so every estimator of a run reads the same rows.
 Linear and logistic fits are aggregation passes (`operators.linear`);
 propensity matching is the distributed nearest-neighbour join
-(`operators.matching`). Refuters stack
-their simulations with a bounded literal range and fit all of them in one
-grouped aggregation. Random draws come from hashes of the person key and a
-seed, so they do not depend on partitioning.
+(`operators.matching`). Refuters stack their simulations with a bounded
+literal range and fit all of them in one grouped aggregation. Random draws
+come from hashes of the person key and a seed, so they do not depend on
+partitioning.
 """
 
 from __future__ import annotations
