@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnscope.functions.columns import pct, ratio
+from churnscope.functions.columns import calendar_days, pct, ratio
 from churnscope.operators.ranks import column_medians, exact_auc, exact_quantiles, roc_curve, running_totals
 from churnscope.plans import base
 from churnscope.plans.causal import with_state_group
@@ -42,6 +42,8 @@ FEATURES = [
 # Columns that encode the label window (recency and the last purchase as epoch days): never features.
 SUSPECTS = ["days_since_last", "last_purchase"]
 THRESHOLDS = [round(0.30 + 0.05 * i, 2) for i in range(9)]
+# Day zero for epoch-day columns; differences from it need no session time zone.
+EPOCH = "1970-01-01 00:00:00"
 # Risk tiers by churn probability: (name, order, lower bound exclusive, upper bound inclusive, intervention).
 TIERS = (
     ("low", 1, None, 0.5, "routine newsletter"),
@@ -122,7 +124,7 @@ def impute(raw: DataFrame) -> DataFrame:
         "state_group",
         LABEL,
         "days_since_last",
-        F.floor(F.unix_micros(F.col("last_purchase").cast("timestamp")) / 86_400_000_000).cast("double").alias("last_purchase"),
+        calendar_days(F.lit(EPOCH), "last_purchase").cast("double").alias("last_purchase"),  # epoch days
         "first_purchase",
     )
 
@@ -166,7 +168,7 @@ def class_positions(df: DataFrame, seed: int) -> DataFrame:
 def assign_split(df: DataFrame, test_share: float = 0.25, seed: int = 42, temporal: bool = False) -> DataFrame:
     """Add `split` ('train'/'test'): exact stratified shares, or the latest first purchases when temporal."""
     if temporal:
-        epoch = F.unix_micros(F.col("first_purchase").cast("timestamp")).cast("double")
+        epoch = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("first_purchase")).cast("double")
         cut = exact_quantiles(df.withColumn("_fp", epoch), "_fp", [1.0 - test_share], ["_cut"])
         return df.crossJoin(F.broadcast(cut)).withColumn(
             "split", F.when(epoch >= F.col("_cut"), "test").otherwise("train")
