@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe, language, packing, pii, quality, search, warc
+from churnscope.llm import bpe, language, lines, neardup, packing, pii, quality, search, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,6 +31,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.nearest_vectors(read(spark, data_dir, "embeddings"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return neardup.near_duplicates(read(spark, data_dir, "documents"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, encoded and decoded, as digests."""
     return bpe.token_digests(read(spark, data_dir, "documents"), tokenizer_path())
@@ -41,6 +46,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.span_report(read(spark, data_dir, "documents"))
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier place holds."""
+    return lines.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, with cutoffs proven on the labelled ones."""
     judged = quality.judged_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
