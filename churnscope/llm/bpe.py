@@ -23,6 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ CHUNKS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Words as byte-level tokenizers split them: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Chunks whose ids a task keeps at most; when full, it starts again.
-MEMORY = 300_000
+#: Chunks whose ids a task remembers: up to twice as many, of which the half not used lately is forgotten.
+MEMORY = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -156,27 +157,46 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")").split if names else lambda text: [text]
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = [i for word in WORDS.findall(chunk) for i in self.vocabulary.encode_word(word.encode("utf-8"))]
+        found = self.older.get(chunk)
+        if found is None:
+            ids = [i for word in WORDS.findall(chunk) for i in self.vocabulary.encode_word(word.encode("utf-8"))]
+            found = np.array(ids, dtype="<u4").tobytes()
         if len(self.known) >= MEMORY:
-            self.known.clear()
-        self.known[chunk] = found = np.array(ids, dtype="<u4").tobytes()
+            self.known, self.older = {}, self.known
+        self.known[chunk] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         out: list[bytes] = []
-        get = self.known.get
         for k, part in enumerate(self.split_special(text or "")):
             if k % 2:
                 out.append(np.array([self.vocabulary.special[part]], dtype="<u4").tobytes())
             else:
-                out += [get(chunk) or self._chunk(chunk) for chunk in CHUNKS.findall(part)]
+                out += [self.known.get(chunk) or self._chunk(chunk) for chunk in CHUNKS.findall(part)]
         return b"".join(out)
 
 
+class LibraryEncoder:
+    """The same ids from a compiled library, for jobs that need tokens rather than this encoder."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.library = tiktoken.Encoding(
+            "corpus", pat_str=WORDS.pattern, mergeable_ranks=vocabulary.id_of, special_tokens=vocabulary.special
+        )
+        self.own = TextEncoder(vocabulary)
+
+    def encode(self, text: str | None) -> bytes:
+        try:
+            return self.library.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # the library gives up on very long runs of white space
+            return self.own.encode(text)
+
+
 def read_tokenizer(path: str) -> str:
     """Content of a tokenizer file, read on the driver."""
     with open(path, encoding="utf-8") as file:
