@@ -17,6 +17,7 @@ the driver and sent to tasks as text (a few MB), so executors need no copy.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -33,7 +34,7 @@ CHUNKS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Chunks whose ids a task remembers: up to twice as many, of which the half not used lately is forgotten.
-MEMORY = 250_000
+MEMORY = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -71,10 +72,14 @@ class Vocabulary:
                 self.parts[whole], self.made_at[whole] = (left, right), k
                 reachable.add(whole)
 
-        # Tokens are stored reversed: the first match that ends at a place of the reversed word is the longest that starts there.
+        self.text_of = {i: self.bytes_of[i].decode("latin-1") for i in reachable}
+        self.token_of = {token: i for i, token in self.text_of.items()}
         self.matcher = ahocorasick.Automaton()
-        for i in reachable:
-            self.matcher.add_word(self.bytes_of[i][::-1].decode("latin-1"), i)
+        self.shorter: dict[int, int] = {}  # the longest other token that each token starts with
+        for token, i in self.token_of.items():
+            self.matcher.add_word(token, i)
+            prefixes = (self.token_of.get(token[:n]) for n in range(len(token) - 1, 0, -1))
+            self.shorter[i] = next((p for p in prefixes if p is not None), -1)
         self.matcher.make_automaton()
 
         size = max(self.bytes_of, default=-1) + 1
@@ -107,41 +112,36 @@ class Vocabulary:
     def fits(self, left: int, right: int) -> bool:
         """Whether `right` may follow `left` (an entry of the pair-compatibility table, filled on first use)."""
         pair = (left, right)
-        if pair not in self.compatible:
-            self.compatible[pair] = self._border_stays(left, right, float("inf"))
-        return self.compatible[pair]
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """Ids of one word."""
-        if word in self.id_of and self.id_of[word] in self.parts:
-            return [self.id_of[word]]
-        n = len(word)
-        starting: list[list[int]] = [[] for _ in range(n)]
-        for end, token in self.matcher.iter(word[::-1].decode("latin-1")):
-            starting[n - 1 - end].append(token)
+        known = self.compatible.get(pair)
+        if known is None:
+            known = self.compatible[pair] = self._border_stays(left, right, float("inf"))
+        return known
+
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one word, given as its UTF-8 bytes in Latin-1."""
+        if word in self.token_of:
+            return [self.token_of[word]]
         ids: list[int] = []
-        tries: list[int] = [0]
-        at, dead = 0, set()
-        while at < n:
-            options, k = starting[at], tries[-1]
-            while k < len(options):
-                token = options[k]
-                k += 1
-                if (at + len(self.bytes_of[token]), token) not in dead and (not ids or self.fits(ids[-1], token)):
-                    tries[-1] = k
-                    ids.append(token)
-                    tries.append(0)
-                    at += len(self.bytes_of[token])
-                    break
+        dead: set[int] = set()  # places that cannot be reached, or from which no token fits
+        at, token = 0, self._longest(word, 0)
+        while at < len(word):
+            while token >= 0 and (at + len(self.text_of[token]) in dead or ids and not self.fits(ids[-1], token)):
+                token = self.shorter[token]
+            if token >= 0:
+                ids.append(token)
+                at += len(self.text_of[token])
+                token = self._longest(word, at) if at < len(word) else -1
             else:
-                if not ids:
-                    raise ValueError("the vocabulary lacks single bytes of this text")
-                tries.pop()
+                dead.add(at)
                 last = ids.pop()
-                dead.add((at, last))
-                at -= len(self.bytes_of[last])
+                at -= len(self.text_of[last])
+                token = self.shorter[last]
         return ids
 
+    def _longest(self, word: str, at: int) -> int:
+        """The longest token that starts at a place; there is one, as every byte is a token."""
+        return next(self.matcher.iter_long(word, at))[1]
+
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; ids that the vocabulary lacks give nothing, broken UTF-8 gives U+FFFD."""
         ids = ids[ids < len(self.offsets) - 1].astype(np.int64)
@@ -164,8 +164,11 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> bytes:
         found = self.older.get(chunk)
         if found is None:
-            ids = [i for word in WORDS.findall(chunk) for i in self.vocabulary.encode_word(word.encode("utf-8"))]
-            found = np.array(ids, dtype="<u4").tobytes()
+            # Letters alone, with or without a space before them, are one word.
+            words = [chunk] if chunk.isalpha() or chunk[1:].isalpha() and chunk[0] == " " else WORDS.findall(chunk)
+            encode = self.vocabulary.encode_word
+            ids = [i for word in words for i in encode(word.encode().decode("latin-1"))]
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self.known) >= MEMORY:
             self.known, self.older = {}, self.known
         self.known[chunk] = found
