@@ -142,11 +142,11 @@ def remove_repeats(
     kept = docs.drop("removed_lines")
     own_hash = F.xxhash64(F.col(text))
     sketches = materialize(sketch(kept.select(F.col(key).alias("_id"), own_hash.alias("_hash"), F.col(text).alias("_text")), noise, passage))
-    runs = materialize(repeated_runs(sketches).select(F.col("_id").alias("_run_id"), F.col("_hash").alias("_run_hash"), "runs"))
+    runs = materialize(repeated_runs(sketches).select(F.col("_id").alias("_run_id"), F.col("_hash").alias("_run_hash"), F.col("runs").alias("_runs")))
     joined = kept.join(runs, F.col(key).eqNullSafe(F.col("_run_id")) & (own_hash == F.col("_run_hash")), "left")
     lines = F.split(F.col(text), "\n")
-    left = F.filter(lines, lambda line, k: ~F.exists("runs", lambda r: (r["start"] <= k) & (k < r["end"])))
-    changed = F.col("runs").isNotNull()
+    left = F.filter(lines, lambda line, k: ~F.exists("_runs", lambda r: (r["start"] <= k) & (k < r["end"])))
+    changed = F.col("_runs").isNotNull()
     return joined.withColumn(
         "removed_lines", F.when(changed, F.size(lines) - F.size(left)).otherwise(0)
     ).withColumn(text, F.when(changed, F.array_join(left, "\n")).otherwise(F.col(text))).select(*kept.columns, "removed_lines")

@@ -153,8 +153,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vec
     rows = rows.filter(F.col("_id").isNotNull() & usable(F.col("_vector")))
     queries = rows.filter("_query").groupBy("_id").agg(F.min("_vector").alias("_vector"))
     rows = rows.select("_id", "_vector")
-    length2 = F.aggregate("_vector", F.lit(0.0), lambda total, x: total + F.pow(F.floor(x * SCALE).cast("double"), F.lit(2.0)))
-    bound = int(rows.agg(F.max(length2)).first()[0] or 0) + 1  # no inner product is larger than the largest squared length
+    # No inner product is larger than the largest squared length; a component's floor is off by less than one.
+    length2 = F.aggregate("_vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) * SCALE + 1, F.lit(2.0)))
+    bound = int(rows.agg(F.max(length2)).first()[0] or 0) + 1
     rounds = max(1, math.ceil(math.log(2 * bound + 1, BINS) - 1e-9))
 
     schema = "query_id long, rank int, vec_id long, score long"
