@@ -25,7 +25,7 @@ def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
                       ref_date: str = REFERENCE_DATE, window: int = DORMANCY_WINDOW) -> DataFrame:
     """Write the person feature table (one row per person) and return it as read back."""
     features = base.customer_features(load_tables(spark, data_dir), ref_date, window)
-    return write_and_read(features, "customer_features", out_dir, data_dir)
+    return write_and_read(features, f"customer_features-{ref_date}-{window}d", out_dir, data_dir)
 
 
 def spend_recency(t: MarketTables, ref_date: str = REFERENCE_DATE) -> DataFrame:

@@ -16,13 +16,14 @@ from churnscope.operators.linear import logit
 from churnscope.plans import causal, cohorts, customers, journey
 from churnscope.plans.causal import staged_causal_frame
 
-# Counterfactual scenarios: (name, satisfaction lift in review points, one-off cost per active person).
+# Planning assumptions; pass others to the jobs below.
+# Scenarios: name, gain in mean review score, one-off cost per active person. The last one bundles the others.
 SCENARIOS = (
-    ("Status quo (baseline)", 0.0, 0.0),
-    ("Logistics improvement", 0.4, 10.0),
-    ("Customer service (24h response)", 0.2, 15.0),
-    ("Product listing QA", 0.3, 8.0),
-    ("Combined programme", 0.6, 25.0),
+    ("no change", 0.0, 0.0),
+    ("ship sooner", 0.5, 12.0),
+    ("answer complaints within a day", 0.25, 9.0),
+    ("truthful product pages", 0.35, 6.0),
+    ("all measures", 0.9, 22.0),
 )
 # Repeat-rate lift in percentage points per review point of satisfaction lift (the planning assumption).
 ELASTICITY_PP = 4.0
@@ -30,23 +31,23 @@ ELASTICITY_PP = 4.0
 # is the mean marginal effect of the satisfaction curve over this band.
 ELASTICITY_BAND = (1.0, 2.5)
 
-# Strategies: (name, target pool rule on the person table, repeat lift in points, cost per targeted person).
+# Strategies: name, which persons it addresses, gain in their repeat rate in points, cost per addressed person.
 STRATEGIES = (
-    ("Logistics / on-time delivery", "late_rate > 0", 12.5, 29.25),
-    ("Product listing QA", "avg_review < 4", 6.0, 19.33),
-    ("Combined programme", "late_rate > 0 OR avg_review < 4", 9.0, 17.26),
-    ("Customer service upgrade", "avg_review <= 2", 1.5, 41.0),
+    ("ship sooner to those served late", "late_rate > 0", 10.0, 20.0),
+    ("truthful product pages for the unconvinced", "avg_review < 4", 5.0, 12.0),
+    ("both of these", "late_rate > 0 OR avg_review < 4", 12.0, 28.0),
+    ("call back the disappointed", "avg_review <= 2", 3.0, 15.0),
 )
 
-# Benchmark ranges (percent). Funnel steps: minimum step conversion.
+# Least share of purchases (percent) that should pass each funnel step.
 FUNNEL_BENCHMARKS = (
-    ("N1->N2", "Approval rate", 99.0), ("N2->N3", "Shipment start rate", 95.0), ("N3->N4", "Delivery rate", 95.0),
-    ("N4->N5", "Review rate", 50.0), ("N5->N6", "Satisfaction rate (score >= 4)", 70.0), ("N6->N7", "Repurchase rate", 30.0),
+    ("N1->N2", "payment approved", 99.0), ("N2->N3", "handed to the carrier", 95.0), ("N3->N4", "arrived", 95.0),
+    ("N4->N5", "rated by the buyer", 50.0), ("N5->N6", "rated four or five", 70.0), ("N6->N7", "followed by another purchase", 30.0),
 )
-# Retention: minimum share of persons still active after the window (days).
+# Least share of persons (percent) still active after so many days.
 RETENTION_BENCHMARKS = ((30, 60.0), (90, 40.0), (180, 30.0), (365, 25.0))
-# Annual churn averages by business model.
-CHURN_BENCHMARKS = (("ecommerce_avg", 25.0), ("marketplace_avg", 40.0), ("subscription_avg", 5.0))
+# Usual yearly churn (percent) by kind of business.
+CHURN_BENCHMARKS = (("online shops", 25.0), ("marketplaces", 40.0), ("subscriptions", 5.0))
 
 
 def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,8 @@ def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("n_active", F.col("n") * (F.lit(1.0) - F.col("churn_rate")))
 
 
-def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP) -> DataFrame:
-    sc = spark.createDataFrame(list(SCENARIOS), "scenario string, sat_boost double, cost_per_customer double")
+def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=SCENARIOS) -> DataFrame:
+    sc = spark.createDataFrame(list(scenarios), "scenario string, sat_boost double, cost_per_customer double")
     b = baseline(spark, data_dir)
     lift = F.col("sat_boost") * F.lit(elasticity)
     new_buyers = F.col("n_active") * lift / 100.0
@@ -81,45 +82,32 @@ def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELAST
     )
 
 
-def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP) -> DataFrame:
+def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=SCENARIOS) -> DataFrame:
     """Counterfactual scenarios: satisfaction lift, repeat lift, 12-month incremental GMV, cost and net ROI."""
-    return scenario_frame(spark, data_dir, elasticity)
-
-
-def satisfaction_curve(spark: SparkSession, data_dir: str, points: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Grid of mean review 1..5 (`points` values) and repeat probability from a quadratic logit of repeat on it.
-
-    The logit is fitted by aggregation passes over the per-person causal base;
-    only its three coefficients reach the driver.
-    """
-    df, _ = staged_causal_frame(spark, data_dir)
-    d = df.select(
-        F.col("repeat"),
-        F.col("avg_review").cast("double").alias("sat"),
-        (F.col("avg_review") * F.col("avg_review")).cast("double").alias("sat_sq"),
-    )
-    b0, b1, b2 = (float(v) for v in logit(d, "repeat", ["sat", "sat_sq"]).coef)
-    grid = np.linspace(1.0, 5.0, points)
-    return grid, 1.0 / (1.0 + np.exp(-(b0 + b1 * grid + b2 * grid * grid)))
+    return scenario_frame(spark, data_dir, elasticity, scenarios)
 
 
 def satisfaction_marginal_effects(spark: SparkSession, data_dir: str, points: int = 50, band=ELASTICITY_BAND) -> DataFrame:
-    """Marginal effect of satisfaction on repeat between neighbouring grid points (percentage points per review point).
+    """Marginal effect of satisfaction on repeat (percentage points per review point) along the review scale.
 
-    One row per grid interval, flagged when it lies inside the elasticity band
-    and at the steepest interval.
+    A logit of repeat on the mean review and its square is fitted on the person
+    table, and its slope p(1 - p)(b1 + 2 b2 x) is taken at the middle of each of
+    `points` - 1 equal intervals from 1 to 5. One row per interval, flagged when
+    it lies inside the elasticity band and where the slope is steepest.
     """
-    grid, prob = satisfaction_curve(spark, data_dir, points)
-    marg = np.diff(prob) / np.diff(grid) * 100.0
-    peak = int(np.argmax(marg))
-    lo, hi = band
-    rows = [
-        (i, float(grid[i]), float(grid[i + 1]), float(prob[i]), float(prob[i + 1]), float(marg[i]),
-         bool(grid[i] >= lo - 1e-9 and grid[i + 1] <= hi + 1e-9), i == peak)
-        for i in range(len(marg))
-    ]
+    people, _ = staged_causal_frame(spark, data_dir)
+    review = F.col("avg_review").cast("double")
+    fitted = logit(people.select("repeat", review.alias("review"), (review * review).alias("squared")), "repeat", ["review", "squared"])
+    b0, b1, b2 = (float(v) for v in fitted.coef)
+    chance = lambda x: 1.0 / (1.0 + np.exp(-(b0 + b1 * x + b2 * x * x)))
+    edges = np.linspace(1.0, 5.0, points)
+    middle = (edges[:-1] + edges[1:]) / 2
+    slope = 100.0 * chance(middle) * (1.0 - chance(middle)) * (b1 + 2.0 * b2 * middle)
+    inside = (edges[:-1] >= band[0] - 1e-9) & (edges[1:] <= band[1] + 1e-9)
+    columns = (edges[:-1], edges[1:], chance(edges[:-1]), chance(edges[1:]), slope, inside, np.arange(points - 1) == slope.argmax())
     return spark.createDataFrame(
-        rows, "interval_idx int, sat_from double, sat_to double, prob_from double, prob_to double, marginal_pp double, "
+        [(k, *row) for k, row in enumerate(zip(*(c.tolist() for c in columns)))],
+        "interval_idx int, sat_from double, sat_to double, prob_from double, prob_to double, marginal_pp double, "
         "in_band boolean, is_peak boolean",
     )
 
@@ -152,14 +140,14 @@ def scenario_roi_range(spark: SparkSession, data_dir: str, band=ELASTICITY_BAND,
     )
 
 
-def strategy_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_roi(spark: SparkSession, data_dir: str, strategies=STRATEGIES) -> DataFrame:
     """Per strategy: target pool from the person table, cost, incremental GMV, net ROI, GMV/cost and new repeat buyers."""
     df, _ = staged_causal_frame(spark, data_dir)
     aggs = [F.avg(F.when(F.col("repeat") == 1, F.col("total_spent").cast("double"))).alias("_repeat_spend")]
-    aggs += [F.count_if(F.expr(rule)).alias(f"_pool{i}") for i, (_, rule, _, _) in enumerate(STRATEGIES)]
+    aggs += [F.count_if(F.expr(rule)).alias(f"_pool{i}") for i, (_, rule, _, _) in enumerate(strategies)]
     one = df.agg(*aggs)
     rows = []
-    for i, (name, rule, lift, cpc) in enumerate(STRATEGIES):
+    for i, (name, rule, lift, cpc) in enumerate(strategies):
         pool = F.col(f"_pool{i}").cast("bigint")
         gmv = pool * F.lit(lift / 100.0) * F.coalesce(F.col("_repeat_spend"), F.lit(0.0))
         cost = pool * F.lit(cpc)
@@ -175,11 +163,11 @@ def strategy_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def intervention_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost per person times pool size per single intervention, their sum, and the bundle against that sum."""
-    s = scenario_frame(spark, data_dir).filter(F.col("cost_per_customer") > 0)
-    singles = s.filter(~F.col("scenario").startswith("Combined"))
-    bundle = s.filter(F.col("scenario").startswith("Combined"))
+def intervention_cost_breakdown(spark: SparkSession, data_dir: str, scenarios=SCENARIOS) -> DataFrame:
+    """Cost per person times pool size per single intervention, their sum, and the bundle (the last scenario) against that sum."""
+    s = scenario_frame(spark, data_dir, scenarios=scenarios).filter(F.col("cost_per_customer") > 0)
+    singles = s.filter(F.col("scenario") != scenarios[-1][0])
+    bundle = s.filter(F.col("scenario") == scenarios[-1][0])
     parts = singles.agg(F.sum("cost").alias("_parts"), F.sum("cost_per_customer").alias("_cpc"), F.max("pool_size").alias("_pool"))
     rows = s.select(F.col("scenario").alias("item"), "cost_per_customer", "pool_size", F.col("cost").alias("total_cost"))
     total = parts.select(F.lit("sum_of_single_interventions").alias("item"), F.col("_cpc").alias("cost_per_customer"),

@@ -30,7 +30,7 @@ from churnscope.operators.ranks import column_medians, exact_auc, exact_quantile
 from churnscope.plans import base
 from churnscope.plans.causal import with_state_group
 from churnscope.plans.customers import payment_seller_frame, rfm_frame
-from churnscope.sources.storage import is_complete, read_or_write, run_dir
+from churnscope.sources.storage import input_key, is_complete, read_or_write, run_dir
 from churnscope.sources.tables import MarketTables, load_tables
 
 ID = "customer_unique_id"
@@ -157,6 +157,9 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ split and folds
 
 
+SPLIT_SEED = 42
+
+
 def class_positions(df: DataFrame, seed: int) -> DataFrame:
     """Add `_cpos` (0-based position within the label class in seeded-hash order) and `_cn` (class size)."""
     keyed = df.withColumn("_h", F.xxhash64(F.col(ID), F.lit(seed)))
@@ -165,10 +168,11 @@ def class_positions(df: DataFrame, seed: int) -> DataFrame:
     return ranked.join(F.broadcast(sizes), LABEL).withColumn("_cpos", F.col("_pos") - F.col("_first"))
 
 
-def assign_split(df: DataFrame, test_share: float = 0.25, seed: int = 42, temporal: bool = False) -> DataFrame:
+def assign_split(df: DataFrame, test_share: float = 0.25, seed: int = SPLIT_SEED, temporal: bool = False) -> DataFrame:
     """Add `split` ('train'/'test'): exact stratified shares, or the latest first purchases when temporal."""
     if temporal:
-        epoch = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("first_purchase")).cast("double")
+        # Whole days, so persons first seen on one date stay on one side.
+        epoch = F.datediff(F.to_date("first_purchase"), F.to_date(F.lit(EPOCH))).cast("double")
         cut = exact_quantiles(df.withColumn("_fp", epoch), "_fp", [1.0 - test_share], ["_cut"])
         return df.crossJoin(F.broadcast(cut)).withColumn(
             "split", F.when(epoch >= F.col("_cut"), "test").otherwise("train")
@@ -180,10 +184,12 @@ def assign_split(df: DataFrame, test_share: float = 0.25, seed: int = 42, tempor
     )
 
 
-def churn_train_test_split(spark: SparkSession, data_dir: str, temporal: bool = False, seed: int = 42) -> DataFrame:
+def churn_train_test_split(spark: SparkSession, data_dir: str, temporal: bool = False, seed: int = SPLIT_SEED) -> DataFrame:
     """Stratified 75/25 train/test assignment of persons (or temporal by first purchase)."""
-    f = feature_frame(load_tables(spark, data_dir))
-    return assign_split(f, seed=seed, temporal=temporal).select(ID, LABEL, "split")
+    staged = staged_features(spark, data_dir)
+    if not temporal and seed == SPLIT_SEED:
+        return staged.select(ID, LABEL, "split")
+    return assign_split(staged.drop("split"), seed=seed, temporal=temporal).select(ID, LABEL, "split")
 
 
 # ------------------------------------------------------------------ model
@@ -227,7 +233,7 @@ def probability(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str, tag: str = "churn_gbt") -> str:
-    key = hashlib.sha1(f"{data_dir}|{sorted(GBT_PARAMS.items())}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{input_key(spark, data_dir)}|{sorted(GBT_PARAMS.items())}".encode()).hexdigest()[:12]
     return f"{run_dir(spark)}/models/{tag}-{key}"
 
 
@@ -239,8 +245,7 @@ def staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     model fit, model card, scoring pass, folds and leakage audit all read the
     written table.
     """
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    path = f"{run_dir(spark)}/stages/churn_features-{key}"
+    path = f"{run_dir(spark)}/stages/churn_features-{input_key(spark, data_dir)}"
     if is_complete(spark, path):
         return spark.read.parquet(path)
     raw = read_or_write(spark, path + "-raw", lambda: raw_feature_frame(load_tables(spark, data_dir)))

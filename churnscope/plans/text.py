@@ -15,7 +15,6 @@ ERROR rows, so no review is ever dropped.
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -28,7 +27,7 @@ from pyspark.sql.window import Window
 
 from churnscope.functions.columns import has_text, month_start, pct, squash_ws
 from churnscope.operators.ranks import running_totals
-from churnscope.sources.storage import run_dir
+from churnscope.sources.storage import input_key, state_dir
 from churnscope.sources.tables import load_tables
 
 TEXT_CAP = 400
@@ -120,19 +119,20 @@ def cap(text: Column, n: int = TEXT_CAP) -> Column:
 
 
 def low_score_frame(spark: SparkSession, data_dir: str, max_score: int = 2) -> DataFrame:
+    """Low-score reviews with their whole message, white space squashed."""
     r = distinct_reviews(spark, data_dir).filter((F.col("review_score") <= max_score) & has_text("review_comment_message"))
     one = _one_per_key(r, ["review_id", "order_id"])
     title = cap(F.col("review_comment_title"))
     return one.select(
         "review_id", "order_id", "review_score",
         F.when(F.length(title) > 0, title).alias("title"),
-        cap(F.col("review_comment_message")).alias("text"),
+        squash_ws("review_comment_message").alias("text"),
     )
 
 
 def low_score_review_texts(spark: SparkSession, data_dir: str, max_score: int = 2) -> DataFrame:
     """Low-score reviews with a non-empty message, squashed and capped at 400 characters, one per (review, purchase)."""
-    return low_score_frame(spark, data_dir, max_score)
+    return low_score_frame(spark, data_dir, max_score).withColumn("text", cap(F.col("text")))
 
 
 def numbered_reviews(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -146,10 +146,10 @@ def numbered_reviews(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE)
 
 
 def batches_of(numbered: DataFrame) -> DataFrame:
-    """One prompt row per batch of numbered reviews."""
+    """One prompt row per batch of numbered reviews; a prompt quotes each text up to the cap."""
     # A batch holds at most BATCH_SIZE rows, so each collected list is bounded.
     g = numbered.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("position", "review_id", "text"))).alias("_rows"))
-    lines = F.transform("_rows", lambda x: F.concat(x["position"].cast("string"), F.lit(". "), x["text"]))
+    lines = F.transform("_rows", lambda x: F.concat(x["position"].cast("string"), F.lit(". "), cap(x["text"])))
     return g.select(
         "batch_id",
         F.size("_rows").alias("n_reviews"),
@@ -197,7 +197,7 @@ def lexicon_annotation(text: Column, score: Column) -> Column:
         subtype.otherwise(OTHER[1]).alias("subtype"),
         F.round(sentiment, 2).alias("sentiment"),
         summary.otherwise(OTHER[2]).alias("en_translation"),
-        phrase.otherwise(F.substring(text, 1, 40)).alias("key_phrase"),
+        phrase.alias("key_phrase"),
         fix.otherwise(OTHER[3]).alias("suggestion"),
     )
 
@@ -269,8 +269,7 @@ def annotate_batches(
     as the lexicon, is cheap and deterministic and annotates all remaining
     batches in one append, so the job count does not grow with the data.
     """
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    path = answers_dir or f"{run_dir(spark)}/stages/review_answers-{key}"
+    path = answers_dir or f"{state_dir(spark)}/review_answers-{input_key(spark, data_dir)}"
     wave = wave or getattr(annotator, "wave", None)
     numbered = numbered if numbered is not None else numbered_reviews(spark, data_dir)
     batches = batches_of(numbered)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.columns import pct
-from churnscope.sources.storage import input_key, stage_path, write_stage
+from churnscope.sources.storage import input_key, write_stage
 from churnscope.sources.tables import KEYS, SCHEMAS, TABLE_NAMES, read_table
 
 KEY_RULES = ("duplicate_order_id", "orphan_customer", "orphan_order", "orphan_product")
@@ -37,34 +37,34 @@ def _typed(col: str, raw_type: T.DataType, want: T.DataType) -> Column:
 
 
 def load_base_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read every raw table as stored, cast it to the declared types (unparsable values become null) and write
-    one typed table per source in a single pass, partitioned by `load_status`: 'stage' for usable rows and
-    'quarantine' for rows with a null or unparsable key. Counts come from the written files (the raw table is
-    scanned once), so rows_read = rows_written + rows_quarantined."""
-    folder = "typed" if out_dir is not None else f"typed-{input_key(data_dir)}"
+    """Read every raw table as stored, cast it to the declared types and write one stage table per source.
+
+    Values that cannot be parsed become null. Rows whose key is null after that
+    go to a quarantine table of their own, so a stage table holds usable rows
+    only. Tables lie in `typed/<name>` and `quarantine/<name>` and are replaced
+    when the job runs again. Counts come from the written tables, so rows_read
+    = rows_written + rows_quarantined.
+    """
+    suffix = "" if out_dir is not None else f"-{input_key(spark, data_dir)}"
     report = []
     for name in TABLE_NAMES:
         raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
         want = _declared(name)
         have = {f.name: f.dataType for f in raw.schema.fields}
-        cols = [
-            (_typed(f.name, have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in want.fields
-        ]
-        typed = raw.select(*cols)
-        bad = None
-        for k in KEYS[name]:
-            c = F.col(k).isNull()
-            bad = c if bad is None else bad | c
-        path = stage_path(spark, f"{folder}/{name}", out_dir)
-        typed.withColumn("load_status", F.when(bad, F.lit("quarantine")).otherwise(F.lit("stage"))).write.mode(
-            "overwrite"
-        ).partitionBy("load_status").parquet(path)
-        written_schema = T.StructType(want.fields + [T.StructField("load_status", T.StringType())])
-        back = spark.read.schema(written_schema).parquet(path)  # declared schema: an empty table writes no files
-        counts = {r["load_status"]: int(r["count"]) for r in back.groupBy("load_status").count().collect()}
-        written, quarantined = counts.get("stage", 0), counts.get("quarantine", 0)
-        report.append((name, written + quarantined, written, quarantined))
+        typed = raw.select(
+            *[
+                (_typed(f.name, have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in want.fields
+            ]
+        )
+        no_key = F.lit(False)
+        for key in KEYS[name]:
+            no_key = no_key | F.col(key).isNull()
+        counts = []
+        for folder, rows in (("typed", typed.filter(~no_key)), ("quarantine", typed.filter(no_key))):
+            path = write_stage(rows, f"{folder}{suffix}/{name}", out_dir)
+            counts.append(spark.read.schema(want).parquet(path).count())
+        report.append((name, sum(counts), *counts))
     return spark.createDataFrame(report, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
 

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "churnscope.output.dir"
+#: Options of formats that do not carry column names by themselves.
+HEADER = {"csv": {"header": "true"}}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -46,6 +48,17 @@ def run_dir(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/run-{spark.sparkContext.applicationId}"
 
 
+def state_dir(spark: SparkSession) -> str:
+    """Base folder of what a later application goes on with: finished answers, stream checkpoints.
+
+    With `churnscope.output.dir` set this folder is the same in every
+    application; without it there is no lasting place, and the run's own folder
+    is used.
+    """
+    base = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{base.rstrip('/')}/state" if base else f"{run_dir(spark)}/state"
+
+
 def stage_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Path of stage table `name` below `out_dir` (or this run's folder)."""
     return f"{(out_dir or run_dir(spark)).rstrip('/')}/{name}"
@@ -54,19 +67,30 @@ def stage_path(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 def write_stage(df: DataFrame, name: str, out_dir: str | None = None, fmt: str = "parquet") -> str:
     """Write `df` as stage table `name` (overwrite) and return its path."""
     path = stage_path(df.sparkSession, name, out_dir)
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).options(**HEADER.get(fmt, {})).save(path)
     return path
 
 
 def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a stage table back; `columns` prunes the scan."""
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.format(fmt).options(**HEADER.get(fmt, {})).load(path)
     return df.select(*columns) if columns else df
 
 
-def input_key(data_dir: str) -> str:
-    """Short stable key of an input folder, used to keep one run's outputs per input apart."""
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+def input_key(spark: SparkSession, data_dir: str) -> str:
+    """Short key of an input folder and its present files, so that outputs of older files are not taken for current ones.
+
+    Looks at the size, number of files and last change of every table, not at
+    their content. A folder that cannot be listed is keyed by its name.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [data_dir]
+    if files.exists(folder):
+        for table in files.listStatus(folder):
+            size = files.getContentSummary(table.getPath())
+            parts.append(f"{table.getPath().getName()} {size.getLength()} {size.getFileCount()} {table.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:12]
 
 
 def write_and_read(df: DataFrame, name: str, out_dir: str | None = None, data_dir: str | None = None) -> DataFrame:
@@ -77,7 +101,7 @@ def write_and_read(df: DataFrame, name: str, out_dir: str | None = None, data_di
     replace each other.
     """
     if out_dir is None and data_dir is not None:
-        name = f"{name}-{input_key(data_dir)}"
+        name = f"{name}-{input_key(df.sparkSession, data_dir)}"
     path = write_stage(df, name, out_dir)
     return df.sparkSession.read.parquet(path)
 
@@ -120,7 +144,7 @@ def staged(spark: SparkSession, name: str, data_dir: str, build: Callable[[], Da
     the written table instead of re-running the joins and aggregations that
     produce it, and each of them sees exactly the same rows.
     """
-    return read_or_write(spark, f"{run_dir(spark)}/stages/{name}-{input_key(data_dir)}", build)
+    return read_or_write(spark, f"{run_dir(spark)}/stages/{name}-{input_key(spark, data_dir)}", build)
 
 
 def write_summary(df: DataFrame, name: str, out_dir: str | None = None) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import month_start
-from churnscope.sources.storage import run_dir
+from churnscope.sources.storage import state_dir
 from churnscope.sources.tables import SCHEMAS
 
 
@@ -30,7 +30,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def purchase_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def purchase_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 64) -> DataFrame:
     """The purchases table of `data_dir` as a stream, in file order."""
     path = f"{data_dir.rstrip('/')}/purchases.parquet"
     reader = spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_trigger)
@@ -71,7 +71,7 @@ def run_status_month_counts(spark: SparkSession, data_dir: str, table: str, chec
 def stream_purchase_status_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming count of purchases per purchase month and status, tolerant of late and repeated arrivals."""
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = out_dir or f"{run_dir(spark)}/stream/purchase_status_monthly-{key}"
+    root = out_dir or f"{state_dir(spark)}/stream/purchase_status_monthly-{key}"
     return run_status_month_counts(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
 
 

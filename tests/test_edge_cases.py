@@ -186,7 +186,7 @@ def test_review_script_classes(spark, scratch):
     assert abs(sum(r["pct_of_month"] for r in got.values()) - 100.0) < 1e-9
 
 
-def test_null_keys_go_to_quarantine_in_one_typed_table(spark, scratch):
+def test_null_keys_go_to_a_quarantine_table(spark, scratch):
     d = write_tables(spark, scratch + "/in", {
         "purchases": [purchase("o1", "c1"), purchase("o2", "c2")],
         "shoppers": [shopper("c1", "u1"), shopper(None, "u2"), shopper("c3", "u3")],
@@ -195,6 +195,5 @@ def test_null_keys_go_to_quarantine_in_one_typed_table(spark, scratch):
     report = {r["table"]: r for r in stage.load_base_tables(spark, d, out_dir=out).collect()}
     assert (report["shoppers"]["rows_read"], report["shoppers"]["rows_written"], report["shoppers"]["rows_quarantined"]) == (3, 2, 1)
     assert report["purchases"]["rows_quarantined"] == 0
-    typed = spark.read.parquet(out + "/typed/shoppers")
-    assert sorted(r["customer_id"] for r in typed.filter("load_status = 'stage'").collect()) == ["c1", "c3"]
-    assert [r["customer_unique_id"] for r in typed.filter("load_status = 'quarantine'").collect()] == ["u2"]
+    assert sorted(r["customer_id"] for r in spark.read.parquet(out + "/typed/shoppers").collect()) == ["c1", "c3"]
+    assert [r["customer_unique_id"] for r in spark.read.parquet(out + "/quarantine/shoppers").collect()] == ["u2"]
