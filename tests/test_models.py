@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,8 +117,13 @@ def test_roi_range_uses_the_fitted_band_elasticity(spark, sf001):
 
     m = decisions.satisfaction_marginal_effects(spark, sf001).orderBy("interval_idx").collect()
     assert len(m) == 49 and m[0]["sat_from"] == 1.0 and m[-1]["sat_to"] == pytest.approx(5.0)
+    start = np.array([r["sat_from"] for r in m])
+    chances = np.array([r["prob_from"] for r in m])
+    curve = np.polyfit(start, np.log(chances / (1 - chances)), 2)  # the log odds are a quadratic, so this gives it back
     for r in m:
-        assert r["marginal_pp"] == pytest.approx((r["prob_to"] - r["prob_from"]) / (r["sat_to"] - r["sat_from"]) * 100, rel=1e-9)
+        middle = (r["sat_from"] + r["sat_to"]) / 2
+        chance = 1 / (1 + np.exp(-np.polyval(curve, middle)))
+        assert r["marginal_pp"] == pytest.approx(100 * chance * (1 - chance) * np.polyval(np.polyder(curve), middle), rel=1e-6)
     band = [r["marginal_pp"] for r in m if r["in_band"]]
     assert len(band) == 18 and all(r["sat_to"] <= 2.5 + 1e-9 for r in m if r["in_band"])
     assert sum(r["is_peak"] for r in m) == 1
