@@ -64,6 +64,20 @@ def running_totals(
     return out.drop("_off_n", *[f"_off_{c}" for c in sums])
 
 
+def with_group_figures(ranked: DataFrame, keys: Sequence[str], before: Column, count: Column) -> DataFrame:
+    """Add `_g0`, the smallest `before` of each group, and `_n`, its sum of `count`, to rows ranked by group first.
+
+    A group lies in neighbouring partitions of the ranking. Its figures are
+    taken per (partition, group), put together over these few rows and joined
+    back on both, so a group holding most rows stays as split as the ranking
+    left it. Rows of a null group are dropped.
+    """
+    parts = ranked.groupBy(PART, *keys).agg(F.min(before).alias("_g0"), F.sum(count).alias("_n"))
+    group = Window.partitionBy(*keys)  # at most one row per partition of the ranking
+    figures = parts.select(PART, *keys, F.min("_g0").over(group).alias("_g0"), F.sum("_n").over(group).alias("_n"))
+    return ranked.join(figures, [PART, *keys])
+
+
 def exact_quantiles(
     df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -89,9 +103,7 @@ def exact_quantiles(
     ranked = running_totals(collapsed, keys + ["_v"], ["_c"])
     before = F.col("cum__c") - F.col("_c")  # global 0-based position of the first copy of this value
     if keys:
-        per = ranked.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(before).alias("_g0"))
-        # A hot group is one key on the large side of this join; AQE splits it when skewed.
-        j = ranked.join(per, keys)
+        j = with_group_figures(ranked, keys, before, F.col("_c"))
         start, end = before - F.col("_g0"), F.col("cum__c") - F.col("_g0")
     else:
         j = ranked.crossJoin(F.broadcast(ranked.agg(F.sum("_c").alias("_n"))))
@@ -163,9 +175,8 @@ def exact_auc(df: DataFrame, score: str, label: str, by: str | None = None) -> D
     ranked = running_totals(collapsed, keys + ["_s"], ["_neg_n"])
     before = F.col("cum__neg_n") - F.col("_neg_n")
     if by:
-        start = ranked.groupBy(by).agg(F.min(before).alias("_start"))
-        ranked = ranked.join(start, by)
-        before = before - F.col("_start")
+        ranked = with_group_figures(ranked, keys, before, F.col("_neg_n"))
+        before = before - F.col("_g0")
     agg = (ranked.groupBy(by) if by else ranked).agg(
         F.sum("_pos_n").cast("bigint").alias("n_pos"),
         F.sum("_neg_n").cast("bigint").alias("n_neg"),

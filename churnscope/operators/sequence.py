@@ -6,7 +6,7 @@ rows are ranked globally by (group, order) with the range-partitioned ranking
 (which splits a large group across partitions), the next row of every row is
 found by an equi-join on position + 1 (positions are unique, so this join has
 no skewed key), and the index within the group is the position minus the
-group's first position (a per-group minimum, aggregated map-side).
+group's first position, which reaches the rows without gathering the group.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.operators.ranks import POS, running_totals
+from churnscope.operators.ranks import PART, POS, running_totals, with_group_figures
 
 
 def with_next_in_group(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str], idx: str = "idx") -> DataFrame:
@@ -24,16 +24,15 @@ def with_next_in_group(df: DataFrame, group: str, order: Sequence[str], carry: S
 
     The next row's columns are null on the last row of each group.
     """
-    ranked = running_totals(df, [group, *order]).drop("_part")
+    ranked = running_totals(df, [group, *order])
     nxt = ranked.select(
         (F.col(POS) - 1).alias(POS), F.col(group).alias("_next_group"), *[F.col(c).alias(f"next_{c}") for c in carry]
     )
-    start = ranked.groupBy(group).agg(F.min(POS).alias("_start"))
     same = F.col("_next_group") == F.col(group)
-    out = ranked.join(nxt, POS, "left").join(start, group)
+    out = with_group_figures(ranked, [group], F.col(POS), F.lit(1)).join(nxt, POS, "left")
     out = out.select(
-        *[F.col(c) for c in ranked.columns if c != POS],
-        (F.col(POS) - F.col("_start") + 1).cast("int").alias(idx),
+        *[F.col(c) for c in ranked.columns if c not in (POS, PART)],
+        (F.col(POS) - F.col("_g0") + 1).cast("int").alias(idx),
         *[F.when(same, F.col(f"next_{c}")).alias(f"next_{c}") for c in carry],
     )
     return out

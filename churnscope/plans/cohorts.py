@@ -81,15 +81,16 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str, max_offset: int
 
 
 def first_two(t: MarketTables) -> DataFrame:
-    """Per person: first and second delivered purchase (by timestamp, order_id); second is null for one-time buyers."""
+    """Per person: first and second delivered purchase (by timestamp, order_id); second is null for one-time buyers.
+
+    First purchases are taken out by a join on the purchase itself, and the
+    second is the first of the rest, so no join gathers a person's purchases.
+    """
     p = base.person_purchases(t).select("customer_unique_id", F.struct("ts", "order_id").alias("k"))
-    first = p.groupBy("customer_unique_id").agg(F.min("k").alias("first"))
-    second = (
-        p.join(first, "customer_unique_id")
-        .groupBy("customer_unique_id")
-        .agg(F.first("first").alias("first"), F.min(F.when(F.col("k") > F.col("first"), F.col("k"))).alias("second"))
-    )
-    return second
+    first = p.groupBy("customer_unique_id").agg(F.min("k").alias("k"))
+    rest = p.join(first, ["customer_unique_id", "k"], "left_anti")
+    second = rest.groupBy("customer_unique_id").agg(F.min("k").alias("second"))
+    return first.withColumnRenamed("k", "first").join(second, "customer_unique_id", "left")
 
 
 def repurchase_window_curve(spark: SparkSession, data_dir: str, windows=REPURCHASE_WINDOWS) -> DataFrame:

@@ -6,11 +6,10 @@ same person buys again later. A purchase *reaches* node k only when it passed
 every node up to k (strict funnel).
 
 Reviews are collapsed to one row per purchase before they meet purchases, so a
-purchase with two reviews is counted once. The "later purchase" test compares
-each purchase with the person's latest (timestamp, order_id): a per-person max
-is a partial aggregation (map-side combine), so a person with a huge number of
-purchases never lands whole in one task; the join back is a skew-handled
-sort-merge join under AQE.
+purchase with two reviews is counted once. A purchase has a later one unless it
+is the person's latest by (timestamp, order_id). The latest ones come from a
+partial aggregation and are marked by a join on the purchase itself, so a person
+with a huge number of purchases never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -29,13 +28,12 @@ N_NODES = 7
 
 def funnel_flags_frame(t: MarketTables) -> DataFrame:
     """Per purchase: node flags n1..n7 and strict reach flags reach_2..reach_7 (0/1 ints)."""
-    p = purchases_with_person(t)
+    p = purchases_with_person(t).withColumn("_key", F.struct("order_purchase_timestamp", "order_id"))
     best = order_reviews(t).select("order_id", "best_score")
-    key = F.struct("order_purchase_timestamp", "order_id")
-    latest = p.groupBy("customer_unique_id").agg(F.max(key).alias("_latest"))
+    latest = p.groupBy("customer_unique_id").agg(F.max("_key").alias("_key")).withColumn("_is_latest", F.lit(True))
     f = (
         p.join(best, "order_id", "left")
-        .join(latest, "customer_unique_id", "inner")
+        .join(latest, ["customer_unique_id", "_key"], "left")
         .select(
             "order_id",
             "customer_unique_id",
@@ -48,7 +46,7 @@ def funnel_flags_frame(t: MarketTables) -> DataFrame:
             .cast("int")
             .alias("n5"),
             F.coalesce(F.col("best_score") >= 4, F.lit(False)).cast("int").alias("n6"),
-            (key < F.col("_latest")).cast("int").alias("n7"),
+            (F.col("_is_latest").isNull() & F.col("customer_unique_id").isNotNull()).cast("int").alias("n7"),
         )
     )
     reach = F.col("n1")
