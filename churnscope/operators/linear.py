@@ -10,54 +10,22 @@ aggregation pass for the information matrix.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- distributions
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbeta) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbeta) * _betacf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta I_x(a, b), from the statistics library that Spark ships."""
+    jvm = SparkSession.active().sparkContext._jvm
+    return float(jvm.org.apache.commons.math3.special.Beta.regularizedBeta(float(x), float(a), float(b)))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -195,15 +163,18 @@ class LogitFit:
     p: np.ndarray
     n: int
     iterations: int
+    converged: bool
 
 
-def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_iter: int = 40, tol: float = 1e-10) -> LogitFit:
+def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_iter: int = 100, tol: float = 1e-10) -> LogitFit:
     """Unpenalised maximum-likelihood logistic regression.
 
     The fit is Spark ML's iteratively reweighted least squares
     (`GeneralizedLinearRegression`, binomial family, logit link), which runs the
     iterations as JVM aggregations; standard errors come from one more
     aggregation of the observed information X'WX at the fitted coefficients.
+    A fit that still moves after `max_iter` iterations, as when a column parts
+    the two outcomes, is returned with `converged` false and a warning.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
@@ -235,12 +206,15 @@ def logit(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, max_
         iterations = int(model.summary.numIterations) if model.hasSummary else 0
     finally:
         d.unpersist()
+    converged = iterations < max_iter
+    if not converged:
+        warnings.warn(f"logistic regression of {y} did not converge in {max_iter} iterations", RuntimeWarning, stacklevel=2)
     cov = _inv(info)
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     with np.errstate(divide="ignore", invalid="ignore"):
         z = beta / se
     pv = np.array([normal_two_sided_p(float(v)) if math.isfinite(v) else float("nan") for v in z])
-    return LogitFit(["intercept" if t == "_one" else t for t in names], beta, se, z, pv, n, iterations)
+    return LogitFit(["intercept" if t == "_one" else t for t in names], beta, se, z, pv, n, iterations, converged)
 
 
 def logistic_of(names: Sequence[str], coefs: Sequence[float]) -> Column:

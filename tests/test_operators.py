@@ -197,7 +197,16 @@ def test_iv_2sls_matches_numpy(spark):
     assert np.allclose(fit.robust_se, np.sqrt(np.diag(cov)), rtol=1e-6)
 
 
-def test_distribution_tails():
+def test_logit_says_when_it_has_not_converged(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=200)
+    df = spark.createDataFrame([(float(a), float(a + e > 0)) for a, e in zip(x, rng.normal(size=200))], "x double, y double")
+    assert linear.logit(df, "y", ["x"]).converged
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        assert not linear.logit(df, "y", ["x"], max_iter=1).converged
+
+
+def test_distribution_tails(spark):
     assert linear.t_two_sided_p(2.0, 10) == pytest.approx(0.0733880347707, abs=1e-9)
     assert linear.f_upper_p(3.0, 2, 20) == pytest.approx(1.3 ** -10, abs=1e-12)  # closed form for d1 = 2
     assert linear.normal_two_sided_p(1.96) == pytest.approx(0.0499957902, abs=1e-9)
