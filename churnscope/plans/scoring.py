@@ -39,6 +39,7 @@ FEATURES = [
     "order_count", "total_spent", "avg_review", "late_rate", "avg_delay_days", "unique_categories",
     "high_satisfaction", "avg_installments", "credit_card_rate", "n_sellers", "avg_freight",
 ]
+DRIVERS = [*FEATURES, "state_group"]
 # Columns that encode the label window (recency and the last purchase as epoch days): never features.
 SUSPECTS = ["days_since_last", "last_purchase"]
 THRESHOLDS = [round(0.30 + 0.05 * i, 2) for i in range(9)]
@@ -475,29 +476,29 @@ def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ explanations
 
 
-def attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (person, feature): churn probability minus the probability with that feature set to its median.
+def driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (person, feature): churn probability minus the one with a typical value in the feature's place.
 
-    All substitutions are scored in one pass over persons x features rows.
+    Typical is the median, for the state group the most frequent one. All
+    substitutions are scored in one pass over persons x features rows.
     """
     model, _ = fit_or_load(spark, data_dir)
-    s = scored_frame(spark, data_dir).select(ID, LABEL, "split", "state_group", *FEATURES, "churn_prob")
-    meds = column_medians(s, FEATURES)
-    base_rows = s.withColumnRenamed("churn_prob", "_p").crossJoin(F.broadcast(meds))
-    variants = base_rows.select("*", F.explode(F.array(*[F.lit(c) for c in FEATURES])).alias("feature"))
-    for c in FEATURES:
-        variants = variants.withColumn(c, F.when(F.col("feature") == c, F.col(f"_med_{c}")).otherwise(F.col(c).cast("double")))
-    scored = probability(model, with_weights(variants, {}))
-    return scored.select(ID, "feature", (F.col("_p") - F.col("churn_prob")).alias("effect"), F.col("_p").alias("churn_prob"))
+    s = scored_frame(spark, data_dir)
+    typical = column_medians(s, FEATURES).crossJoin(s.agg(F.mode("state_group", deterministic=True).alias("_med_state_group")))
+    rows = s.select(ID, *DRIVERS, F.col("churn_prob").alias("_p")).crossJoin(F.broadcast(typical))  # one row
+    variants = rows.withColumn("feature", F.explode(F.array(*[F.lit(c) for c in DRIVERS]))).withColumns(
+        {c: F.when(F.col("feature") == c, F.col(f"_med_{c}")).otherwise(F.col(c)) for c in DRIVERS}
+    )
+    return probability(model, variants).select(ID, "feature", (F.col("_p") - F.col("churn_prob")).alias("effect"), F.col("_p").alias("churn_prob"))
 
 
 def churn_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global churn drivers: mean absolute per-person attribution per feature, beside the trees' split importance."""
-    a = attributions(spark, data_dir)
+    a = driver_effects(spark, data_dir)
     g = a.groupBy("feature").agg(F.avg(F.abs("effect")).alias("mean_abs_effect"), F.avg("effect").alias("mean_effect"))
     model, _ = fit_or_load(spark, data_dir)
     imp = model.stages[-1].featureImportances.toArray()
-    rows = [(c, float(imp[i])) for i, c in enumerate(FEATURES)]
+    rows = [(c, float(imp[i])) for i, c in enumerate(FEATURES)] + [("state_group", float(imp[len(FEATURES):].sum()))]
     tree = spark.createDataFrame(rows, "feature string, split_importance double")
     return g.join(F.broadcast(tree), "feature", "left").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_effect").desc(), F.col("feature")))  # one row per feature
@@ -506,19 +507,13 @@ def churn_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_customer_top_drivers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For each scored person, the k features whose value pushes churn risk up most (largest positive effect)."""
-    a = attributions(spark, data_dir)
-    g = a.groupBy(ID).agg(
-        F.first("churn_prob").alias("churn_prob"),
-        # One entry per feature: the list is bounded by the feature count, not by the data.
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("effect")).alias("neg"), F.col("feature"), F.col("effect")))), 1, k).alias("_top"),
-    )
+    upward = F.when(F.col("effect") > 0, F.struct((-F.col("effect")).alias("_neg"), "feature", "effect"))
+    # A person's rows lie in one task, so one short list per person is shuffled.
+    g = driver_effects(spark, data_dir).groupBy(ID).agg(F.first("churn_prob").alias("churn_prob"), F.array_sort(F.collect_list(upward)).alias("_top"))
     cols = []
     for i in range(k):
-        item = F.col("_top")[i]
-        cols += [
-            F.when(item["effect"] > 0, item["feature"]).alias(f"driver_{i + 1}"),
-            F.when(item["effect"] > 0, item["effect"]).alias(f"driver_{i + 1}_effect"),
-        ]
+        item = F.get("_top", F.lit(i))
+        cols += [item["feature"].alias(f"driver_{i + 1}"), item["effect"].alias(f"driver_{i + 1}_effect")]
     return g.select(ID, "churn_prob", *cols)
 
 
@@ -552,8 +547,10 @@ def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.
     """Reference period (earlier first purchases) vs new period (latest quarter of first purchases).
 
     Reports recall at `threshold`, the churn base rate and the PSI of the churn
-    score and of the top model features, each with its alarm rule: recall below
-    0.85, base rate moving more than 5 points, PSI above 0.2.
+    score and of the top model features, each with its alarm rule: recall unknown
+    or below 0.85, base rate moving more than 5 points, PSI above 0.2. Recall is
+    unknown while nobody of the new period can have churned yet;
+    `drift.churn_drift_matured` compares periods whose outcomes are known.
     """
     s = assign_split(scored_frame(spark, data_dir).drop("split"), temporal=True)
     ref, cur = s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
@@ -567,7 +564,7 @@ def churn_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.
     r, c = stats(ref), stats(cur)
     rows = [
         ("recall", r["recall"], c["recall"], None if r["recall"] is None or c["recall"] is None else c["recall"] - r["recall"],
-         bool(c["recall"] is not None and c["recall"] < 0.85)),
+         bool(c["recall"] is None or c["recall"] < 0.85)),
         ("base_rate_pct", r["base_rate"], c["base_rate"], None if r["base_rate"] is None or c["base_rate"] is None else c["base_rate"] - r["base_rate"],
          bool(r["base_rate"] is not None and c["base_rate"] is not None and abs(c["base_rate"] - r["base_rate"]) > 5.0)),
     ]

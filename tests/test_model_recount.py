@@ -63,24 +63,30 @@ def test_risk_tiers_equal_pandas(spark, sf001, scored):
             assert got[tier]["true_churn_pct"] == pytest.approx(100 * float(scored["churn_label"][mask].mean()), abs=1e-9)
 
 
-def test_attributions_equal_rescoring_with_the_median(spark, sf001):
+def test_driver_effects_equal_rescoring_with_the_typical_value(spark, sf001):
     model, _ = scoring.fit_or_load(spark, sf001)
     s = scoring.scored_frame(spark, sf001)
-    some = s.orderBy("customer_unique_id").limit(3)
-    ids = [r["customer_unique_id"] for r in some.collect()]
-    meds = scoring.column_medians(s, scoring.FEATURES).first()
-    a = {(r["customer_unique_id"], r["feature"]): r["effect"]
-         for r in scoring.attributions(spark, sf001).filter(F.col("customer_unique_id").isin(ids)).collect()}
-    assert len(a) == 3 * len(scoring.FEATURES)
-    for feature in ("avg_delay_days", "order_count", "avg_freight"):
-        swapped = some.withColumn(feature, F.lit(meds[f"_med_{feature}"]))
-        cols = ["customer_unique_id", *scoring.FEATURES, "state_group", scoring.LABEL]
-        rescored = scoring.probability(model, scoring.with_weights(swapped.select(*cols).withColumn(
-            feature, F.col(feature).cast("double")), {}))
-        base = {r["customer_unique_id"]: r["churn_prob"] for r in some.collect()}
-        for r in rescored.collect():
-            assert a[(r["customer_unique_id"], feature)] == pytest.approx(base[r["customer_unique_id"]] - r["churn_prob"], abs=1e-12)
-    assert np.isfinite(list(a.values())).all()
+    persons = s.select("customer_unique_id", *scoring.DRIVERS, "churn_prob").toPandas().set_index("customer_unique_id")
+    some = persons.sort_index().iloc[:40]
+    effects: dict[str, dict[str, float]] = {}
+    for r in scoring.driver_effects(spark, sf001).collect():
+        effects.setdefault(r["customer_unique_id"], {})[r["feature"]] = r["effect"]
+    assert set(effects) == set(persons.index) and set(effects[some.index[0]]) == set(scoring.DRIVERS)
+    for driver in ("avg_delay_days", "order_count", "state_group"):
+        typical = persons[driver].mode()[0] if driver == "state_group" else persons[driver].astype(float).median()
+        swapped = spark.createDataFrame(some.drop(columns="churn_prob").assign(**{driver: typical}).reset_index())
+        for r in scoring.probability(model, swapped).collect():
+            person = r["customer_unique_id"]
+            assert effects[person][driver] == pytest.approx(some["churn_prob"][person] - r["churn_prob"], abs=1e-12)
+
+    for r in scoring.per_customer_top_drivers(spark, sf001).filter(F.col("customer_unique_id").isin(list(some.index))).collect():
+        upward = sorted(((-e, f) for f, e in effects[r["customer_unique_id"]].items() if e > 0))[:3]
+        assert [r[f"driver_{i}"] for i in (1, 2, 3)] == [f for _, f in upward] + [None] * (3 - len(upward))
+
+    ranking = scoring.churn_driver_importance(spark, sf001).toPandas().set_index("feature")
+    assert ranking["split_importance"].sum() == pytest.approx(1.0)
+    mean = np.mean([abs(e["state_group"]) for e in effects.values()])
+    assert ranking["mean_abs_effect"]["state_group"] == pytest.approx(mean, abs=1e-12)
 
 
 def test_psi_of_several_columns_equals_numpy(spark):
@@ -105,5 +111,6 @@ def test_drift_report_rows_and_alarm_rules(spark, sf001):
     for k, r in rows.items():
         if k.startswith("psi_"):
             assert r["current"] >= 0 and r["alarm"] == (r["current"] > 0.2)
+    assert rows["recall"]["alarm"] == (rows["recall"]["current"] is None or rows["recall"]["current"] < 0.85)
     b = rows["base_rate_pct"]
     assert b["alarm"] == (abs(b["current"] - b["reference"]) > 5.0)
