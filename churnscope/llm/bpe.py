@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -200,6 +201,12 @@ class LibraryEncoder:
             return self.own.encode(text)
 
 
+@lru_cache(maxsize=2)
+def encoder_of(kind: type[TextEncoder] | type[LibraryEncoder], tokenizer_json: str) -> TextEncoder | LibraryEncoder:
+    """An encoder whose tables and remembered chunks serve all tasks that one Python worker runs."""
+    return kind(Vocabulary(tokenizer_json))
+
+
 def read_tokenizer(path: str) -> str:
     """Content of a tokenizer file, read on the driver."""
     with open(path, encoding="utf-8") as file:
@@ -217,13 +224,12 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        encoder = TextEncoder(vocabulary)
+        encoder = encoder_of(TextEncoder, shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [encoder.encode(t) for t in part.column(text).to_pylist()]
-                decoded = [vocabulary.decode(np.frombuffer(i, dtype="<u4")) for i in ids]
+                decoded = [encoder.vocabulary.decode(np.frombuffer(i, dtype="<u4")) for i in ids]
                 columns = [*part.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "ids", "decoded"])
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.bpe import LibraryEncoder, Vocabulary, read_tokenizer
+from churnscope.llm.bpe import LibraryEncoder, encoder_of, read_tokenizer
 from churnscope.sources.storage import is_complete
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(Vocabulary(shared.value))
+        encoder = encoder_of(LibraryEncoder, shared.value)
         for batch in batches:
             counts = [len(encoder.encode(t.as_py())) // 4 for t in batch.column("text")]
             yield batch.drop_columns(["text"]).append_column("n_tokens", pa.array(counts, pa.int64()))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.bpe import LibraryEncoder, Vocabulary, read_tokenizer
+from churnscope.llm.bpe import LibraryEncoder, encoder_of, read_tokenizer
 
 MAX_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -53,7 +53,7 @@ def pack(
     shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(Vocabulary(shared.value))
+        encoder = encoder_of(LibraryEncoder, shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
