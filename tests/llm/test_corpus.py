@@ -47,6 +47,19 @@ def test_near_copies_share_a_class(spark):
     assert neardup.near_duplicates(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("original", [0, 500, 999])
+def test_copies_of_an_original_with_any_id_share_its_class(spark, original):
+    base = words(5, 600)
+    texts = {original: base}
+    for k in (k for k in range(100, 160) if k != original):
+        # Every copy changes nine words of its own: 0.86 like the original, about 0.75 like each other.
+        changed = random.Random(k).sample(range(0, 600, 6), 9)
+        texts[k] = [f"own{k}" if n in changed else w for n, w in enumerate(base)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert found == dict.fromkeys(texts, min(texts))
+
+
 def test_classes_of_a_chain(spark):
     chain = spark.createDataFrame([(k + 1, k) for k in range(20)] + [(50, 40)], "a long, b long")
     found = {r["id"]: r["smallest"] for r in neardup.classes(chain).collect()}
