@@ -3,13 +3,14 @@
 Fixed rules drop documents that are too short or mostly repeat themselves.
 Further rules ("too many symbols", "too many repeated lines", ...) have no
 natural cutoff, so cutoffs are learned from labelled documents under risk
-control: in each stratum (for example each language) a cutoff is accepted only
-if an exact binomial test shows that it rejects at most the allowed share of
-good documents. Cutoffs are tried from loose to strict and the first failure
-ends the search (fixed-sequence testing), and the error level is divided among
-all rules and strata (Bonferroni), so with probability `1 - error` every
-accepted cutoff keeps its promise at once. Where labels are too few to prove
-anything, a rule stays off and rejects nothing.
+control: in each stratum (for example each language) cutoffs are accepted only
+if an exact binomial test shows that all rules together reject at most the
+allowed share of good documents. The documents labelled bad set one path along
+which the rules are tightened in turn. It is tried from loose to strict and the
+first failure ends the search (fixed-sequence testing), so only the strata share
+the error level (Bonferroni), and with probability `1 - error` the accepted
+cutoffs of all of them keep their promise at once. Where labels are too few to
+prove anything, all rules stay off and reject nothing.
 """
 
 from __future__ import annotations
@@ -116,10 +117,10 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
-def strictest_cutoff(good_at_step: dict[int, int], allowed: float, error: float) -> int:
-    """Lowest step from which documents may be rejected, going from loose to strict; STEPS + 1 if none is proven."""
-    n, rejected, cutoff = sum(good_at_step.values()), 0, STEPS + 1
-    for step in range(STEPS, 0, -1):
+def strictest_cutoff(good_at_step: dict[int, int], allowed: float, error: float, steps: int = STEPS) -> int:
+    """Lowest step from which documents may be rejected, going from loose to strict; `steps` + 1 if none is proven."""
+    n, rejected, cutoff = sum(good_at_step.values()), 0, steps + 1
+    for step in range(steps, 0, -1):
         rejected += good_at_step.get(step, 0)
         if n == 0 or binomial_tail(rejected, n, allowed) > error:
             break
@@ -127,22 +128,45 @@ def strictest_cutoff(good_at_step: dict[int, int], allowed: float, error: float)
     return cutoff
 
 
-def learn_cutoffs(good: DataFrame, stratum: str, max_false_rejection: float, error: float) -> DataFrame:
-    """Cutoffs from measured good documents: one row per stratum with a column per rule.
+def joint_scale(bad_at: dict[tuple[str, int], int]) -> dict[str, list[int]]:
+    """One scale of badness for all rules: per rule, the place on it of each step 0..STEPS (0 for step 0).
+
+    `bad_at` counts bad documents by their worst rule and its step. From the top
+    of the scale down, the rule that finds most of them per step is tightened
+    next; when none is left to find, the loosest rule is.
+    """
+    cut, path = dict.fromkeys(RULES, STEPS + 1), []
+    while max(cut.values()) > 1:
+        best = (-1.0, 0, "")
+        for rule, now in cut.items():
+            found = 0
+            for step in range(now - 1, 0, -1):
+                found += bad_at.get((rule, step), 0)
+                best = max(best, (found / (now - step), step, rule))
+        _, step, rule = best
+        path += [(rule, k) for k in range(cut[rule] - 1, step - 1, -1)]
+        cut[rule] = step
+    place = {at: len(path) - k for k, at in enumerate(path)}
+    return {rule: [0, *[place[rule, step] for step in range(1, STEPS + 1)]] for rule in RULES}
+
+
+def learn_cutoffs(good: DataFrame, bad: DataFrame, stratum: str, max_false_rejection: float, error: float) -> DataFrame:
+    """Cutoffs from measured good and bad documents: one row per stratum with a column per rule.
 
     Together the rules reject at most `max_false_rejection` of the good
     documents of every stratum, with probability `1 - error`. Only counts by
-    (stratum, rule, step) reach the driver, so `stratum` must have few values.
+    step reach the driver, so `stratum` must have few values.
     """
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), rule_step(r).alias("step")) for r in RULES]))
-    counts: dict[str | None, dict[str, dict[int, int]]] = {}
-    for row in good.select(F.col(stratum).alias("_s"), steps.alias("_r")).groupBy("_s", "_r.rule", "_r.step").count().collect():
-        counts.setdefault(row["_s"], {}).setdefault(row["rule"], {})[row["step"]] = row["count"]
-    tests = max(1, len(counts) * len(RULES))
-    rows = [
-        [s, *[strictest_cutoff(by_rule.get(r, {}), max_false_rejection / len(RULES), error / tests) for r in RULES]]
-        for s, by_rule in counts.items()
-    ]
+    worst = F.greatest(*[F.struct(rule_step(r).alias("step"), F.lit(r).alias("rule")) for r in RULES])
+    scale = joint_scale({(r["rule"], r["step"]): r["count"] for r in bad.select(worst.alias("_w")).groupBy("_w.rule", "_w.step").count().collect()})
+    place = F.greatest(*[F.get(F.array(*map(F.lit, scale[r])), rule_step(r)) for r in RULES])
+    counts: dict[str | None, dict[int, int]] = {}
+    for row in good.select(F.col(stratum).alias("_s"), place.alias("_p")).groupBy("_s", "_p").count().collect():
+        counts.setdefault(row["_s"], {})[row["_p"]] = row["count"]
+    rows = []
+    for s, at_place in counts.items():
+        lowest = strictest_cutoff(at_place, max_false_rejection, error / len(counts), STEPS * len(RULES))
+        rows.append([s, *[next((k for k, p in enumerate(scale[r]) if p >= lowest), STEPS + 1) for r in RULES]])
     kind = good.schema[stratum].dataType.simpleString()
     return good.sparkSession.createDataFrame(rows, f"_stratum {kind}, " + ", ".join(f"_cut_{r} int" for r in RULES))
 
@@ -157,15 +181,16 @@ def judge(
 ) -> DataFrame:
     """Add `base_failed`, `failed_rules` and `kept` to measured documents.
 
-    `labels` has the key and `quality` (1 is good; null and other values are
-    not used). A stratum without labels, the null stratum included, has no
+    `labels` has the key and `quality` (1 is good, 0 is bad; null and other
+    values are not used). A stratum without labels, the null stratum included, has no
     learned cutoffs and so keeps all that the fixed rules keep. A document
     labelled twice counts twice. `measured` is read more than once, so pass a
     written table.
     """
-    good = labels.filter(F.col("quality") == 1).select(F.col(key).alias("_key"))
-    proven = measured.filter(~base_failed()).join(good, F.col(key) == F.col("_key")).drop("_key")
-    cutoffs = learn_cutoffs(proven, stratum, max_false_rejection, error)
+    known = labels.select(F.col(key).alias("_key"), F.col("quality").alias("_quality"))
+    known = measured.filter(~base_failed()).join(known, F.col(key) == F.col("_key"))
+    good, bad = (known.filter(F.col("_quality") == q) for q in (1, 0))
+    cutoffs = learn_cutoffs(good, bad, stratum, max_false_rejection, error)
     judged = measured.join(F.broadcast(cutoffs), F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     failed = F.array_compact(
         F.array(*[F.when(rule_step(r) >= F.coalesce(F.col(f"_cut_{r}"), F.lit(STEPS + 1)), F.lit(r)) for r in RULES])

@@ -133,6 +133,14 @@ def test_cutoffs_keep_their_promise(spark):
     assert all(r["kept"] for r in quality.judge(measured, labels.limit(0)).collect())
 
 
+def test_few_hundred_good_labels_prove_joint_cutoffs(spark):
+    # Made up: of 540 documents 40 are bad, half by their symbols and half by repeated lines; 3 good ones have very long words.
+    rows = [(k, "en", 20, 640 if 40 <= k < 43 else 100, 10 if k < 20 else 0, 10, 6 if 20 <= k < 40 else 0, 0) for k in range(540)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, " + quality.MEASURES)
+    labels = spark.createDataFrame([(k, int(k >= 40)) for k in range(540)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.judge(measured, labels).collect() if not r["kept"]} == set(range(40))
+
+
 def test_languages_of_held_out_texts(spark, odd_docs):
     words = {"en": "the of and that with from have this", "de": "der die und nicht mit auch sich von", "fr": "les des une dans pour avec sont leur"}
     rng = random.Random(1)
