@@ -1,6 +1,6 @@
 """The corpus operators as jobs over a folder of tables: (spark, data_dir) to DataFrame.
 
-The tokenizer file is taken from the folder that TOKENIZER_DIR names.
+Tokenizer files are taken from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe, language, lines, neardup, packing, pii, quality, search, warc
+from churnscope.llm import bpe, language, lexical, lines, neardup, packing, pii, quality, search, tokenfiles, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page as read back from the archives that it was written to."""
     return warc.archived_pages(read(spark, data_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find test questions in a corpus."""
+    return lexical.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in bit-packed token files, as read back from them."""
+    return tokenfiles.token_file_digests(read(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
