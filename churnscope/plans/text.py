@@ -7,8 +7,9 @@ object per review). The default annotator is a Portuguese complaint lexicon
 evaluated as native Spark expressions, so it needs no network; an external
 model client can be plugged in through `model_annotator`, which calls it from
 `mapInPandas` with bounded concurrency and retries inside each task. Finished
-batches are appended to an answer table, and a re-run skips every batch already
-there, so a stopped run resumes where it stopped. Parsing is tolerant of code
+batches are appended to an answer table that knows reviews by their content. A
+later run sends only texts without a usable answer, so a stopped run resumes
+where it stopped, failed calls are repeated and new files cost only new texts. Parsing is tolerant of code
 fences, wrapper objects and prose around the list; short or broken answers give
 ERROR rows, so no review is ever dropped.
 """
@@ -27,7 +28,7 @@ from pyspark.sql.window import Window
 
 from churnscope.functions.columns import has_text, month_start, pct, squash_ws
 from churnscope.operators.ranks import running_totals
-from churnscope.sources.storage import input_key, state_dir
+from churnscope.sources.storage import materialize, state_dir
 from churnscope.sources.tables import load_tables
 
 TEXT_CAP = 400
@@ -137,9 +138,13 @@ def low_score_review_texts(spark: SparkSession, data_dir: str, max_score: int =
 
 def numbered_reviews(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
     """Selected reviews with a global position (by review_id, order_id), batch id and position in batch."""
-    ranked = running_totals(low_score_frame(spark, data_dir), ["review_id", "order_id"])
-    return ranked.select(
-        "review_id", "order_id", "review_score", "title", "text",
+    return number_batches(low_score_frame(spark, data_dir), size)
+
+
+def number_batches(reviews: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Cut reviews into batches of `size` in the order of review_id, order_id."""
+    return running_totals(reviews, ["review_id", "order_id"]).select(
+        *reviews.columns,
         ((F.col("_pos") - 1) / size).cast("int").alias("batch_id"),
         (F.pmod(F.col("_pos") - 1, F.lit(size)) + 1).cast("int").alias("position"),
     )
@@ -216,9 +221,8 @@ def model_annotator(
 
     Calls run inside executor tasks (`mapInPandas`), at most `concurrency` at a
     time per task, each retried up to `retries` times with exponential back-off;
-    a batch whose calls all fail gets an empty answer and turns into ERROR rows
-    when parsed. Spark re-runs a lost task, and finished batches are never
-    called again because they are already in the answer table. Answers are
+    a batch whose calls all fail gets an empty answer, turns into ERROR rows
+    when parsed and is sent again by the next run. Spark re-runs a lost task. Answers are
     appended every `wave` batches, so a stopped run loses at most one wave of
     (paid, slow) calls.
     """
@@ -252,6 +256,24 @@ def default_annotator(batches: DataFrame, numbered: DataFrame) -> DataFrame:
     return lexicon_answers(numbered.join(batches.select("batch_id"), "batch_id", "left_semi"))
 
 
+def text_key() -> Column:
+    """Names a review by what annotators see of it, so equal reviews share an answer, whatever file they come from."""
+    return F.sha2(F.concat_ws("|", "review_score", "text"), 256)
+
+
+def usable(annotation: Column) -> Column:
+    """True for an annotation that names one of the pain points."""
+    return F.coalesce(annotation["pain_point"].isin(*PAIN_POINTS), F.lit(False))
+
+
+def answers_by_text(answers: DataFrame) -> DataFrame:
+    """Per text ever sent: key, `sends` (how often) and `annotation`, its usable answer from the fewest attempts, or null."""
+    items = answers.select("attempts", parse_answer(F.col("answer")).alias("_list"), F.posexplode("text_keys").alias("_i", "key"))
+    items = items.select("key", "attempts", F.get("_list", F.col("_i")).alias("_a"))
+    best = F.min_by(F.when(usable(F.col("_a")), F.col("_a")), F.when(usable(F.col("_a")), F.struct("attempts", F.to_json("_a"))))
+    return items.groupBy("key").agg(F.count("*").alias("sends"), best.alias("annotation"))
+
+
 def annotate_batches(
     spark: SparkSession,
     data_dir: str,
@@ -260,36 +282,42 @@ def annotate_batches(
     wave: int | None = None,
     max_waves: int | None = None,
     numbered: DataFrame | None = None,
+    max_sends: int = 5,
 ) -> DataFrame:
-    """Annotate every batch not yet in the answer table, `wave` batches per append; returns the answer table.
-
-    A re-run (or a run after a crash) reads the finished batch ids and sends
-    only the others, so each batch is annotated once. The wave size defaults
-    to the annotator's own (`annotator.wave`); an annotator without one, such
-    as the lexicon, is cheap and deterministic and annotates all remaining
-    batches in one append, so the job count does not grow with the data.
+    """Annotate every review without a usable answer, `wave` batches per append; returns the answer table.
+
+    Answers are kept by the content of the reviews. A later run, also over new
+    files, sends only texts that are new or whose calls failed; a text without a
+    usable answer after `max_sends` runs is given up. The wave size defaults to
+    the annotator's own (`annotator.wave`); an annotator without one, such as the
+    lexicon, is cheap and deterministic and annotates all in one append, so the
+    job count does not grow with the data.
     """
-    path = answers_dir or f"{state_dir(spark)}/review_answers-{input_key(spark, data_dir)}"
+    path = answers_dir or f"{state_dir(spark)}/review_answers"
     wave = wave or getattr(annotator, "wave", None)
-    numbered = numbered if numbered is not None else numbered_reviews(spark, data_dir)
-    batches = batches_of(numbered)
-    done_waves = 0
-    while max_waves is None or done_waves < max_waves:
-        try:
-            finished = spark.read.parquet(path).select("batch_id")
-        except AnalysisException:
-            finished = spark.createDataFrame([], "batch_id int")
-        todo = batches.join(finished, "batch_id", "left_anti")
-        if wave:
-            nxt = todo.select("batch_id").orderBy("batch_id").limit(wave)
-            todo = todo.join(nxt, "batch_id", "left_semi")
-        if todo.isEmpty():
-            break
-        annotator(todo, numbered).select("batch_id", "answer", "attempts").write.mode("append").parquet(path)
-        done_waves += 1
-        if not wave:
-            break
-    return spark.read.parquet(path)
+    reviews = (numbered if numbered is not None else numbered_reviews(spark, data_dir)).withColumn("key", text_key())
+    first = 0
+    try:
+        stored = spark.read.parquet(path)
+        first = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1
+        settled = answers_by_text(stored).filter(F.col("annotation").isNotNull() | (F.col("sends") >= max_sends))
+        reviews = reviews.join(settled.select("key"), "key", "left_anti")
+    except AnalysisException:  # nothing has been answered yet
+        pass
+    # Of equal reviews the first one is sent. Written before the first wave, because waves change the answer table.
+    order = F.struct("review_id", "order_id")
+    once = reviews.groupBy("key").agg(F.min_by(F.struct("review_id", "order_id", "review_score", "text"), order).alias("_r")).select("key", "_r.*")
+    todo = materialize(number_batches(once).withColumn("batch_id", F.col("batch_id") + first))
+    batches = batches_of(todo)
+    keys = todo.groupBy("batch_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "key"))), lambda x: x["key"]).alias("text_keys"))
+    n_batches = (todo.agg(F.max("batch_id")).first()[0] or first - 1) + 1 - first if not todo.isEmpty() else 0
+    step, done = wave or max(n_batches, 1), 0
+    while done * step < n_batches and (max_waves is None or done < max_waves):
+        part = F.col("batch_id").between(first + done * step, first + (done + 1) * step - 1)
+        answers = annotator(batches.filter(part), todo.filter(part)).select("batch_id", "answer", "attempts")
+        answers.join(keys, "batch_id").write.mode("append").parquet(path)
+        done += 1
+    return spark.read.schema("batch_id int, answer string, attempts int, text_keys array<string>").parquet(path)
 
 
 def annotate_reviews_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,18 +344,24 @@ def parse_answer(answer: Column) -> Column:
 
 
 def parse_answers(numbered: DataFrame, answers: DataFrame) -> DataFrame:
-    """One annotation row per selected review, joined by batch and position; missing answers give ERROR rows.
+    """One annotation row per selected review; missing answers give ERROR rows.
 
-    A batch answered more than once (two runs racing on the answer table) is
-    parsed once: its answer from the fewest attempts, then the smallest text.
+    Answers that list their texts are found by content, so it does not matter in
+    which batch a review was sent. Others are joined by batch and position; a
+    batch answered more than once is then parsed once: its answer from the
+    fewest attempts, then the smallest text.
     """
-    attempts = F.coalesce(F.col("attempts"), F.lit(0)) if "attempts" in answers.columns else F.lit(0)
-    once = answers.groupBy("batch_id").agg(F.min_by("answer", F.struct(attempts, F.col("answer"))).alias("answer"))
-    items = once.select("batch_id", F.posexplode_outer(parse_answer(F.col("answer"))).alias("_i", "_a")).select(
-        "batch_id", (F.col("_i") + 1).cast("int").alias("position"), "_a"
-    )
-    j = numbered.join(items, ["batch_id", "position"], "left")
-    ok = F.col("_a").isNotNull() & F.col("_a.pain_point").isin(*PAIN_POINTS)
+    if "text_keys" in answers.columns:
+        items = answers_by_text(answers).select("key", F.col("annotation").alias("_a"))
+        j = numbered.withColumn("key", text_key()).join(items, "key", "left")
+    else:
+        attempts = F.coalesce(F.col("attempts"), F.lit(0)) if "attempts" in answers.columns else F.lit(0)
+        once = answers.groupBy("batch_id").agg(F.min_by("answer", F.struct(attempts, F.col("answer"))).alias("answer"))
+        items = once.select("batch_id", F.posexplode_outer(parse_answer(F.col("answer"))).alias("_i", "_a")).select(
+            "batch_id", (F.col("_i") + 1).cast("int").alias("position"), "_a"
+        )
+        j = numbered.join(items, ["batch_id", "position"], "left")
+    ok = usable(F.col("_a"))
     return j.select(
         "review_id", "order_id", "review_score", "batch_id", "position",
         F.when(ok, F.col("_a.pain_point")).otherwise(F.lit("ERROR")).alias("pain_point"),

@@ -183,3 +183,45 @@ def test_a_batch_answered_twice_is_parsed_once(spark, scratch):
     doubled = answers.unionByName(answers.filter("batch_id = 1"))
     rows = text.parse_answers(numbered, doubled).collect()
     assert len(rows) == len(MESSAGES) and len({r["review_id"] for r in rows}) == len(MESSAGES)
+
+
+def test_only_new_and_failed_texts_are_sent_again(spark, scratch):
+    """Made-up model client: it notes every prompt in a file, and fails on some texts while the outage lasts."""
+    item = {"pain_point": "other", "subtype": "s", "sentiment": 0.5, "en_translation": "t", "key_phrase": "k", "suggestion": "g"}
+    log, outage = os.path.join(scratch, "calls"), os.path.join(scratch, "outage")
+    os.mkdir(log)
+    open(outage, "w").close()
+
+    def client(instruction, prompt):
+        if os.path.exists(outage) and "devolução" in prompt:
+            raise ConnectionError("made-up outage")
+        with open(os.path.join(log, str(hash(prompt))), "w", encoding="utf-8") as out:
+            out.write(prompt)
+        return json.dumps([item] * (prompt.count("\n") + 1))
+
+    def sent():
+        texts = []
+        for name in os.listdir(log):
+            with open(os.path.join(log, name), encoding="utf-8") as prompt:
+                texts += [line.split(". ", 1)[1] for line in prompt.read().split("\n")]
+            os.rename(os.path.join(log, name), os.path.join(scratch, f"seen-{name}"))
+        return sorted(texts)
+
+    def labels(folder):
+        numbered = text.numbered_reviews(spark, folder)
+        answers = text.annotate_batches(spark, folder, os.path.join(scratch, "store"), annotator, numbered=numbered)
+        return {r["review_id"]: r["pain_point"] for r in text.parse_answers(numbered, answers).collect()}
+
+    annotator = text.model_annotator(client, retries=1, backoff=0.0)
+    d = review_tables(spark, scratch)
+    found = labels(d)
+    assert sum(v == "ERROR" for v in found.values()) == 10 and len(sent()) == len(MESSAGES) - 10
+    # The outage is over and other files hold the same reviews, a new one, and one that repeats a text.
+    os.rename(outage, outage + "-over")
+    rows = [review(f"r{i:03d}", f"o{i:03d}", 1 + i % 2, message=m) for i, m in enumerate(MESSAGES)]
+    rows += [review("a000", "o500", 1, message="algo novo"), review("a001", "o501", 1, message=MESSAGES[0])]
+    more = write_tables(spark, os.path.join(scratch, "more"), {"purchase_reviews": rows, "purchases": [purchase("o1", "c1")], "shoppers": [shopper("c1", "u1")]})
+    found = labels(more)
+    assert set(found.values()) == {"other"} and len(found) == len(MESSAGES) + 2
+    assert sent() == sorted([*MESSAGES[10:20], "algo novo"])
+    assert labels(more) == found and sent() == []

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.plans import causal, gates, scoring, uplift
-from churnscope.plans.uplift import cross_fitted_residuals
 
 
 def test_stratified_split_is_exact_per_class(spark, sf001):
@@ -69,7 +68,7 @@ def test_uplift_tables(spark, sf001):
 
 
 def test_linear_dml_mean_close_to_residual_on_residual(spark, sf001):
-    res, _ = cross_fitted_residuals(spark, sf001)
+    res = uplift.effect_residuals(spark, sf001)
     r = res.agg(F.sum(F.col("t_res") * F.col("y_res")).alias("a"), F.sum(F.col("t_res") * F.col("t_res")).alias("b")).first()
     mean = uplift.linear_dml_cate(spark, sf001).agg(F.avg("cate")).first()[0]
     assert mean == pytest.approx(r["a"] / r["b"], abs=0.02)
