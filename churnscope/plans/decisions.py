@@ -1,8 +1,8 @@
 """Decision layer: intervention scenarios, strategy ROI, cost breakdown, estimate cross-check and benchmarks.
 
-Every figure is computed from the person tables; the only literals are the
-scenario parameters and benchmark ranges below. ROI is always net,
-(GMV - cost) / cost, with GMV / cost reported beside it.
+Every figure is computed from the tables, also what a scenario gains and what is
+usual; the literals below are planning assumptions and can be replaced. ROI is
+always net, (GMV - cost) / cost, with GMV / cost reported beside it.
 """
 
 from __future__ import annotations
@@ -16,15 +16,10 @@ from churnscope.operators.linear import logit
 from churnscope.plans import causal, cohorts, customers, journey
 from churnscope.plans.causal import staged_causal_frame
 
-# Planning assumptions; pass others to the jobs below.
-# Scenarios: name, gain in mean review score, one-off cost per active person. The last one bundles the others.
-SCENARIOS = (
-    ("no change", 0.0, 0.0),
-    ("ship sooner", 0.5, 12.0),
-    ("answer complaints within a day", 0.25, 9.0),
-    ("truthful product pages", 0.35, 6.0),
-    ("all measures", 0.9, 22.0),
-)
+# What may spoil a person's satisfaction, as conditions on the person table.
+CAUSES = {"late deliveries": "late_rate > 0", "purchases from several merchants": "n_sellers > order_count"}
+# Costs per person at which removing a cause is priced; the true cost is for the planner to find out.
+COSTS = (5.0, 10.0, 20.0)
 # Repeat-rate lift in percentage points per review point of satisfaction lift (the planning assumption).
 ELASTICITY_PP = 4.0
 # Satisfaction band (mean review points) in which the interventions move persons; the fitted elasticity
@@ -39,15 +34,32 @@ STRATEGIES = (
     ("call back the disappointed", "avg_review <= 2", 3.0, 15.0),
 )
 
-# Least share of purchases (percent) that should pass each funnel step.
-FUNNEL_BENCHMARKS = (
-    ("N1->N2", "payment approved", 99.0), ("N2->N3", "handed to the carrier", 95.0), ("N3->N4", "arrived", 95.0),
-    ("N4->N5", "rated by the buyer", 50.0), ("N5->N6", "rated four or five", 70.0), ("N6->N7", "followed by another purchase", 30.0),
-)
-# Least share of persons (percent) still active after so many days.
-RETENTION_BENCHMARKS = ((30, 60.0), (90, 40.0), (180, 30.0), (365, 25.0))
-# Usual yearly churn (percent) by kind of business.
-CHURN_BENCHMARKS = (("online shops", 25.0), ("marketplaces", 40.0), ("subscriptions", 5.0))
+
+def affected_persons(spark: SparkSession, data_dir: str, causes: dict[str, str] = CAUSES) -> DataFrame:
+    """One row per cause and one for any of them (`all causes`).
+
+    `n_affected` counts persons, `n_active_affected` those not yet churned.
+    `gap` is the mean review of the others minus that of the affected persons,
+    `sat_boost` what the mean review of all persons gains if the gap closes.
+    """
+    people, _ = staged_causal_frame(spark, data_dir)
+    people = people.join(customers.payment_seller_features(spark, data_dir).select(causal.ID, "n_sellers"), causal.ID, "left")
+    rules = causes | {"all causes": " OR ".join(f"({rule})" for rule in causes.values())}
+    cases = F.array(*[F.struct(F.lit(name).alias("cause"), F.coalesce(F.expr(rule), F.lit(False)).alias("hit")) for name, rule in rules.items()])
+    rows = people.select(F.col("avg_review").cast("double").alias("review"), "Y_churn", F.inline(cases))
+    found = rows.groupBy("cause").agg(
+        F.count_if("hit").alias("n_affected"),
+        F.count_if(F.col("hit") & (F.col("Y_churn") == 0)).alias("n_active_affected"),
+        (F.avg(F.when(~F.col("hit"), F.col("review"))) - F.avg(F.when(F.col("hit"), F.col("review")))).alias("gap"),
+        F.avg(F.col("hit").cast("double")).alias("_share"),
+    )
+    return found.withColumn("sat_boost", F.greatest(F.coalesce(F.col("gap") * F.col("_share"), F.lit(0.0)), F.lit(0.0))).drop("_share")
+
+
+def measured_scenarios(spark: SparkSession, data_dir: str, costs: tuple[float, ...] = COSTS) -> list[tuple[str, float, float]]:
+    """Scenarios (name, gain in mean review, cost per active person): each cause removed, at each cost."""
+    gains = affected_persons(spark, data_dir).orderBy("cause").collect()  # a row per cause
+    return [(f"no {r['cause']}, at {cost:g} a person", r["sat_boost"], cost) for r in gains for cost in costs]
 
 
 def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +74,8 @@ def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("n_active", F.col("n") * (F.lit(1.0) - F.col("churn_rate")))
 
 
-def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=SCENARIOS) -> DataFrame:
-    sc = spark.createDataFrame(list(scenarios), "scenario string, sat_boost double, cost_per_customer double")
+def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=None) -> DataFrame:
+    sc = spark.createDataFrame(list(scenarios or measured_scenarios(spark, data_dir)), "scenario string, sat_boost double, cost_per_customer double")
     b = baseline(spark, data_dir)
     lift = F.col("sat_boost") * F.lit(elasticity)
     new_buyers = F.col("n_active") * lift / 100.0
@@ -82,8 +94,12 @@ def scenario_frame(spark: SparkSession, data_dir: str, elasticity: float = ELAST
     )
 
 
-def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=SCENARIOS) -> DataFrame:
-    """Counterfactual scenarios: satisfaction lift, repeat lift, 12-month incremental GMV, cost and net ROI."""
+def scenario_roi(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY_PP, scenarios=None) -> DataFrame:
+    """Scenarios: satisfaction lift, repeat lift, 12-month incremental GMV, cost and net ROI.
+
+    By default each cause of poor reviews is removed, with the gain measured on
+    the tables. Others are given as (name, gain in mean review, cost per person).
+    """
     return scenario_frame(spark, data_dir, elasticity, scenarios)
 
 
@@ -163,21 +179,22 @@ def strategy_roi(spark: SparkSession, data_dir: str, strategies=STRATEGIES) -> D
     return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def intervention_cost_breakdown(spark: SparkSession, data_dir: str, scenarios=SCENARIOS) -> DataFrame:
-    """Cost per person times pool size per single intervention, their sum, and the bundle (the last scenario) against that sum."""
-    s = scenario_frame(spark, data_dir, scenarios=scenarios).filter(F.col("cost_per_customer") > 0)
-    singles = s.filter(F.col("scenario") != scenarios[-1][0])
-    bundle = s.filter(F.col("scenario") == scenarios[-1][0])
-    parts = singles.agg(F.sum("cost").alias("_parts"), F.sum("cost_per_customer").alias("_cpc"), F.max("pool_size").alias("_pool"))
-    rows = s.select(F.col("scenario").alias("item"), "cost_per_customer", "pool_size", F.col("cost").alias("total_cost"))
-    total = parts.select(F.lit("sum_of_single_interventions").alias("item"), F.col("_cpc").alias("cost_per_customer"),
-                         F.col("_pool").alias("pool_size"), F.col("_parts").alias("total_cost"))
-    saving = bundle.crossJoin(parts).select(
-        F.lit("bundle_minus_sum_of_parts").alias("item"), (F.col("cost_per_customer") - F.col("_cpc")).alias("cost_per_customer"),
-        F.col("pool_size"), (F.col("cost") - F.col("_parts")).alias("total_cost"),
+def intervention_cost_breakdown(spark: SparkSession, data_dir: str, cost_per_customer: float = COSTS[1]) -> DataFrame:
+    """What it costs to reach the active persons of each cause, and all of them in one campaign.
+
+    A person with several causes is paid for once in the campaign but once per
+    cause otherwise; the last row shows what that saves.
+    """
+    pools = affected_persons(spark, data_dir).select(F.col("cause").alias("item"), F.col("n_active_affected").alias("pool_size"))
+    parts = pools.filter("item != 'all causes'").agg(F.sum("pool_size").alias("_parts"))
+    whole = pools.filter("item = 'all causes'").crossJoin(parts)
+    rows = pools.unionByName(parts.select(F.lit("sum of single causes").alias("item"), F.col("_parts").alias("pool_size")))
+    rows = rows.unionByName(whole.select(F.lit("saved by one campaign").alias("item"), (F.col("_parts") - F.col("pool_size")).alias("pool_size")))
+    rows = rows.withColumn("cost_per_customer", F.lit(float(cost_per_customer)))
+    return rows.crossJoin(parts).select(
+        "item", "cost_per_customer", "pool_size", (F.col("pool_size") * F.col("cost_per_customer")).alias("total_cost"),
+        pct("pool_size", "_parts").alias("share_of_parts_pct"),
     )
-    out = rows.unionByName(total).unionByName(saving)
-    return out.crossJoin(parts.select("_parts")).withColumn("share_of_parts_pct", pct("total_cost", "_parts")).drop("_parts")
 
 
 def method_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,28 +219,44 @@ def method_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "method string, question string, estimate double, unit string, p_value double, significant boolean")
 
 
-def benchmark_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual funnel steps, buyer-class shares, retention and churn against the literal benchmark ranges."""
-    rows = []
-    drop = {r["stage"]: r for r in journey.funnel_dropoff(spark, data_dir).collect()}  # six rows
-    for stage, label, lo in FUNNEL_BENCHMARKS:
-        r = drop.get(stage)
-        actual = None if r is None or r["dropoff_pct"] is None else 100.0 - r["dropoff_pct"]
-        rows.append(("funnel_step", stage, label, actual, lo, None))
-    for r in cohorts.buyer_mix_health(spark, data_dir).collect():  # four rows
-        rows.append(("buyer_class", r["buyer_class"], "monthly average share", r["avg_pct"], r["band_min"], r["band_max"]))
-    dorm = {r["window_days"]: r for r in customers.dormancy_sensitivity(spark, data_dir).collect()}  # seven rows
-    for w, lo in RETENTION_BENCHMARKS:
-        r = dorm.get(w)
-        rows.append(("retention", f"T+{w}", f"{w}-day retention", None if r is None else r["retained_pct"], lo, None))
-    main = dorm.get(180)
-    for key, avg in CHURN_BENCHMARKS:
-        rows.append(("annual_churn", key, "dormancy churn vs average", None if main is None else main["churn_pct"], avg, None))
-    out = []
-    for layer, key, label, actual, lo, hi in rows:
-        gap = None if actual is None else actual - lo
-        ok = None if actual is None else (actual >= lo and (hi is None or actual <= hi)) if layer != "annual_churn" else actual <= lo
-        out.append((layer, key, label, actual, lo, hi, gap, ok))
-    return spark.createDataFrame(
-        out, "layer string, key string, label string, actual double, benchmark_min double, benchmark_max double, gap_pp double, meets boolean"
+def state_benchmarks(spark: SparkSession, data_dir: str, min_purchases: int = 30) -> DataFrame:
+    """Benchmarks taken from the marketplace itself: the middle half of the buyer states.
+
+    One row per funnel step and one for churn: layer, key, benchmark_min and
+    benchmark_max, the lower and upper quartile over states with enough
+    purchases (or persons).
+    """
+    steps = journey.funnel_by_state(spark, data_dir)
+    large = steps.filter((F.col("node_order") == 1) & (F.col("n_reached") >= min_purchases)).select("customer_state")
+    steps = steps.filter("node_order > 1").join(large, "customer_state", "left_semi")
+    churn = customers.churn_by_state(spark, data_dir, min_purchases)
+    figures = steps.select(F.lit("funnel_step").alias("layer"), F.col("node").alias("key"), F.col("step_pct").alias("value")).unionByName(
+        churn.select(F.lit("churn").alias("layer"), F.lit("180 days").alias("key"), F.col("churn_pct").alias("value"))
+    )
+    quartile = lambda q: F.percentile("value", F.lit(q))  # a row per state
+    return figures.groupBy("layer", "key").agg(quartile(0.25).alias("benchmark_min"), quartile(0.75).alias("benchmark_max"))
+
+
+def benchmark_compare(spark: SparkSession, data_dir: str, benchmarks: DataFrame | None = None) -> DataFrame:
+    """Funnel steps, buyer classes, retention and churn of the whole marketplace against benchmark ranges.
+
+    `benchmarks` has layer (funnel_step, retention or churn), key (a node such as
+    N4, or a number of days such as `180 days`), benchmark_min and benchmark_max
+    in percent; a null side is open. The default compares with the buyer states.
+    Buyer classes always have their healthy bands.
+    """
+    funnel = journey.funnel_overall(spark, data_dir).filter("node_order > 1")
+    days = customers.dormancy_sensitivity(spark, data_dir)
+    key = F.concat(F.col("window_days").cast("string"), F.lit(" days"))
+    actual = funnel.select(F.lit("funnel_step").alias("layer"), F.col("node").alias("key"), F.col("step_pct").alias("actual"))
+    actual = actual.unionByName(days.select(F.lit("retention").alias("layer"), key.alias("key"), F.col("retained_pct").alias("actual")))
+    actual = actual.unionByName(days.select(F.lit("churn").alias("layer"), key.alias("key"), F.col("churn_pct").alias("actual")))
+    given = benchmarks if benchmarks is not None else state_benchmarks(spark, data_dir)
+    classes = cohorts.buyer_mix_health(spark, data_dir).select(
+        F.lit("buyer_class").alias("layer"), F.col("buyer_class").alias("key"), F.col("avg_pct").alias("actual"),
+        F.col("band_min").cast("double").alias("benchmark_min"), F.col("band_max").cast("double").alias("benchmark_max"),
     )
+    rows = actual.join(given.select("layer", "key", "benchmark_min", "benchmark_max"), ["layer", "key"]).unionByName(classes)
+    below, above = F.col("benchmark_min") - F.col("actual"), F.col("actual") - F.col("benchmark_max")
+    outside = F.greatest(F.coalesce(below, F.lit(0.0)), F.coalesce(above, F.lit(0.0)), F.lit(0.0))
+    return rows.withColumn("gap_pp", F.when(F.col("actual").isNotNull(), outside)).withColumn("meets", F.col("gap_pp") == 0)

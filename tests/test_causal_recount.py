@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from churnscope.plans import causal, decisions, uplift
+from churnscope.plans import causal, customers, decisions, journey, uplift
 
 OUTCOMES = ["Y_churn", "repeat", "high_satisfaction"]
 
@@ -99,8 +99,16 @@ def test_scenario_and_strategy_roi_equal_pandas(spark, sf001, frame):
     n_active = n * (1 - churn)
     repeat_spend = frame.loc[frame["repeat"] == 1, "total_spent"].astype(float).mean()
     got = {r["scenario"]: r for r in decisions.scenario_roi(spark, sf001).collect()}
-    assert set(got) == {s[0] for s in decisions.SCENARIOS}
-    for name, boost, cpc in decisions.SCENARIOS:
+    sellers = customers.payment_seller_features(spark, sf001).select("customer_unique_id", "n_sellers").toPandas()
+    people = frame.merge(sellers, on="customer_unique_id", how="left")
+    late, several = people["late_rate"] > 0, people["n_sellers"] > people["order_count"]
+    hits = {"late deliveries": late, "purchases from several merchants": several, "all causes": late | several}
+    review = people["avg_review"].astype(float)
+    gain = {k: max(0.0, (review[~h].mean() - review[h].mean()) * h.mean()) for k, h in hits.items()}
+    assert gain["late deliveries"] > 0.05
+    scenarios = [(f"no {k}, at {c:g} a person", g, c) for k, g in gain.items() for c in decisions.COSTS]
+    assert set(got) == {s[0] for s in scenarios}
+    for name, boost, cpc in scenarios:
         gmv = n_active * boost * decisions.ELASTICITY_PP / 100 * 12 * repeat_spend
         cost = n_active * cpc
         assert got[name]["incremental_gmv_12m"] == pytest.approx(gmv, rel=1e-9)
@@ -122,6 +130,35 @@ def test_scenario_and_strategy_roi_equal_pandas(spark, sf001, frame):
         assert got[name]["net_roi"] == pytest.approx((gmv - pool * cpc) / (pool * cpc), rel=1e-9)
 
 
+def test_cost_breakdown_counts_persons_once(spark, sf001, frame):
+    sellers = customers.payment_seller_features(spark, sf001).select("customer_unique_id", "n_sellers").toPandas()
+    people = frame.merge(sellers, on="customer_unique_id", how="left")
+    people = people[people["Y_churn"] == 0]
+    late, several = people["late_rate"] > 0, people["n_sellers"] > people["order_count"]
+    got = {r["item"]: r for r in decisions.intervention_cost_breakdown(spark, sf001, 7.0).collect()}
+    assert {k: r["pool_size"] for k, r in got.items()} == {
+        "late deliveries": late.sum(), "purchases from several merchants": several.sum(), "all causes": (late | several).sum(),
+        "sum of single causes": late.sum() + several.sum(), "saved by one campaign": (late & several).sum(),
+    }
+    assert all(r["total_cost"] == 7.0 * r["pool_size"] for r in got.values()) and got["sum of single causes"]["share_of_parts_pct"] == 100
+
+
+def test_benchmarks_flag_what_lies_outside(spark, sf001):
+    funnel = {r["node"]: r["step_pct"] for r in journey.funnel_overall(spark, sf001).collect()}
+    churn = {r["window_days"]: r["churn_pct"] for r in customers.dormancy_sensitivity(spark, sf001).collect()}
+    ranges = [("funnel_step", "N4", funnel["N4"] + 2, None), ("funnel_step", "N5", None, funnel["N5"]), ("churn", "180 days", 0.0, churn[180] - 3), ("churn", "9 days", 0.0, 1.0)]
+    given = spark.createDataFrame(ranges, "layer string, key string, benchmark_min double, benchmark_max double")
+    got = {(r["layer"], r["key"]): r for r in decisions.benchmark_compare(spark, sf001, given).collect()}
+    assert len(got) == 7  # three that exist and four buyer classes
+    assert got["funnel_step", "N4"]["gap_pp"] == pytest.approx(2) and not got["funnel_step", "N4"]["meets"]
+    assert got["funnel_step", "N5"]["meets"] and got["churn", "180 days"]["gap_pp"] == pytest.approx(3)
+    usual = {(r["layer"], r["key"]): r for r in decisions.benchmark_compare(spark, sf001).collect()}
+    steps = journey.funnel_by_state(spark, sf001).toPandas()
+    large = steps[(steps["node"] == "N1") & (steps["n_reached"] >= 30)]["customer_state"]
+    own = steps[(steps["node"] == "N6") & steps["customer_state"].isin(large)]["step_pct"]
+    assert usual["funnel_step", "N6"]["benchmark_min"] == pytest.approx(own.quantile(0.25)) and len(usual) == 11
+
+
 def test_balance_arms_keeps_the_smaller_arm_and_an_exact_sample(spark, sf001):
     m = uplift.uplift_matrix(spark, sf001).toPandas()
     counts = m["T"].value_counts().to_dict()
