@@ -97,7 +97,8 @@ def extend(own: np.ndarray, other: np.ndarray, places: list[dict[str, int]]) ->
 
 def repeated_runs(sketches: DataFrame) -> DataFrame:
     """Per document with a repeated run: _id, _hash and `runs`, its lines to delete (start, end exclusive)."""
-    places = sketches.select("_id", "_hash", F.explode("marks").alias("_m")).select("_id", "_hash", "_m.at", "_m.print")
+    named = sketches.filter("_id is not null")
+    places = named.select("_id", "_hash", F.explode("marks").alias("_m")).select("_id", "_hash", "_m.at", "_m.print")
     here = F.struct("_id", "_hash", "at")
     first = places.groupBy("print").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last").drop("last")
     # Written tables on both sides let Spark split a passage that a large share of the documents hold.
@@ -136,7 +137,8 @@ def remove_repeats(
 
     Every row stays; a text that is all repeated becomes empty, a null text
     stays null. Rows with equal key and text count as one place, so neither
-    loses anything to the other. A null key sorts first. The added column is
+    loses anything to the other. A row with a null key has no place in the order: it
+    keeps its text and takes nothing from others. The added column is
     `removed_lines` (an existing one is replaced). `docs` is read twice.
     """
     kept = docs.drop("removed_lines")

@@ -8,6 +8,7 @@ import io
 import os
 import random
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,36 @@ def test_copies_of_an_original_with_any_id_share_its_class(spark, original):
     assert found == dict.fromkeys(texts, min(texts))
 
 
+def test_classes_equal_comparing_every_pair(spark):
+    rng = random.Random(8)
+    texts = [words(700 + k, rng.choice([3, 30, 120])) for k in range(40)]
+    for k in range(160):
+        copy = list(rng.choice(texts))
+        for _ in range(rng.choice([0, 1, 1, 2, 6])):
+            copy[rng.randrange(len(copy))] = f"own{k}"
+        texts.append(copy + copy[-10:] * rng.choice([0, 0, 3]))
+    bags = [Counter(tuple(t[k : k + 5]) for k in range(max(1, len(t) - 4))) for t in texts]
+    classes = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            shared = (bags[a] & bags[b]).total()
+            if shared >= 0.8 * (bags[a].total() + bags[b].total() - shared):
+                old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
+                classes = [new if c == old else c for c in classes]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(classes)) and len(set(classes)) < 170
+
+
+def test_texts_with_one_id_keep_their_own_classes(spark):
+    one, two = words(21, 80), words(22, 80)
+    near = lambda text: [*text[:40], "other", *text[41:]]
+    rows = [(1, one), (2, two), (5, near(one)), (5, near(two)), (None, one), (None, words(23, 80))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")
+    found = sorted(((r["doc_id"] or 0, r["class_id"] or 0) for r in neardup.near_duplicates(docs).collect()))
+    assert found == [(0, 0), (0, 1), (1, 1), (2, 2), (5, 1), (5, 2)]
+
+
 def test_classes_of_a_chain(spark):
     chain = spark.createDataFrame([(k + 1, k) for k in range(20)] + [(50, 40)], "a long, b long")
     found = {r["id"]: r["smallest"] for r in neardup.classes(chain).collect()}
@@ -73,12 +104,12 @@ def test_later_copies_of_a_passage_go(spark):
         1: ["first", *passage, "tail one"], 2: ["second", *passage, "tail two"], 3: passage, 4: verses, 5: ["x", *verses, "y"],
         6: ["common line", "x"], 7: ["common line", "x"],
     }
-    rows = [(k, "\n".join(t), 1) for k, t in texts.items()] + [(8, None, 1), (9, "", 1), (3, "\n".join(passage), 1)]
+    rows = [(k, "\n".join(t), 1) for k, t in texts.items()] + [(8, None, 1), (9, "", 1), (3, "\n".join(passage), 1), (None, "\n".join(passage), 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs int")
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_repeats(docs).collect()}
     assert found[1] == ("\n".join(texts[1]), 0) and found[2] == ("second\ntail two", 2) and found[3] == ("", 2)
     assert found[4][1] == 0 and found[5] == ("x\ny", 6) and found[6][1] == found[7][1] == 0
-    assert found[8] == (None, 0) and found[9] == ("", 0)
+    assert found[8] == (None, 0) and found[9] == ("", 0) and found[None] == ("\n".join(passage), 0)
     assert lines.remove_repeats(docs.limit(0)).collect() == []
 
 
