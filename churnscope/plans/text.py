@@ -34,36 +34,33 @@ from churnscope.sources.tables import load_tables
 TEXT_CAP = 400
 BATCH_SIZE = 10
 
-# The eight pain-point categories an annotation may use.
-PAIN_POINTS = (
-    "delivery_delay", "partial_delivery", "product_damaged", "product_mismatch",
-    "seller_communication", "refund_issue", "not_received", "other",
-)
+# A complaint is filed under the team that can do something about it; the subtype says what went wrong.
+TEAMS = ("carrier", "warehouse", "support", "unclear")
 
 # Lexicon of the default annotator, checked in this order (first match wins):
-# (pain point, subtype, Portuguese phrases, English summary, suggested fix).
+# (team, subtype, Portuguese phrases, English summary, suggested fix).
 LEXICON = (
-    ("not_received", "order_not_arrived", ("não chegou", "nao chegou", "não recebi", "nao recebi", "cadê meu pedido", "cade meu pedido"),
-     "The customer says the order never arrived.", "Track parcels proactively and reship or refund lost orders."),
-    ("partial_delivery", "missing_item", ("faltou", "faltando", "incompleto", "veio só", "veio so"),
-     "The customer received an incomplete order with items missing.", "Check packing lists against the order before dispatch."),
-    ("product_damaged", "arrived_broken", ("quebrado", "quebrada", "danificado", "danificada", "amassado", "defeito"),
-     "The product arrived damaged or defective.", "Improve packaging and carrier handling for fragile items."),
-    ("product_mismatch", "not_as_described", ("diferente", "errado", "errada", "não é o", "nao e o"),
-     "The item received differs from what was listed or ordered.", "Audit listings and pick accuracy for the seller."),
-    ("delivery_delay", "late_delivery", ("atrasou", "atraso", "atrasado", "demorou", "demora"),
-     "The customer complains that the delivery was late.", "Set realistic delivery estimates and monitor late carriers."),
-    ("refund_issue", "refund_pending", ("reembolso", "estorno", "devolução", "devolucao", "dinheiro de volta"),
-     "The customer is waiting for a refund.", "Automate refunds once a return is confirmed."),
-    ("seller_communication", "poor_service", ("atendimento", "não responde", "nao responde", "sem resposta"),
-     "The customer reports poor communication from the seller.", "Set response-time targets for seller support."),
+    ("carrier", "still waiting", ("não chegou", "nao chegou", "não recebi", "nao recebi", "cadê", "cade meu"),
+     "The parcel has not come.", "Ask the carrier where it is and send another one if it is lost."),
+    ("warehouse", "something missing", ("falt", "incomplet", "veio só", "veio so"),
+     "Part of the purchase was not in the parcel.", "Weigh parcels before they leave."),
+    ("warehouse", "came broken", ("quebrad", "danificad", "amassad", "defeito"),
+     "The item was broken on arrival.", "Test the packaging of this product."),
+    ("warehouse", "another item", ("diferente", "errad", "não é o", "nao e o"),
+     "Another item came than the one shown.", "Scan items when they are picked."),
+    ("carrier", "came late", ("atras", "demor"),
+     "The parcel took too long.", "Promise later dates on this route or change the carrier."),
+    ("support", "money back", ("reembols", "estorno", "devoluç", "devoluc", "dinheiro de volta"),
+     "The buyer wants their money back.", "Pay back on the day the return arrives."),
+    ("support", "no reply", ("atendimento", "não responde", "nao responde", "sem resposta"),
+     "Nobody answered the buyer.", "Show unanswered messages to a second person."),
 )
-OTHER = ("other", "general_complaint", "The customer is unhappy with the purchase.", "Follow up with the customer to find the cause.")
+OTHER = ("unclear", "no reason given", "The buyer is unhappy and does not say why.", "Ask the buyer.")
 
 # Instruction sent with every batch to an external model.
 INSTRUCTION = (
     "For each numbered Portuguese review return one JSON object, in order, with the fields pain_point (one of "
-    + ", ".join(PAIN_POINTS)
+    + ", ".join(TEAMS)
     + "), subtype, sentiment (0 mild to 1 extreme), en_translation, key_phrase and suggestion. "
     "Answer with a JSON list only."
 )
@@ -263,7 +260,7 @@ def text_key() -> Column:
 
 def usable(annotation: Column) -> Column:
     """True for an annotation that names one of the pain points."""
-    return F.coalesce(annotation["pain_point"].isin(*PAIN_POINTS), F.lit(False))
+    return F.coalesce(annotation["pain_point"].isin(*TEAMS), F.lit(False))
 
 
 def answers_by_text(answers: DataFrame) -> DataFrame:

@@ -91,11 +91,11 @@ def test_lexicon_labels_and_every_review_once(spark, scratch):
     answers = text.annotate_batches(spark, d, answers_dir=os.path.join(scratch, "a"), numbered=numbered)
     rows = {r["review_id"]: r for r in text.parse_answers(numbered, answers).collect()}
     assert len(rows) == len(MESSAGES)
-    assert rows["r000"]["pain_point"] == "not_received"
-    assert rows["r001"]["pain_point"] == "product_damaged"
-    assert rows["r002"]["pain_point"] == "partial_delivery"
-    assert rows["r003"]["pain_point"] == "delivery_delay"
-    assert rows["r007"]["pain_point"] == "other"
+    assert rows["r000"]["pain_point"] == "carrier"
+    assert rows["r001"]["pain_point"] == "warehouse"
+    assert rows["r002"]["pain_point"] == "warehouse"
+    assert rows["r003"]["pain_point"] == "carrier"
+    assert rows["r007"]["pain_point"] == "unclear"
     assert rows["r002"]["sentiment"] > rows["r007"]["sentiment"]
     assert all(0.0 <= r["sentiment"] <= 1.0 for r in rows.values())
 
@@ -107,7 +107,7 @@ def test_model_client_failures_give_error_rows(spark, scratch):
     # that is too short, batch 2 fails on every attempt.
     def client(instruction, prompt):
         n = prompt.count("\n") + 1
-        item = {"pain_point": "delivery_delay", "subtype": "late", "sentiment": 0.5, "en_translation": "late",
+        item = {"pain_point": "carrier", "subtype": "late", "sentiment": 0.5, "en_translation": "late",
                 "key_phrase": "x", "suggestion": "y"}
         if prompt.startswith("1. O produto"):
             return "Here you go:\n```json\n" + json.dumps([item] * n) + "\n```"
@@ -122,11 +122,11 @@ def test_model_client_failures_give_error_rows(spark, scratch):
     assert {r["batch_id"]: r["attempts"] for r in answers.collect()} == {0: 1, 1: 1, 2: 2}
     parsed = text.parse_answers(numbered, answers)
     got = {(r["batch_id"], r["pain_point"]): r["n"] for r in parsed.groupBy("batch_id", "pain_point").agg(F.count("*").alias("n")).collect()}
-    assert got == {(0, "delivery_delay"): 10, (1, "delivery_delay"): 4, (1, "ERROR"): 6, (2, "ERROR"): 3}
+    assert got == {(0, "carrier"): 10, (1, "carrier"): 4, (1, "ERROR"): 6, (2, "ERROR"): 3}
 
 
 def test_parse_answer_shapes(spark):
-    item = {"pain_point": "refund_issue", "subtype": "s", "sentiment": 0.9, "en_translation": "t", "key_phrase": "k", "suggestion": "g"}
+    item = {"pain_point": "support", "subtype": "s", "sentiment": 0.9, "en_translation": "t", "key_phrase": "k", "suggestion": "g"}
     bad = dict(item, pain_point="invented_label")
     answers = [
         (0, json.dumps([item, item])),
@@ -146,7 +146,7 @@ def test_parse_answer_shapes(spark):
     )
     df = spark.createDataFrame(answers, "batch_id int, answer string")
     got = {(r["batch_id"], r["position"]): r["pain_point"] for r in text.parse_answers(numbered, df).collect()}
-    ok, err = "refund_issue", "ERROR"
+    ok, err = "support", "ERROR"
     expected = {
         0: (ok, ok), 1: (ok, ok), 2: (ok, ok), 3: (ok, err), 4: (ok, ok),
         5: (ok, err), 6: (err, err), 7: (err, err), 8: (err, err), 9: (err, ok),
@@ -164,8 +164,8 @@ def test_summary_theme_mix_and_strongest(spark, scratch):
     assert [r["n"] for r in ranked] == sorted((r["n"] for r in ranked), reverse=True)
     assert sum(r["n"] for r in ranked) == len(valid)
     assert ranked[-1]["cum_pct"] == 100.0
-    first = min((r for r in valid if r["pain_point"] == "not_received"), key=lambda r: (r["batch_id"], r["position"]))
-    assert summary["not_received"]["sample_review_id"] == first["review_id"]
+    first = min((r for r in valid if r["pain_point"] == "carrier"), key=lambda r: (r["batch_id"], r["position"]))
+    assert summary["carrier"]["sample_review_id"] == first["review_id"]
 
     mix = text.theme_mix(spark, d).collect()
     assert sum(r["n"] for r in mix) == len(valid)
@@ -187,7 +187,7 @@ def test_a_batch_answered_twice_is_parsed_once(spark, scratch):
 
 def test_only_new_and_failed_texts_are_sent_again(spark, scratch):
     """Made-up model client: it notes every prompt in a file, and fails on some texts while the outage lasts."""
-    item = {"pain_point": "other", "subtype": "s", "sentiment": 0.5, "en_translation": "t", "key_phrase": "k", "suggestion": "g"}
+    item = {"pain_point": "unclear", "subtype": "s", "sentiment": 0.5, "en_translation": "t", "key_phrase": "k", "suggestion": "g"}
     log, outage = os.path.join(scratch, "calls"), os.path.join(scratch, "outage")
     os.mkdir(log)
     open(outage, "w").close()
@@ -222,6 +222,6 @@ def test_only_new_and_failed_texts_are_sent_again(spark, scratch):
     rows += [review("a000", "o500", 1, message="algo novo"), review("a001", "o501", 1, message=MESSAGES[0])]
     more = write_tables(spark, os.path.join(scratch, "more"), {"purchase_reviews": rows, "purchases": [purchase("o1", "c1")], "shoppers": [shopper("c1", "u1")]})
     found = labels(more)
-    assert set(found.values()) == {"other"} and len(found) == len(MESSAGES) + 2
+    assert set(found.values()) == {"unclear"} and len(found) == len(MESSAGES) + 2
     assert sent() == sorted([*MESSAGES[10:20], "algo novo"])
     assert labels(more) == found and sent() == []

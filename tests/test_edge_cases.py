@@ -128,20 +128,20 @@ def test_short_and_broken_answers_become_error_rows(spark):
     )
     # Model answers are made up for the test: batch 0 answers two of three reviews, batch 1 is not JSON.
     answers = spark.createDataFrame(
-        [(0, '```json\n[{"pain_point": "delivery_delay", "sentiment": 0.5}, {"pain_point": "other"}]\n```'), (1, "sorry, no idea")],
+        [(0, '```json\n[{"pain_point": "carrier", "sentiment": 0.5}, {"pain_point": "unclear"}]\n```'), (1, "sorry, no idea")],
         "batch_id int, answer string",
     )
     got = {r["review_id"]: r["pain_point"] for r in text.parse_answers(numbered, answers).collect()}
-    assert got == {"r1": "delivery_delay", "r2": "other", "r3": "ERROR", "s1": "ERROR", "s2": "ERROR"}
+    assert got == {"r1": "carrier", "r2": "unclear", "r3": "ERROR", "s1": "ERROR", "s2": "ERROR"}
 
 
 @pytest.mark.parametrize(
     "answer,n",
     [
-        ('[{"pain_point": "refund_issue"}]', 1),
-        ('{"results": [{"pain_point": "refund_issue"}, {"pain_point": "other"}]}', 2),
-        ('Here you go: [{"pain_point": "not_received"}] hope it helps', 1),
-        ('{"pain_point": "product_damaged", "subtype": "x"}', 1),
+        ('[{"pain_point": "support"}]', 1),
+        ('{"results": [{"pain_point": "support"}, {"pain_point": "unclear"}]}', 2),
+        ('Here you go: [{"pain_point": "carrier"}] hope it helps', 1),
+        ('{"pain_point": "warehouse", "subtype": "x"}', 1),
         ("[{broken", 0),
     ],
 )
