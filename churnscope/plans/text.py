@@ -42,15 +42,15 @@ TEAMS = ("carrier", "warehouse", "support", "unclear")
 LEXICON = (
     ("carrier", "still waiting", ("não chegou", "nao chegou", "não recebi", "nao recebi", "cadê", "cade meu"),
      "The parcel has not come.", "Ask the carrier where it is and send another one if it is lost."),
-    ("warehouse", "something missing", ("falt", "incomplet", "veio só", "veio so"),
+    ("warehouse", "something missing", ("faltou", "faltando", "falta", "incompleto", "incompleta", "veio só", "veio so"),
      "Part of the purchase was not in the parcel.", "Weigh parcels before they leave."),
-    ("warehouse", "came broken", ("quebrad", "danificad", "amassad", "defeito"),
+    ("warehouse", "came broken", ("quebrado", "quebrada", "danificado", "danificada", "amassado", "amassada", "defeito"),
      "The item was broken on arrival.", "Test the packaging of this product."),
-    ("warehouse", "another item", ("diferente", "errad", "não é o", "nao e o"),
+    ("warehouse", "another item", ("diferente", "errado", "errada", "não é o", "nao e o"),
      "Another item came than the one shown.", "Scan items when they are picked."),
-    ("carrier", "came late", ("atras", "demor"),
+    ("carrier", "came late", ("atraso", "atrasado", "atrasada", "demorou", "demora"),
      "The parcel took too long.", "Promise later dates on this route or change the carrier."),
-    ("support", "money back", ("reembols", "estorno", "devoluç", "devoluc", "dinheiro de volta"),
+    ("support", "money back", ("reembolso", "estorno", "devolução", "devolucao", "dinheiro de volta"),
      "The buyer wants their money back.", "Pay back on the day the return arrives."),
     ("support", "no reply", ("atendimento", "não responde", "nao responde", "sem resposta"),
      "Nobody answered the buyer.", "Show unanswered messages to a second person."),
@@ -307,14 +307,19 @@ def annotate_batches(
     todo = materialize(number_batches(once).withColumn("batch_id", F.col("batch_id") + first))
     batches = batches_of(todo)
     keys = todo.groupBy("batch_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "key"))), lambda x: x["key"]).alias("text_keys"))
-    n_batches = (todo.agg(F.max("batch_id")).first()[0] or first - 1) + 1 - first if not todo.isEmpty() else 0
+    last = todo.agg(F.max("batch_id")).first()[0]
+    n_batches = 0 if last is None else last + 1 - first
     step, done = wave or max(n_batches, 1), 0
     while done * step < n_batches and (max_waves is None or done < max_waves):
         part = F.col("batch_id").between(first + done * step, first + (done + 1) * step - 1)
         answers = annotator(batches.filter(part), todo.filter(part)).select("batch_id", "answer", "attempts")
         answers.join(keys, "batch_id").write.mode("append").parquet(path)
         done += 1
-    return spark.read.schema("batch_id int, answer string, attempts int, text_keys array<string>").parquet(path)
+    schema = "batch_id int, answer string, attempts int, text_keys array<string>"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # no review has ever needed an answer
+        return spark.createDataFrame([], schema)
 
 
 def annotate_reviews_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
