@@ -26,6 +26,7 @@ from churnscope.llm.texts import mix, text_blocks
 DIMENSIONS = 1024
 UNKNOWN = "und"
 _GAP = 0  # stands for any run of characters that are no letters
+_TEXTS, _SLICE = 256, 4096  # texts, and distinct runs, whose vectors are held at a time
 _FIXED_POINT = 1 << 24  # prototypes are summed as integers, so the sum does not depend on the order of tasks
 
 
@@ -47,8 +48,8 @@ class Encoder:
             self.vectors[code] = np.where(bits >> np.uint64(63), 1, -1).astype(np.int8)
         return self.vectors[code]
 
-    def runs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts (text x distinct run), the vectors of the distinct runs, and whether each text has a letter."""
+    def bundle(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sum of the runs' vectors of every text, its number of runs, and whether it has a letter."""
         lowered = [f" {t.lower()} " if t else " " for t in texts]
         codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         doc = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
@@ -57,15 +58,31 @@ class Encoder:
         keep[0] = True
         keep[1:] |= letter[:-1] | (doc[1:] != doc[:-1])  # one gap after each word and one before each text
         symbols, place = np.unique(np.where(letter, codes, _GAP)[keep], return_inverse=True)
+        has_letter = np.bincount(doc, weights=letter, minlength=len(texts)) > 0
         doc, n = doc[keep], len(symbols)
         inside = doc[2:] == doc[:-2]
         triple = ((place[:-2] * n + place[1:-1]) * n + place[2:])[inside]
-        found, which = np.unique(triple, return_inverse=True)
-        counts = np.bincount(doc[2:][inside] * max(len(found), 1) + which, minlength=len(texts) * len(found))
+        order = np.argsort(triple, kind="stable")
+        doc, triple = doc[2:][inside][order], triple[order]
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(triple), 1), dtype=bool), triple[1:] != triple[:-1]]))
+        which = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(triple))))
         letters = np.stack([self.letter(int(c)) for c in symbols])
-        bound = np.roll(letters, 2, axis=1)[found // (n * n)] * np.roll(letters, 1, axis=1)[found // n % n] * letters[found % n]
-        has_letter = np.bincount(doc, weights=letter[keep], minlength=len(texts)) > 0
-        return counts.reshape(len(texts), len(found)).astype(np.float32), bound.astype(np.float32), has_letter
+        before, between = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
+        vectors = np.zeros((len(texts), self.dimensions), dtype=np.float32)
+        for low in range(0, len(first), _SLICE):
+            runs = triple[first[low : low + _SLICE]]
+            part = slice(first[low], first[low + _SLICE] if low + _SLICE < len(first) else len(triple))
+            counts = np.bincount(doc[part] * len(runs) + which[part] - low, minlength=len(texts) * len(runs))
+            bound = before[runs // (n * n)] * between[runs // n % n] * letters[runs % n]
+            vectors += counts.reshape(len(texts), len(runs)).astype(np.float32) @ bound.astype(np.float32)
+        return vectors, np.bincount(doc, minlength=len(texts)), has_letter
+
+
+def few_texts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Blocks of bounded text with at most _TEXTS rows each."""
+    for block in text_blocks(batch, column):
+        for start in range(0, block.num_rows, _TEXTS):
+            yield block.slice(start, _TEXTS)
 
 
 @dataclass(frozen=True)
@@ -88,12 +105,12 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", dimension
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sums = Encoder(dimensions), {}
         for batch in batches:
-            for part in text_blocks(batch, "_text"):
-                counts, bound, _ = encoder.runs(part.column("_text").to_pylist())
-                counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+            for part in few_texts(batch, "_text"):
+                vectors, n_runs, _ = encoder.bundle(part.column("_text").to_pylist())
+                vectors /= np.maximum(n_runs, 1)[:, None]
                 names = np.array(part.column("_lang").to_pylist(), dtype=object)
                 for name in set(names):
-                    vector = counts[names == name].sum(axis=0) @ bound
+                    vector = vectors[names == name].sum(axis=0, dtype=np.float64)
                     sums[name] = sums.get(name, 0) + np.rint(vector * _FIXED_POINT).astype(np.int64)
         for name, vector in sums.items():
             yield pa.RecordBatch.from_pydict(
@@ -130,9 +147,8 @@ def predict(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(prototypes.vectors.shape[1])
         for batch in batches:
-            for part in text_blocks(batch, text):
-                counts, bound, known = encoder.runs(part.column(text).to_pylist())
-                vectors = counts @ bound
+            for part in few_texts(batch, text):
+                vectors, _, known = encoder.bundle(part.column(text).to_pylist())
                 length = np.linalg.norm(vectors, axis=1)
                 cosine = vectors @ prototypes.vectors.T / np.maximum(length, 1e-9)[:, None]
                 known = known & bool(prototypes.languages)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -153,3 +154,19 @@ def test_languages_of_held_out_texts(spark, odd_docs):
         assert (r["lang_pred"] == "und") == (not any(c.isalpha() for c in r["text"] or ""))
     nothing = language.learn(docs.limit(0))
     assert {r["lang_pred"] for r in language.predict(odd_docs, nothing).collect()} == {"und"}
+
+
+def test_text_vectors_equal_plain_sums_in_bounded_memory():
+    encoder = language.Encoder(64)
+    texts = ["Ab, cab!", "ünï 12 x", None, "", "7", "abab " * 9]
+    vectors, n_runs, has_letter = encoder.bundle(texts)
+    for k, text in enumerate(texts):
+        letters = [0] + [ord(c) for w in re.split(r"[^a-zü-ÿï]+", (text or "").lower()) if w for c in w + "\0"]
+        runs = list(zip(letters, letters[1:], letters[2:]))
+        plain = sum((np.roll(encoder.letter(a), 2) * np.roll(encoder.letter(b), 1) * encoder.letter(c) for a, b, c in runs), np.zeros(64))
+        assert np.array_equal(vectors[k], plain) and n_runs[k] == len(runs) and has_letter[k] == (len(letters) > 1)
+    rare = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA5, 200_000)))
+    tracemalloc.start()
+    language.Encoder().bundle([rare])
+    assert tracemalloc.get_traced_memory()[1] < 300e6  # one vector per distinct run at once would take 800 MB
+    tracemalloc.stop()
