@@ -1,15 +1,19 @@
 """Removal of passages that documents repeat, found by winnowing over line hashes.
 
-A document is a sequence of lines. A gram is the shortest run of whole lines
-from a given line on that has at least NOISE_WORDS words. Among the grams inside
-each run of lines with at least PASSAGE_WORDS words, the one with the smallest
-hash is kept as a fingerprint. Equal runs keep equal fingerprints, so every
-repeated run of PASSAGE_WORDS words is found, shorter ones down to NOISE_WORDS
-may be, and nothing shorter ever is; yet most grams need not be compared.
-
-Places with the same fingerprint are joined with the earliest of them (by
-document id, then line), the match is extended line by line both ways, and the
-later run is deleted. The earliest copy of a line therefore always stays.
+A repeated passage may start and end anywhere, so the line breaks of a text
+don't matter here: a line of LINE_WORDS words is taken from every word on. Of
+the lines inside a run of PASSAGE_WORDS words, the one with the smallest hash is
+the run's fingerprint. Equal runs have equal fingerprints wherever they stand,
+and neighbouring runs mostly share theirs, so there is about one for every 13 words.
+
+A run can be a repeat only if its fingerprint occurs at two places. All such
+runs are placed: the earliest place (by document id, then by word) keeps the
+run, all others delete it. Runs that overlap add up, so every match reaches as
+far as the two texts agree, both ways.
+
+No step gathers the places of one passage: unique fingerprints and earliest
+places, one row each, are what goes back to the texts, so a passage that a large
+share of the documents hold costs no more than others.
 """
 
 from __future__ import annotations
@@ -18,137 +22,151 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.texts import TextBlock, text_blocks
+from churnscope.llm.texts import TextBlock, mix, repeated, text_blocks
 from churnscope.sources.storage import materialize
 
-NOISE_WORDS = 25
+LINE_WORDS = 25
 PASSAGE_WORDS = 50
 
-_SKETCH = pa.struct([("at", pa.int32()), ("print", pa.int64())])
 
+def fingerprints(block: TextBlock, passage: int, line: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every run of `passage` words inside one text, its fingerprint, and the place of that.
 
-def fingerprints(words: np.ndarray, gram_end: np.ndarray, gram_hash: np.ndarray, passage: int) -> list[int]:
-    """First lines of the grams that one document keeps.
-
-    `gram_end` is the line after each gram (past the last line + 1 if there is
-    none). Of equal hashes the one kept before is taken again, else the last,
-    so a line repeated over and over gives few fingerprints.
+    Of equal hashes the last counts, so equal runs at two places never take
+    their fingerprint from the same place.
     """
-    total = np.concatenate([[0], np.cumsum(words)])
-    run_end = np.searchsorted(total, total[:-1] + passage)
-    last = np.searchsorted(gram_end, run_end, side="right")  # grams from here on end after the run
-    kept: list[int] = []
-    for start in np.flatnonzero((words > 0) & (run_end <= len(words))):
-        inside = gram_hash[start : last[start]]
-        lowest = inside.min()
-        if not kept or kept[-1] < start or gram_hash[kept[-1]] != lowest:
-            kept.append(int(start + len(inside) - 1 - np.argmin(inside[::-1])))
-    return sorted(set(kept))
+    hashes = block.runs(line)
+    starts = np.flatnonzero(block.word_doc[: max(0, len(block.word_doc) - passage + 1)] == block.word_doc[passage - 1 :])
+    lowest, place, width = hashes, np.arange(len(hashes)), 1
+    while width < passage - line + 1:  # minima of ever wider windows
+        step = min(width, passage - line + 1 - width)
+        later = lowest[step:] <= lowest[:-step]
+        place = np.where(later, place[step:], place[:-step])
+        lowest = np.minimum(lowest[step:], lowest[:-step])
+        width += step
+    return starts, lowest[starts].view(np.int64), place[starts]
 
 
-def sketch(docs: DataFrame, noise: int, passage: int) -> DataFrame:
-    """Per document (_id, _hash, _text): the hashes of its lines and its fingerprints."""
+def sketch(docs: DataFrame, passage: int, line: int) -> DataFrame:
+    """Fingerprints of every text (_hash, _text): _hash, print, and whether it occurs `again` in the same text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_blocks(batch, "_text"):
                 block = TextBlock(part.column("_text"))
-                doc, start, end = block.lines()
-                first_word, last_word = np.searchsorted(block.word_start, np.stack([start, end]))
-                line_hash = block.hashes(start, end).view(np.int64)
-                bounds = np.searchsorted(doc, np.arange(block.n_docs + 1))
-                lines, marks = [], []
-                for low, high in zip(bounds[:-1], bounds[1:]):
-                    words = (last_word - first_word)[low:high]
-                    total = np.concatenate([[0], np.cumsum(words)])
-                    gram_end = np.searchsorted(total, total[:-1] + noise)
-                    whole = np.minimum(gram_end, high - low)
-                    gram_hash = block.hashes(start[low:high], end[low:high][whole - 1]).view(np.int64)
-                    kept = fingerprints(words, gram_end, gram_hash, passage) if total[-1] >= passage else []
-                    lines.append(line_hash[low:high])
-                    marks.append([{"at": k, "print": int(gram_hash[k])} for k in kept])
-                columns = [part.column("_id"), part.column("_hash"), pa.array(lines, pa.list_(pa.int64())), pa.array(marks, pa.list_(_SKETCH))]
-                yield pa.RecordBatch.from_arrays(columns, names=["_id", "_hash", "lines", "marks"])
-
-    kind = docs.schema["_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"_id {kind}, _hash long, lines array<long>, marks array<struct<at: int, print: long>>")
-
-
-def extend(own: np.ndarray, other: np.ndarray, places: list[dict[str, int]]) -> list[tuple[int, int]]:
-    """Runs of `own` lines that equal `other` lines around each matching pair of places."""
-    runs: list[tuple[int, int]] = []
-    reached: dict[int, int] = {}  # by shift between the two documents: where its last run ended
-    for pair in sorted(places, key=lambda p: p["at"]):
-        at, shift = pair["at"], pair["at"] - pair["at0"]
-        if at < reached.get(shift, 0):
-            continue
-        low, high = max(0, shift), min(len(own), len(other) + shift)
-        same = own[low:high] == other[low - shift : high - shift]
-        before, after = np.flatnonzero(~same[: at - low]), np.flatnonzero(~same[at - low :])
-        start = low + int(before[-1]) + 1 if len(before) else low
-        reached[shift] = end = at + int(after[0]) if len(after) else high
-        if end > start:
-            runs.append((start, end))
-    return runs
-
-
-def repeated_runs(sketches: DataFrame) -> DataFrame:
-    """Per document with a repeated run: _id, _hash and `runs`, its lines to delete (start, end exclusive)."""
-    named = sketches.filter("_id is not null")
-    places = named.select("_id", "_hash", F.explode("marks").alias("_m")).select("_id", "_hash", "_m.at", "_m.print")
-    here = F.struct("_id", "_hash", "at")
-    first = places.groupBy("print").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last").drop("last")
-    # Written tables on both sides let Spark split a passage that a large share of the documents hold.
-    matches = places.join(materialize(first), "print").filter(here != F.col("first"))
-    pairs = matches.groupBy("_id", "_hash", F.col("first._id").alias("_id0"), F.col("first._hash").alias("_hash0")).agg(
-        F.collect_set(F.struct("at", F.col("first.at").alias("at0"))).alias("places")
-    )
-    pairs = materialize(pairs)
-    lines = sketches.select("_id", "_hash", "lines").dropDuplicates(["_id", "_hash"])
-    lines = materialize(lines)
-    both = pairs.join(lines, ["_id", "_hash"]).join(
-        lines.select(F.col("_id").alias("_id0"), F.col("_hash").alias("_hash0"), F.col("lines").alias("lines0")), ["_id0", "_hash0"]
-    )
+                starts, prints, place = fingerprints(block, passage, line)
+                new = np.flatnonzero(np.diff(place, prepend=-1))
+                doc, prints = block.word_doc[starts[new]], prints[new]
+                again, later = repeated(doc, prints.view(np.uint64))
+                columns = [part.column("_hash").take(pa.array(doc[~later])), pa.array(prints[~later]), pa.array(again[~later])]
+                yield pa.RecordBatch.from_arrays(columns, names=["_hash", "print", "again"])
+
+    return docs.mapInArrow(run, "_hash long, print long, again boolean")
+
+
+def suspects(block: TextBlock, alone: pa.Array, passage: int, line: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all runs, and which of them may be repeats: `alone` lists the fingerprints that occur once in all texts."""
+    starts, prints, _ = fingerprints(block, passage, line)
+    return starts, ~np.isin(prints, alone.flatten().to_numpy())
+
+
+def runs_of(texts: DataFrame, passage: int, line: int) -> DataFrame:
+    """Runs that may be repeats, of every text's first document: run (a hash), _id, _hash, and `at`, its first word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            columns = (batch.column(c) for c in ("lines", "lines0", "places"))
-            runs = [
-                [{"start": s, "end": e} for s, e in extend(own.values.to_numpy(), other.values.to_numpy(), places.as_py())]
-                for own, other, places in zip(*columns)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_hash"), pa.array(runs, run_type)], names=["_id", "_hash", "runs"])
+            for part in text_blocks(batch.filter(pc.equal(batch.column("_id"), batch.column("_first"))), "_text"):
+                block = TextBlock(part.column("_text"))
+                starts, possible = suspects(block, part.column("_alone"), passage, line)
+                starts = starts[possible]
+                doc = block.word_doc[starts]
+                rows = pa.array(doc)
+                columns = [pa.array(block.runs(passage)[starts].view(np.int64)), part.column("_id").take(rows), part.column("_hash").take(rows)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(starts - block.first_word[doc])], names=["run", "_id", "_hash", "at"])
+
+    return texts.mapInArrow(run, f"run long, _id {texts.schema['_id'].dataType.simpleString()}, _hash long, at long")
+
 
-    kind = sketches.schema["_id"].dataType.simpleString()
-    found = both.select("_id", "_hash", "lines", "lines0", "places").mapInArrow(
-        run, f"_id {kind}, _hash long, runs array<struct<start: int, end: int>>"
-    )
-    return found.groupBy("_id", "_hash").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+def cut(data: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> str:
+    """A text without the words marked as gone, given all words' places.
+
+    Of the white space around a deleted stretch one side stays, that with a line break if only one has any.
+    """
+    edge = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    kept, at = [], 0
+    for first, after in zip(edge[::2], edge[1::2]):
+        resume = start[after] if after < len(start) else len(data)
+        if first:
+            space, space_after = data[end[first - 1] : start[first]], data[end[after - 1] : resume]
+            kept += [data[at : end[first - 1]], space if b"\n" in space and b"\n" not in space_after else space_after]
+        at = resume
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def without_runs(texts: DataFrame, passage: int, line: int) -> DataFrame:
+    """The rows of `texts` with repeated runs cut out of _text, and the number of words cut, `removed_words`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_blocks(batch, "_text"):
+                block = TextBlock(part.column("_text"))
+                starts, possible = suspects(block, part.column("_alone"), passage, line)
+                named = part.column("_id").is_valid().to_numpy(zero_copy_only=False)
+                copy = pc.not_equal(part.column("_id"), part.column("_first")).fill_null(False).to_numpy(zero_copy_only=False)
+                keeps = part.column("_keeps")
+                doc = np.repeat(np.arange(part.num_rows), keeps.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                first = keeps.flatten().to_numpy() + block.first_word[doc]
+                owner = block.word_doc[starts]
+                delete = starts[named[owner] & (copy[owner] | possible & ~np.isin(starts, first))]
+                depth = np.zeros(len(block.word_start) + 1, dtype=np.int64)
+                np.add.at(depth, delete, 1)
+                np.add.at(depth, delete + passage, -1)
+                gone = np.cumsum(depth)[:-1] > 0
+                removed = np.add.reduceat(np.append(gone, False), block.first_word[:-1], dtype=np.int64) if part.num_rows else np.zeros(0, np.int64)
+                removed[np.diff(block.first_word) == 0] = 0
+                texts_left = part.column("_text").to_pylist()
+                for k in np.flatnonzero(removed):
+                    words = slice(block.first_word[k], block.first_word[k + 1])
+                    low, high = block.offsets[k], block.offsets[k + 1]
+                    texts_left[k] = cut(block.data[low:high].tobytes(), block.word_start[words] - low, block.word_end[words] - low, gone[words])
+                at = part.schema.get_field_index("_text")
+                changed = part.set_column(at, "_text", pa.array(texts_left, pa.string()))
+                yield changed.append_column("removed_words", pa.array(removed))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields)
+    return texts.mapInArrow(run, f"{fields}, removed_words long")
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", noise: int = NOISE_WORDS, passage: int = PASSAGE_WORDS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", passage: int = PASSAGE_WORDS, line: int = LINE_WORDS
 ) -> DataFrame:
-    """`docs` with later copies of repeated passages deleted from the text, and the number of deleted lines.
+    """`docs` with later copies of repeated passages deleted from the text, and the number of deleted words.
 
+    A word goes if it lies in a run of `passage` words that occurs at an earlier
+    place, be it in a document with a smaller key or further up in the same text.
+    Shorter repeats stay. Words are compared, not the white space between them.
     Every row stays; a text that is all repeated becomes empty, a null text
     stays null. Rows with equal key and text count as one place, so neither
     loses anything to the other. A row with a null key has no place in the order: it
     keeps its text and takes nothing from others. The added column is
-    `removed_lines` (an existing one is replaced). `docs` is read twice.
+    `removed_words` (an existing one is replaced). `docs` is read several times.
     """
-    kept = docs.drop("removed_lines")
-    own_hash = F.xxhash64(F.col(text))
-    sketches = materialize(sketch(kept.select(F.col(key).alias("_id"), own_hash.alias("_hash"), F.col(text).alias("_text")), noise, passage))
-    runs = materialize(repeated_runs(sketches).select(F.col("_id").alias("_run_id"), F.col("_hash").alias("_run_hash"), F.col("runs").alias("_runs")))
-    joined = kept.join(runs, F.col(key).eqNullSafe(F.col("_run_id")) & (own_hash == F.col("_run_hash")), "left")
-    lines = F.split(F.col(text), "\n")
-    left = F.filter(lines, lambda line, k: ~F.exists("_runs", lambda r: (r["start"] <= k) & (k < r["end"])))
-    changed = F.col("_runs").isNotNull()
-    return joined.withColumn(
-        "removed_lines", F.when(changed, F.size(lines) - F.size(left)).otherwise(0)
-    ).withColumn(text, F.when(changed, F.array_join(left, "\n")).otherwise(F.col(text))).select(*kept.columns, "removed_lines")
+    kept = docs.drop("removed_words")
+    others = F.struct(*[F.col(f"`{c}`") for c in kept.columns if c != text])
+    rows = kept.select(others.alias("_row"), F.col(key).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    named = rows.filter("_id is not null")
+    prints = sketch(named.select("_hash", "_text"), passage, line)
+    single = prints.groupBy("print").agg(F.min("_hash").alias("_hash"), F.max("_hash").alias("other"), F.max("again").alias("again"))
+    alone = single.filter("_hash = other and not again").groupBy("_hash").agg(F.collect_list("print").alias("_alone"))
+    first = named.groupBy("_hash").agg(F.min("_id").alias("_first"))
+    texts = materialize(first.join(alone, "_hash", "left"))
+    # The same join as in the last step but one column, so that Spark shuffles the texts once for both.
+    runs = runs_of(rows.join(texts, "_hash", "left"), passage, line)
+    earliest = runs.groupBy("run").agg(F.min(F.struct("_id", "_hash", "at")).alias("place"))
+    keeps = earliest.groupBy(F.col("place._hash").alias("_hash")).agg(F.collect_list("place.at").alias("_keeps"))
+    done = without_runs(rows.join(texts.join(keeps, "_hash", "left"), "_hash", "left"), passage, line)
+    return done.select(*[(F.col("_text") if c == text else F.col(f"_row.`{c}`")).alias(c) for c in kept.columns], "removed_words")

@@ -104,6 +104,15 @@ class TextBlock:
         inside = np.flatnonzero(self.word_doc[:n] == self.word_doc[size - 1 :])
         return inside, mix(total[inside])
 
+    def runs(self, size: int) -> np.ndarray:
+        """Hash of each run of `size` words, also across texts; as fast for long runs as for short ones."""
+        words = self.word_hashes()
+        up, down = _powers.get(len(words) + 1)
+        prefix = np.zeros(len(words) + 1, dtype=_U)
+        np.cumsum(words * up[:-1], out=prefix[1:])
+        n = max(0, len(words) - size + 1)
+        return mix((prefix[size : size + n] - prefix[:n]) * down[:n])
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text index, start and end of every line (split at line feeds; an empty text has one empty line)."""
         breaks = np.flatnonzero(self.data == 10)

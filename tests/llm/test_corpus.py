@@ -106,13 +106,59 @@ def test_later_copies_of_a_passage_go(spark):
     }
     rows = [(k, "\n".join(t), 1) for k, t in texts.items()] + [(8, None, 1), (9, "", 1), (3, "\n".join(passage), 1), (None, "\n".join(passage), 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs int")
-    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_repeats(docs).collect()}
-    assert found[1] == ("\n".join(texts[1]), 0) and found[2] == ("second\ntail two", 2) and found[3] == ("", 2)
-    assert found[4][1] == 0 and found[5] == ("x\ny", 6) and found[6][1] == found[7][1] == 0
+    found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in lines.remove_repeats(docs).collect()}
+    assert found[1] == ("\n".join(texts[1]), 0) and found[2] == ("second\ntwo", 63) and found[3] == ("", 62)
+    assert found[4][1] == 0 and found[5] == ("x\ny", 72) and found[6][1] == found[7][1] == 0
     assert found[8] == (None, 0) and found[9] == ("", 0) and found[None] == ("\n".join(passage), 0)
     assert lines.remove_repeats(docs.limit(0)).collect() == []
 
 
+def plain_removal(docs, passage):
+    """Words left of each text when every run of `passage` words is looked up among all earlier ones."""
+    seen, left = set(), {}
+    for key, text in sorted(docs.items()):
+        own = (text or "").split()
+        gone = set()
+        for k in range(len(own) - passage + 1):
+            run = tuple(own[k : k + passage])
+            if run in seen:
+                gone.update(range(k, k + passage))
+            seen.add(run)
+        left[key] = [w for k, w in enumerate(own) if k not in gone]
+    return left
+
+
+def test_repeated_passages_equal_looking_up_every_run(spark):
+    rng, docs = random.Random(3), {}
+    passages = [words(100 + k, rng.randint(45, 130)) for k in range(12)]
+    for key in range(150):
+        parts = [words(1000 + key, rng.randint(0, 60))]
+        for _ in range(rng.randint(0, 3)):
+            passage = rng.choice(passages)
+            start = rng.randrange(0, 30) if rng.random() < 0.4 else 0  # some documents hold only a part of it
+            parts += [passage[start:], words(rng.random(), rng.randint(0, 9))]
+        docs[key] = "".join(w + rng.choice("    \n") for part in parts for w in part)
+    docs |= {200: " ".join(["tick"] * 300), 201: "one two three " * 60, 202: "two three one " * 60, 203: docs[5]}
+    docs[204] = docs[200]
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in lines.remove_repeats(frame.repartition(5)).collect()}
+    expected = plain_removal(docs, 50)
+    assert {k: r["text"].split() for k, r in found.items()} == expected
+    assert all(r["removed_words"] == len(docs[k].split()) - len(expected[k]) for k, r in found.items())
+
+
+def test_passages_inside_longer_lines_go(spark):
+    passage = " ".join(words(7, 60))
+    texts = [(1, f"a {passage} b\nend"), (2, f"top\nc {passage} d\nend"), (3, passage), (3, passage), (4, f"{passage}\n\nlast é"), (5, None), (6, ""), (None, passage)]
+    docs = spark.createDataFrame([(k, t, "x", 0) for k, t in texts], "doc_id long, text string, _hash string, removed_words int")
+    found = lines.remove_repeats(docs)
+    assert found.columns == ["doc_id", "text", "_hash", "removed_words"]
+    rows = Counter((r["doc_id"], r["text"], r["removed_words"]) for r in found.collect())
+    expected = [(1, texts[0][1], 0), (2, "top\nc d\nend", 60), (3, "", 60), (3, "", 60), (4, "last é", 60), (5, None, 0), (6, "", 0), (None, passage, 0)]
+    assert rows == Counter(expected)
+    assert lines.remove_repeats(docs.limit(0)).collect() == []
+
+
 def test_search_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(4)
     vectors = {k: rng.integers(-3, 4, 8) / 4 for k in range(300)}
