@@ -11,12 +11,12 @@ stops as soon as its next point is too late to matter.
 
 Bands of the signature bring similar texts into common buckets. A bucket is led
 by the text that shares most buckets with others, as an original does with its
-copies, and all texts outside the leader's class are compared with it by the
-exact overlap of the multisets. Links are joined to classes, and a bucket of one
-class is done. In any other the leader goes and the rest is split by two further
-numbers of the signature, on which near copies mostly agree and others do not,
-before new leaders are chosen. So buckets shrink by a constant share in every
-pass, and a large group costs a few comparisons per text, not one per pair.
+copies, and all other texts are compared with it by the exact overlap of the
+multisets. Links are joined to classes, and a bucket of one class is done. The
+texts of all other buckets are compared with every text of another class that
+can be similar: similar texts have one of their rarest runs in common, whatever
+else they hold. So a large group costs a few comparisons per text, not one per
+pair, and no link between texts that share a bucket is lost.
 
 At similarity 0.8 two texts share about ten of 40 buckets, and fewer than one
 pair in 100,000 shares none.
@@ -39,8 +39,8 @@ from churnscope.sources.storage import materialize, write_and_read
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 40, 6
-#: Numbers of the signature that a bucket keeps for splitting, and those used in each pass.
-FURTHER, SPLIT = 32, 2
+#: Groups of runs whose number is counted to tell rare runs from common ones.
+SLOTS = 1 << 20
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -125,20 +125,17 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """Band keys of every text (_id, _digest, _text), and its signature with one byte a number."""
+    """Band keys of every text (_id, _digest, _text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_blocks(batch, "_text"):
                 doc, value = shingles(TextBlock(part.column("_text")))
-                signature = signatures(doc, value, part.num_rows, BANDS * ROWS)
-                keys = band_keys(signature, BANDS, ROWS)
-                short = pa.array([row.tobytes() for row in mix(signature.view(_U)).astype(np.uint8)], pa.binary())
+                keys = band_keys(signatures(doc, value, part.num_rows, BANDS * ROWS), BANDS, ROWS)
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
-                columns = [part.column("_id"), part.column("_digest"), bands, short]
-                yield pa.RecordBatch.from_arrays(columns, names=["_id", "_digest", "bands", "signature"])
+                yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("_digest"), bands], names=["_id", "_digest", "bands"])
 
-    return docs.mapInArrow(run, "_id long, _digest binary, bands array<long>, signature binary")
+    return docs.mapInArrow(run, "_id long, _digest binary, bands array<long>")
 
 
 def multisets(docs: DataFrame) -> DataFrame:
@@ -215,34 +212,81 @@ def classes(links: DataFrame) -> DataFrame:
         state = now
 
 
+def commonness(sets: DataFrame) -> np.ndarray:
+    """How common runs are, as one byte for each of `SLOTS` groups of runs that grows with the logarithm of their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            count += np.bincount(np.frombuffer(b"".join(batch.column("runs").to_pylist()), "<u4") % SLOTS, minlength=SLOTS)
+        slot = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(count[slot])], names=["slot", "n"])
+
+    # At most one row per slot, however many texts there are.
+    found = sets.select("runs").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, dtype=np.uint8)
+    common[found.column("slot").to_numpy()] = np.minimum(255, 6 * np.log2(found.column("n").to_numpy() + 1.0))
+    return common
+
+
+def rare_runs(sets: DataFrame, common: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest runs of every text (_id, class, runs), from the rarest on: enough of them that similar texts share one.
+
+    A similar text holds s * n of n runs at least. In any common order of the
+    runs, the first one that both hold is thus among the first n - s * n + 1.
+    `left` counts the runs of the text from this one on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, left = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+            size, length = np.zeros((2, batch.num_rows), dtype=np.int64)
+            for k, text in enumerate(batch.column("runs")):
+                runs = np.frombuffer(text.as_py(), "<u4")
+                n = size[k] = len(runs)
+                order = np.lexsort((runs, common[runs % SLOTS]))[: n - math.ceil(similarity * n - 1e-6) + 1]
+                kept.append(runs[order])
+                left.append(n - np.arange(len(order)))
+                length[k] = len(order)
+            row = np.repeat(np.arange(batch.num_rows), length)
+            columns = [pa.array(np.concatenate(kept).astype(np.int64)), batch.column("_id").take(pa.array(row)), batch.column("class").take(pa.array(row))]
+            columns += [pa.array(size[row]), pa.array(np.concatenate(left))]
+            yield pa.RecordBatch.from_arrays(columns, names=["run", "id", "class", "n", "left"])
+
+    return sets.select("_id", "class", "runs").mapInArrow(run, "run long, id long, class long, n long, left long")
+
+
+def possible_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of texts (_id, class, runs) in different classes that can be similar, by their rarest runs and lengths."""
+    rare = written(rare_runs(sets, commonness(sets), similarity))
+    # Texts of one class that hold a run at the same place are one kind; kinds meet first, so copies are not paired with each other.
+    kind = ["run", "class", "n", "left"]
+    second = [F.col(c).alias(f"{c}_b") for c in kind[1:]]
+    kinds = written(rare.select(*kind).distinct())
+    # From their first common run on, both texts must have as many runs left as similar texts of these lengths share.
+    enough = F.least("left", "left_b") >= similarity / (1 + similarity) * (F.col("n") + F.col("n_b")) - 1e-6
+    meeting = kinds.join(kinds.select("run", *second), "run").filter(F.col("class") < F.col("class_b")).filter(enough)
+    pairs = meeting.join(rare.select(*kind, F.col("id").alias("a")), kind)
+    pairs = pairs.join(rare.select("run", *second, F.col("id").alias("b")), ["run", "class_b", "n_b", "left_b"])
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def all_classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Classes (id, smallest) of texts that share buckets.
 
-    `members` has a row per bucket and text: bucket, id, `weight` (how many
-    texts it meets in all buckets) and `further`, bytes to split the bucket by.
-    Most links are found in the first pass, so classes are joined after it and
-    at the end; in between, later links only spare no comparison. What is left
-    by then is mostly one class and a few strangers, which share fewest buckets.
-    So the text of least weight leads as well: one comparison with each of the others settles it.
+    `members` has a row per bucket and text: bucket, id and `weight` (how many
+    texts it meets in all buckets). Comparing each bucket with its leader finds
+    most links. Texts of buckets that still hold several classes are then
+    compared with every text of another class that can be similar.
     """
-    links, linked, members, used = None, None, members.withColumn("class", F.col("id")), 0
-    while True:
-        rank = F.struct("weight", (-F.col("id")).alias("minus"), "class")
-        leads = F.array(F.max(rank)) if linked is None else F.array(F.max(rank), F.min(rank))
-        leaders = members.groupBy("bucket").agg(leads.alias("leads"), F.min("class").alias("low"), F.max("class").alias("high"))
-        leaders = leaders.filter("low != high").select("bucket", F.transform("leads", lambda r: F.struct((-r["minus"]).alias("id"), r["class"].alias("class"))).alias("leads"))
-        mixed = written(members.join(written(leaders) if linked is None else leaders, "bucket"))
-        if mixed.isEmpty():
-            return classes(links) if links is not None else members.select("id", F.col("id").alias("smallest")).limit(0)
-        pairs = mixed.select("id", "class", F.explode("leads").alias("lead")).filter("class != lead.class")
-        pairs = pairs.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"))
-        found = written(verify(pairs.distinct(), sets, similarity))
-        links = found if links is None else links.union(found)
-        if linked is None:
-            linked = classes(found)
-            mixed = mixed.drop("class").join(linked, "id", "left").withColumn("class", F.coalesce("smallest", "id")).drop("smallest")
-        rest = mixed.filter("not exists(leads, lead -> lead.id = id)").withColumn("bucket", F.xxhash64("bucket", F.substring("further", 1 + used % FURTHER, SPLIT)))
-        members, used = rest.drop("leads"), used + SPLIT
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("lead"))
+    pairs = members.join(leaders.select("bucket", (-F.col("lead.minus")).alias("lead")), "bucket").filter("id != lead")
+    found = written(verify(pairs.select(F.greatest("id", "lead").alias("a"), F.least("id", "lead").alias("b")).distinct(), sets, similarity))
+    classed = members.join(classes(found), "id", "left").select("bucket", "id", F.coalesce("smallest", "id").alias("class"))
+    mixed = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    open_texts = classed.join(mixed, "bucket").select(F.col("id").alias("_id"), "class").distinct()
+    rest = written(sets.join(open_texts, "_id"))
+    return classes(found.union(verify(possible_pairs(rest, similarity), sets, similarity)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -259,18 +303,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     rows = docs.select(F.col(key).cast("long").alias("_id"), F.unhex(F.md5(content.cast("binary"))).alias("_digest"), content.alias("_text"))
     signed = materialize(sign(rows))
     # Exact copies are one text from here on, so a group of them costs no more than a single document.
-    texts = signed.groupBy("_digest").agg(F.min("_id").alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    texts = signed.groupBy("_digest").agg(F.min("_id").alias("first"), F.first("bands").alias("bands"))
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    keys = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
+    keys = texts.select("id", F.explode("bands").alias("bucket"))
     shared = written(keys.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
-    # The bytes after those of the text's own band, going round.
-    after = F.expr(f"substring(concat(signature, signature), int((band + 1) * {ROWS} % {BANDS * ROWS} + 1), {FURTHER})")
     members = written(keys.join(shared, "bucket"))
     weights = written(members.groupBy("id").agg(F.sum("size").alias("weight")))
-    signed_members = members.join(weights, "id").join(texts.select("id", "signature"), "id")
     wanted = texts.select("id", "_digest").join(weights.select("id"), "id").select(F.col("id").alias("_id"), "_digest")
     sets = written(multisets(rows.select("_digest", "_text").join(wanted, "_digest").dropDuplicates(["_digest"]).select("_id", "_text")))
-    linked = all_classes(signed_members.select("bucket", "id", "weight", after.alias("further")), sets, similarity)
+    linked = all_classes(members.join(weights, "id").select("bucket", "id", "weight"), sets, similarity)
     placed = texts.select("_digest", "first", "id").join(linked, "id", "left").withColumn("class", F.coalesce("smallest", "id"))
     placed = materialize(placed.select("_digest", "first", "class"))
     smallest = placed.groupBy("class").agg(F.min("first").alias("class_id"))

@@ -82,6 +82,17 @@ def test_classes_equal_comparing_every_pair(spark):
     assert found == dict(enumerate(classes)) and len(set(classes)) < 170
 
 
+def test_pairs_within_a_group_of_less_similar_texts_are_found(spark):
+    base, texts, n = words(9, 300), {}, 600
+    for k in range(n):
+        # Texts of different pairs are 0.75 alike, so they share many buckets; the two of a pair are 0.82 alike.
+        own = words(1000 + k, 85)
+        texts[k], texts[k + n] = base + own[:50], base + own[:15] + own[50:]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert found == {k: k % n for k in texts}
+
+
 def test_texts_with_one_id_keep_their_own_classes(spark):
     one, two = words(21, 80), words(22, 80)
     near = lambda text: [*text[:40], "other", *text[41:]]
