@@ -52,7 +52,7 @@ def period_persons(t: MarketTables, period: tuple[str, str, str], horizon: int)
         .filter("_in")
         .select(ID, (1 - flag(F.col("_back"))).alias(LABEL))
     )
-    features = impute(raw_feature_frame(known_by(t, end))).drop(LABEL)
+    features = impute(raw_feature_frame(known_by(t, end), f"persons-{end}")).drop(LABEL)
     recency = F.datediff(last, F.to_date(F.lit(EPOCH))) - F.col("last_purchase")
     held_out = F.pmod(F.xxhash64(ID, F.lit("held out")), F.lit(4)) == 0
     return persons.join(features, ID).select(

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
+from fixtures import review, write_tables
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from churnscope.plans import causal, cohorts, customers, delivery, journey, scoring, text, uplift
+from churnscope.plans import base, causal, cohorts, customers, delivery, journey, scoring, text, uplift
+from churnscope.sources.tables import load_tables
 
 # Jobs whose output grain is an entity (purchase, person, line, review, merchant, month x class).
 ENTITY_JOBS = [
@@ -51,3 +57,46 @@ def test_delivered_filter_and_columns_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
     # The lines scan reads only the four columns the scorecard needs.
     assert "ReadSchema: struct<order_id:string,seller_id:string,price:decimal(12,2),freight_value:decimal(12,2)>" in plan
+
+
+def shuffled(df) -> list[str]:
+    """Columns that the plan moves between tasks, one text per exchange of rows."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan.getvalue())
+
+
+def rounded(df) -> list[str]:
+    """All rows as texts; means may differ in their last digits, as sums depend on the order of rows."""
+    return sorted(str([round(v, 9) if isinstance(v, float) else v for v in row]) for row in df.collect())
+
+
+def test_reports_on_persons_join_purchases_to_them_once(spark, sf0001):
+    with base.delivered_at_hand(load_tables(spark, sf0001)) as ready:
+        frames = [base.customer_features(ready), customers.rfm_frame(ready), customers.payment_seller_frame(ready)]
+        plans = [f._jdf.queryExecution().optimizedPlan().toString() for f in frames]
+    assert all("InMemoryRelation" in p for p in plans)
+    usual = [base.customer_features, customers.rfm_frame, customers.payment_seller_frame]
+    for frame, build in zip(frames, usual, strict=True):
+        expected = build(load_tables(spark, sf0001))
+        assert rounded(frame) == rounded(expected)
+
+
+def test_review_texts_stay_where_they_are_when_scores_are_averaged(spark, scratch):
+    twice = review("r1", "o1", 1, message="made up for the test")
+    folder = write_tables(spark, scratch, {"purchase_reviews": [twice, twice, review("r1", "o1", 4, message="another text"), review("r1", "o1", 4)]})
+    scores = base.order_reviews(load_tables(spark, folder))
+    assert [(r["score"], r["n_reviews"]) for r in scores.collect()] == [(3.0, 3)]
+    assert "sha2" in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_split_takes_the_exact_share_and_moves_no_features(spark):
+    people = spark.range(5000).select(
+        F.col("id").cast("string").alias(scoring.ID), (F.col("id") % 3 == 0).cast("int").alias(scoring.LABEL), F.rand(1).alias("feature")
+    )
+    split = scoring.assign_split(people)
+    assert not any("feature" in columns for columns in shuffled(split))
+    place = F.row_number().over(Window.partitionBy(scoring.LABEL).orderBy(F.xxhash64(scoring.ID, F.lit(scoring.SPLIT_SEED)), scoring.ID))
+    share = F.round(F.count("*").over(Window.partitionBy(scoring.LABEL)) * 0.25)
+    expected = people.select(scoring.ID, F.when(place <= share, "test").otherwise("train").alias("split"))
+    assert sorted(split.select(scoring.ID, "split").collect()) == sorted(expected.collect())
