@@ -100,3 +100,8 @@ def test_split_takes_the_exact_share_and_moves_no_features(spark):
     share = F.round(F.count("*").over(Window.partitionBy(scoring.LABEL)) * 0.25)
     expected = people.select(scoring.ID, F.when(place <= share, "test").otherwise("train").alias("split"))
     assert sorted(split.select(scoring.ID, "split").collect()) == sorted(expected.collect())
+
+
+def test_risk_list_takes_profiles_from_the_written_persons(spark, sf0001):
+    files = scoring.top_risk_list(spark, sf0001).inputFiles()
+    assert files and not any("purchase" in f.rsplit("/", 2)[-1] for f in files)
