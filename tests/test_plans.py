@@ -105,3 +105,8 @@ def test_split_takes_the_exact_share_and_moves_no_features(spark):
 def test_risk_list_takes_profiles_from_the_written_persons(spark, sf0001):
     files = scoring.top_risk_list(spark, sf0001).inputFiles()
     assert files and not any("purchase" in f.rsplit("/", 2)[-1] for f in files)
+
+
+def test_causal_base_builds_customer_features_once(spark, sf0001):
+    files = causal.causal_frame(load_tables(spark, sf0001))[0].inputFiles()
+    assert files and not any("purchase" in f.rsplit("/", 2)[-1] for f in files)
