@@ -17,7 +17,7 @@ from churnscope.functions.columns import flag, ratio
 from churnscope.operators.ranks import exact_auc
 from churnscope.plans import base
 from churnscope.plans.base import DORMANCY_WINDOW
-from churnscope.plans.scoring import EPOCH, FEATURES, ID, LABEL, fit_model, impute, probability, raw_feature_frame, with_weights
+from churnscope.plans.scoring import EPOCH, FEATURES, ID, LABEL, fit_model, impute, joined_features, probability, raw_feature_frame, with_weights
 from churnscope.sources.storage import staged
 from churnscope.sources.tables import MarketTables, load_tables
 
@@ -52,7 +52,7 @@ def period_persons(t: MarketTables, period: tuple[str, str, str], horizon: int)
         .filter("_in")
         .select(ID, (1 - flag(F.col("_back"))).alias(LABEL))
     )
-    features = impute(raw_feature_frame(known_by(t, end), f"persons-{end}")).drop(LABEL)
+    features = impute(raw_feature_frame(joined_features(known_by(t, end)))).drop(LABEL)
     recency = F.datediff(last, F.to_date(F.lit(EPOCH))) - F.col("last_purchase")
     held_out = F.pmod(F.xxhash64(ID, F.lit("held out")), F.lit(4)) == 0
     return persons.join(features, ID).select(

@@ -38,7 +38,7 @@ def caliber_reconcile(spark: SparkSession, data_dir: str, tolerance_pp: float =
         F.col("churn_pct").alias("a")
     )
     label = base.customer_features(load_tables(spark, data_dir)).agg((F.avg(F.col("churn_label").cast("double")) * 100).alias("b"))
-    model = scoring.feature_frame(load_tables(spark, data_dir)).agg((F.avg(F.col("churn_label").cast("double")) * 100).alias("c"))
+    model = scoring.feature_frame(spark, data_dir).agg((F.avg(F.col("churn_label").cast("double")) * 100).alias("c"))
     one = dorm.crossJoin(label).crossJoin(model)
     rows = F.array(
         F.struct(F.lit("dormancy_vs_label").alias("check"), F.col("a").alias("left_pct"), F.col("b").alias("right_pct")),
