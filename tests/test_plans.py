@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnscope.plans import base, causal, cohorts, customers, delivery, journey, scoring, text, uplift
+from churnscope.sources.storage import INPUT_PER_PARTITION, sized_shuffles
 from churnscope.sources.tables import load_tables
 
 # Jobs whose output grain is an entity (purchase, person, line, review, merchant, month x class).
@@ -100,3 +101,32 @@ def test_risk_list_takes_profiles_from_the_written_persons(spark, sf0001):
 def test_causal_base_builds_customer_features_once(spark, sf0001):
     files = causal.causal_frame(load_tables(spark, sf0001))[0].inputFiles()
     assert files and not any("purchase" in f.rsplit("/", 2)[-1] for f in files)
+
+
+def test_split_ranks_only_persons_near_its_border(spark, monkeypatch):
+    people = spark.range(20000).select(F.col("id").cast("string").alias(scoring.ID), F.lit(1).alias(scoring.LABEL), F.lit(0.5).alias("feature"))
+    ranked, rank = [], scoring.class_positions
+    monkeypatch.setattr(scoring, "class_positions", lambda df, seed: ranked.append(df.count()) or rank(df, seed))
+    assert scoring.assign_split(people).filter("split = 'test'").count() == 5000
+    assert sum(ranked) < 100
+
+
+def test_shuffle_partitions_grow_with_the_tables(spark, tmp_path):
+    folder = tmp_path / "purchases.parquet"
+    folder.mkdir()
+    with open(folder / "part", "wb") as stored:
+        stored.truncate(20 * INPUT_PER_PARTITION)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with sized_shuffles(spark, str(tmp_path), ["purchases", "purchase_lines"]):
+        assert spark.conf.get(key) == "20"
+    assert spark.conf.get(key) == before
+    with sized_shuffles(spark, str(tmp_path), ["purchase_lines"]):
+        assert spark.conf.get(key) == before
+
+
+def test_reviews_that_share_their_joined_texts_stay_apart(spark, scratch):
+    # Texts made up for the test.
+    rows = [review("r1", "o1", 1, message="1:a"), review("r1", "o1", 1, message="a"), review("r11", "o1", 1, message=":a"), review("r1", "o1", 1, message=None)]
+    folder = write_tables(spark, scratch, {"purchase_reviews": rows})
+    assert base.order_reviews(load_tables(spark, folder)).first()["n_reviews"] == 4
