@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.ranks import roc_trapezoid_area
 from churnscope.plans import base, cohorts, customers, decisions, journey, scoring
+from churnscope.sources.storage import sized_shuffles
 from churnscope.sources.tables import SCHEMAS, TABLE_NAMES, load_tables
 
 # Unicode ranges scanned for by default: kana, CJK extension A, CJK unified ideographs, hangul syllables.
@@ -82,8 +83,8 @@ def language_purity_scan(spark: SparkSession, data_dir: str, ranges=CJK_RANGES)
     return out
 
 
-def quality_gate_run(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Every published-figure gate: reconciliation, invariants, model targets and recomputation checks."""
+def gate_checks(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """One row (gate, check, expected, actual, tolerance, passed) per check."""
     checks: list[tuple] = []
     for r in caliber_reconcile(spark, data_dir, fail=False).collect():
         checks.append(("reconcile", r["check"], r["left_pct"], r["right_pct"], r["tolerance_pp"], bool(r["passed"])))
@@ -110,6 +111,13 @@ def quality_gate_run(spark: SparkSession, data_dir: str, fail: bool = False) ->
         F.col("net_roi").isNotNull() & (F.abs(F.col("net_roi") - (F.col("gmv_to_cost") - 1.0)) > 1e-9)
     ).count()
     checks.append(("recompute", "net_roi_equals_gmv_to_cost_minus_1", 0.0, float(bad_roi), 0.0, bad_roi == 0))
+    return checks
+
+
+def quality_gate_run(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Every published-figure gate: reconciliation, invariants, model targets and recomputation checks."""
+    with sized_shuffles(spark, data_dir, TABLE_NAMES):
+        checks = gate_checks(spark, data_dir)
     df = spark.createDataFrame(
         checks, "gate string, check string, expected double, actual double, tolerance double, passed boolean"
     )
