@@ -18,8 +18,8 @@ from churnscope.operators.ranks import exact_auc
 from churnscope.plans import base
 from churnscope.plans.base import DORMANCY_WINDOW
 from churnscope.plans.scoring import EPOCH, FEATURES, ID, LABEL, fit_model, impute, joined_features, probability, raw_feature_frame, with_weights
-from churnscope.sources.storage import staged
-from churnscope.sources.tables import MarketTables, load_tables
+from churnscope.sources.storage import sized_shuffles, staged
+from churnscope.sources.tables import TABLE_NAMES, MarketTables, load_tables
 
 #: Name, first and last day; the model learns from the first period.
 PERIODS = (("reference", "2017-07-01", "2017-09-30"), ("new", "2018-01-01", "2018-03-31"))
@@ -68,9 +68,10 @@ def drift_scores(spark: SparkSession, data_dir: str, periods=PERIODS, horizon: i
     """
     def build() -> DataFrame:
         t = load_tables(spark, data_dir)
-        persons = staged(
-            spark, f"drift_persons-{key}", data_dir, lambda: reduce(DataFrame.unionByName, [period_persons(t, p, horizon) for p in periods])
-        )
+        with sized_shuffles(spark, data_dir, TABLE_NAMES):
+            persons = staged(
+                spark, f"drift_persons-{key}", data_dir, lambda: reduce(DataFrame.unionByName, [period_persons(t, p, horizon) for p in periods])
+            )
         train = persons.filter((F.col("period") == periods[0][0]) & ~F.col("held_out"))
         if train.isEmpty():
             scored = persons.withColumn("churn_prob", F.lit(None).cast("double"))
