@@ -25,6 +25,8 @@ from pyspark.ml.base import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: So many rows put together are little work for one task.
+TOGETHER_PER_TASK = 100_000
 #: A 95 % interval reaches this many standard errors to each side.
 NORMAL_95 = 1.959964
 
@@ -34,16 +36,34 @@ def with_fold(rows: DataFrame, key: str, folds: int, seed: int) -> DataFrame:
     return rows.withColumn("_fold", F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(folds)).cast("int"))
 
 
-def out_of_fold(rows: DataFrame, estimators: dict[str, Estimator], folds: int) -> DataFrame:
+def in_bins(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """Replace each feature by the number of its quantile bin, all that trees with so many bins tell apart."""
+    cuts = rows.approxQuantile(list(features), [k / bins for k in range(1, bins)], 0.001)
+    numbers = {f: reduce(lambda n, edge: n + (F.col(f) > edge).cast("double"), sorted(set(c)), F.lit(0.0)) for f, c in zip(features, cuts)}
+    return rows.withColumns(numbers)
+
+
+def alike_together(rows: DataFrame, features: Sequence[str], outcomes: Sequence[str]) -> DataFrame:
+    """One row per fold and set of equal features: its mean outcomes, and in `_n` how many rows it stands for.
+
+    Trees that minimise squared errors over all rows, weighted by `_n`, come
+    out the same, as rows alike can never be split.
+    """
+    return rows.groupBy("_fold", *features).agg(*[F.avg(c).alias(c) for c in outcomes], F.count(F.lit(1)).cast("double").alias("_n"))
+
+
+def out_of_fold(rows: DataFrame, estimators: dict[str, Estimator], folds: int, known: DataFrame | None = None) -> DataFrame:
     """Add to `rows` (with `_fold`) one column per estimator: the prediction of its model fitted on the other folds.
 
     Any Spark ML estimator will do; its own prediction column is renamed.
-    Models are fitted side by side, as each keeps only part of a cluster busy.
+    Models are fitted on `known` where given, for example on rows put together.
+    They are fitted side by side, as each keeps only part of a cluster busy.
     """
+    known = rows if known is None else known
 
     def fit(task: tuple[int, str]) -> object:
         fold, name = task
-        return estimators[name].fit(rows.filter(F.col("_fold") != fold))
+        return estimators[name].fit(known.filter(F.col("_fold") != fold))
 
     tasks = [(fold, name) for fold in range(folds) for name in estimators]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:

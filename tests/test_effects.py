@@ -64,6 +64,34 @@ def test_linear_effects_rank_persons_as_observed(trial):
     assert predicted[9] > predicted[0] + 0.5 and observed(9) > observed(0) + 0.5
 
 
+def test_models_are_the_same_on_rows_put_together(spark):
+    """Ten times the rows leave as many to fit on, and the same predictions. All rows are made up."""
+    rng = np.random.default_rng(8)
+    x, z = rng.normal(size=3_000), rng.integers(0, 3, 3_000).astype(float)
+    rows = pd.DataFrame({"id": np.arange(3_000), "x": x, "z": z, "T": (x > 0) * 1.0, "Y": x + z + rng.normal(size=3_000)})
+    once = effects.in_bins(effects.with_fold(spark.createDataFrame(rows), "id", 2, 3), ["x", "z"], 32)
+    tenfold = once.crossJoin(spark.range(10).select(F.col("id").alias("copy")))
+    together = effects.alike_together(tenfold, ["x", "z"], ["T", "Y"])
+    assert together.count() == effects.alike_together(once, ["x", "z"], ["T", "Y"]).count() <= 2 * 32 * 3
+    assert together.agg(F.sum("_n")).first()[0] == 30_000
+    vectors = VectorAssembler(inputCols=["x", "z"], outputCol="_x")
+    boosted = GBTRegressor(featuresCol="_x", labelCol="Y", maxIter=5, maxDepth=3, seed=1)
+    plain = effects.out_of_fold(vectors.transform(once), {"m": boosted}, 2)
+    short = effects.out_of_fold(vectors.transform(once), {"m": boosted.copy().setWeightCol("_n")}, 2, vectors.transform(together))
+    both = plain.select("id", "m").toPandas().merge(short.select("id", "m").toPandas(), on="id")
+    assert len(both) == 3_000 and np.allclose(both["m_x"], both["m_y"])
+
+
+def test_person_effects_are_fitted_on_kinds_of_persons(spark, sf001, monkeypatch):
+    fitted_on = []
+    plain = uplift.out_of_fold
+    monkeypatch.setattr(uplift, "staged", lambda spark, name, data_dir, build: build())
+    monkeypatch.setattr(uplift, "out_of_fold", lambda rows, models, k, known=None: fitted_on.append((rows, known)) or plain(rows, models, k, known))
+    done = uplift.effect_residuals(spark, sf001, k=2)
+    (rows, known), = fitted_on
+    assert known is not None and known.count() < rows.count() == done.count()
+
+
 def test_person_effects_of_the_tables(spark, sf001):
     residuals = uplift.effect_residuals(spark, sf001).toPandas()
     average = (residuals["y_res"] * residuals["t_res"]).sum() / (residuals["t_res"] ** 2).sum()
