@@ -145,3 +145,20 @@ def test_gate_run_recomputations_and_invariants_pass(spark, sf001):
     assert all(r["passed"] for r in rows.values() if r["gate"] == "reconcile")
     with pytest.raises(gates.GateFailure):
         gates.quality_gate_run(spark, sf001, fail=True)  # the model targets fail on these tables
+
+
+def test_folds_are_fitted_in_few_tasks(spark, sf001, monkeypatch):
+    """However many partitions the ranking of persons leaves, each of a fit's many short jobs gets two tasks a core at most."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks, fit = [], scoring.fit_model
+    monkeypatch.setattr(scoring, "fit_model", lambda train: tasks.append(train.rdd.getNumPartitions()) or fit(train, params=scoring.GBT_PARAMS | {"maxIter": 2}))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    persons = scoring.staged_features(spark, sf001)
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * cores + 5))
+    try:
+        rows = {r["fold"]: r for r in scoring.churn_cv_auc(spark, sf001, k=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(tasks) == 2 and max(tasks) <= 2 * cores
+    assert rows[0]["n_rows"] == rows[1]["n_rows"] + rows[2]["n_rows"] == persons.count()
+    assert scoring.fits_at_once(1_000, 12, 5) == 5 and scoring.fits_at_once(18_000_000, 12, 5) == 2 and scoring.fits_at_once(10**9, 12, 5) == 1
